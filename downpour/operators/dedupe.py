@@ -41,3 +41,8 @@ def upsert(
         *[F.when(has_update, F.col("_u")[c]).otherwise(F.col("_b")[c]).alias(c) for c in cols],
         F.when(has_update, F.lit("delivery")).otherwise(F.lit("base")).alias("source"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the query returns.
+
+TRAFFIC_DEDUPE_SQL = "SELECT DISTINCT * FROM traffic_events"

@@ -74,3 +74,31 @@ def prepare_rain(
         F.col("type").alias("rain_type"),
         "rain_level",
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+
+PROJECT_EVENTS_SQL = "SELECT type, severity, start_time_utc, end_time_utc, city, state FROM traffic_events"
+
+FILTER_RAIN_SQL = """
+SELECT event_id, severity, start_time_utc, end_time_utc, city, state FROM weather_events WHERE type = 'Rain'
+"""
+
+ENCODE_RAIN_LEVEL_SQL = """
+SELECT event_id, severity,
+       CASE severity WHEN 'Light' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'Heavy' THEN 3 ELSE 0 END AS rain_level
+FROM weather_events WHERE type = 'Rain'
+"""
+
+FILTER_CITIES_SQL = """
+SELECT 'traffic' AS input, event_id, city, state FROM traffic_events WHERE city IN
+  ('Los Angeles', 'San Francisco', 'Dallas', 'Houston', 'Boston', 'Chicago', 'New York', 'Miami', 'Atlanta', 'Seattle')
+UNION ALL
+SELECT 'weather', event_id, city, state FROM weather_events WHERE city IN
+  ('Los Angeles', 'San Francisco', 'Dallas', 'Houston', 'Boston', 'Chicago', 'New York', 'Miami', 'Atlanta', 'Seattle')
+"""
+
+FILTER_TRAFFIC_TYPES_SQL = """
+SELECT event_id, type, severity FROM traffic_events WHERE type IN
+  ('Accident', 'Broken-Vehicle', 'Congestion', 'Construction', 'Event', 'Lane-Blocked', 'Flow-Incident')
+"""

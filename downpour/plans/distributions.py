@@ -86,3 +86,49 @@ def cities_by_volume(volumes: DataFrame) -> DataFrame:
     """Cities ranked by traffic volume, largest first, ties by name."""
     r = ranked(volumes, [F.col("traffic_events").desc(), F.col("city").asc()])
     return r.select("rank", "city", "traffic_events", "weather_events")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+
+TYPE_DISTRIBUTION_SQL = "SELECT type, count(*) AS events FROM traffic_events GROUP BY type"
+
+SEVERITY_DISTRIBUTION_SQL = "SELECT severity, count(*) AS events FROM traffic_events GROUP BY severity"
+
+TOTAL_EVENTS_SQL = "SELECT count(*) AS total_events FROM traffic_events"
+
+TYPES_BY_COUNT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY events DESC, type ASC NULLS FIRST) AS INT) AS rank, type, events
+FROM (SELECT type, count(*) AS events FROM traffic_events GROUP BY type)
+"""
+
+SEVERITIES_ASCENDING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY severity ASC NULLS FIRST) AS INT) AS rank, severity, events
+FROM (SELECT severity, count(*) AS events FROM traffic_events GROUP BY severity)
+"""
+
+METRIC_KEYS_SQL = """
+SELECT 'type' AS kind, coalesce(type, 'None') AS key, count(*) AS events FROM traffic_events GROUP BY type
+UNION ALL
+SELECT 'severity', coalesce(CAST(severity AS VARCHAR), 'None'), count(*) FROM traffic_events GROUP BY severity
+"""
+
+INPUT_COUNTS_SQL = """
+SELECT 'traffic' AS input, count(*) AS rows FROM traffic_events
+UNION ALL SELECT 'weather', count(*) FROM weather_events
+"""
+
+TARGET_CITIES_SQL = (
+    "('Los Angeles', 'San Francisco', 'Dallas', 'Houston', 'Boston', "
+    "'Chicago', 'New York', 'Miami', 'Atlanta', 'Seattle')"
+)
+
+CITY_VOLUMES_SQL = f"""
+SELECT t.city, t.n AS traffic_events, coalesce(w.n, 0) AS weather_events
+FROM (SELECT city, count(*) AS n FROM traffic_events WHERE city IN {TARGET_CITIES_SQL} GROUP BY city) t
+LEFT JOIN (SELECT city, count(*) AS n FROM weather_events WHERE type = 'Rain' GROUP BY city) w USING (city)
+"""
+
+CITIES_BY_VOLUME_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY traffic_events DESC, city) AS INT) AS rank, *
+FROM ({CITY_VOLUMES_SQL})
+"""

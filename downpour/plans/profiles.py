@@ -184,3 +184,70 @@ def dry_vs_any_weather(
     return joined.groupBy("city", "type", condition.alias("condition")).agg(
         F.count(F.lit(1)).alias("events"), F.avg("severity").alias("avg_severity")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+
+WEATHER_TYPE_PROFILE_SQL = """
+SELECT city, type, severity, count(*) AS events,
+       count(CASE WHEN end_time_utc >= start_time_utc THEN 1 END) AS valid_events,
+       coalesce(sum(CASE WHEN end_time_utc >= start_time_utc
+                         THEN (epoch_us(end_time_utc) - epoch_us(start_time_utc)) / 3600000000.0 END), 0.0)::DOUBLE AS hours
+FROM weather_events GROUP BY ALL
+"""
+
+INTERVAL_QUALITY_SQL = """
+WITH s AS (
+  SELECT 'traffic' AS input, * FROM (
+    SELECT count(*) FILTER (start_time_utc IS NULL) AS null_start, count(*) FILTER (end_time_utc IS NULL) AS null_end,
+           count(*) FILTER (end_time_utc < start_time_utc) AS end_before_start,
+           count(*) FILTER (end_time_utc > start_time_utc + INTERVAL 7 DAY) AS longer_than_7_days,
+           count(*) FILTER (city IS NULL) AS null_city,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM traffic_events)) AS repeated_row
+    FROM traffic_events)
+  UNION ALL
+  SELECT 'weather', * FROM (
+    SELECT count(*) FILTER (start_time_utc IS NULL), count(*) FILTER (end_time_utc IS NULL),
+           count(*) FILTER (end_time_utc < start_time_utc),
+           count(*) FILTER (end_time_utc > start_time_utc + INTERVAL 7 DAY),
+           count(*) FILTER (city IS NULL),
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM weather_events))
+    FROM weather_events))
+SELECT input, issue, rows FROM s
+UNPIVOT (rows FOR issue IN (null_start, null_end, end_before_start, longer_than_7_days, null_city, repeated_row))
+"""
+
+RAIN_SPELLS_SQL = """
+WITH r AS (
+  SELECT city, start_time_utc AS s, end_time_utc AS e,
+         CASE severity WHEN 'Light' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'Heavy' THEN 3 ELSE 0 END AS lvl
+  FROM weather_events
+  WHERE type = 'Rain' AND city IS NOT NULL AND end_time_utc >= start_time_utc),
+o AS (
+  SELECT *, max(e) OVER (PARTITION BY city ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM r),
+k AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end THEN 1 ELSE 0 END)
+              OVER (PARTITION BY city ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell
+  FROM o)
+SELECT city, min(s) AS spell_start, max(e) AS spell_end, count(*) AS intervals, max(lvl) AS max_level
+FROM k GROUP BY city, spell
+"""
+
+DRY_VS_ANY_WEATHER_SQL = """
+WITH t AS (
+  SELECT row_number() OVER () AS rid, city, type, severity, start_time_utc FROM traffic_events
+  WHERE city IN ('Los Angeles', 'San Francisco', 'Dallas', 'Houston', 'Boston', 'Chicago', 'New York', 'Miami', 'Atlanta', 'Seattle')
+    AND type IN ('Accident', 'Broken-Vehicle', 'Congestion', 'Construction', 'Event', 'Lane-Blocked', 'Flow-Incident')),
+m AS (
+  SELECT DISTINCT t.rid, w.type AS wtype FROM t JOIN weather_events w
+    ON w.city = t.city AND w.type IS NOT NULL AND w.start_time_utc <= t.start_time_utc AND t.start_time_utc <= w.end_time_utc),
+c AS (
+  SELECT t.*, coalesce(m.wtype, 'No Weather Event') AS condition FROM t LEFT JOIN m USING (rid))
+SELECT city, type, condition, count(*) AS events, avg(severity) AS avg_severity FROM c GROUP BY ALL
+"""
+
+APPROX_DISTINCT_EVENTS_EXACT_SQL = """
+SELECT city, count(DISTINCT event_id)::DOUBLE AS distinct_events_estimate FROM traffic_events
+WHERE city IS NOT NULL GROUP BY city
+"""

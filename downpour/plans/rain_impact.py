@@ -322,3 +322,161 @@ def dry_vs_rain_distinct(
         _mean(F.col("rain_sum"), F.col("rain_n")).alias("rain_avg"),
     )
     return out.withColumn("severity_difference", F.col("rain_avg") - F.col("dry_avg"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+# The join is the plain range join, independent of the binned plan above.
+
+_CITIES = "('Los Angeles', 'San Francisco', 'Dallas', 'Houston', 'Boston', 'Chicago', 'New York', 'Miami', 'Atlanta', 'Seattle')"
+_TYPES = "('Accident', 'Broken-Vehicle', 'Congestion', 'Construction', 'Event', 'Lane-Blocked', 'Flow-Incident')"
+_TYPE_LIST = "(VALUES ('Accident'), ('Broken-Vehicle'), ('Congestion'), ('Construction'), ('Event'), ('Lane-Blocked'), ('Flow-Incident')) AS ty(type)"
+
+RAIN_CTE = """
+rain AS (
+  SELECT event_id AS rain_event_id, city AS r_city, state AS r_state, airport_code AS r_airport,
+         start_time_utc AS rs, end_time_utc AS re,
+         CASE severity WHEN 'Light' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'Heavy' THEN 3 ELSE 0 END AS rain_level
+  FROM weather_events WHERE type = 'Rain')
+"""
+
+
+def _joined(traffic_filter: str, keys: str) -> str:
+    return f"""
+j AS (
+  SELECT t.event_id, t.type, t.severity, t.start_time_utc, t.city, t.state, t.airport_code, r.rain_event_id,
+         CASE WHEN r.rain_event_id IS NULL THEN 'No Weather Event' ELSE 'Rain' END AS weather_type, r.rain_level
+  FROM (SELECT * FROM traffic_events WHERE {traffic_filter}) t
+  LEFT JOIN rain r ON {keys} r.rs <= t.start_time_utc AND t.start_time_utc <= r.re)
+"""
+
+
+CITY_JOIN_CTE = "WITH " + RAIN_CTE + "," + _joined(f"city IN {_CITIES}", "t.city = r.r_city AND")
+
+CITY_INTERVAL_JOIN_SQL = CITY_JOIN_CTE + """
+SELECT event_id, type, severity, start_time_utc, city, state, rain_event_id, weather_type, rain_level FROM j
+"""
+
+CITY_STATE_INTERVAL_JOIN_SQL = "WITH " + RAIN_CTE + "," + _joined("true", "t.city = r.r_city AND t.state = r.r_state AND") + """
+SELECT event_id, type, severity, start_time_utc, city, state, rain_event_id, weather_type, rain_level FROM j
+"""
+
+INTERVAL_JOIN_SQL = "WITH " + RAIN_CTE + "," + _joined("true", "") + """
+SELECT event_id, rain_event_id, weather_type, rain_level FROM j
+"""
+
+LABEL_WEATHER_SQL = CITY_JOIN_CTE + "SELECT event_id, weather_type, rain_level FROM j"
+
+FILTER_DRY_OR_RAIN_SQL = CITY_JOIN_CTE + """
+SELECT event_id, weather_type, rain_level FROM j WHERE weather_type IN ('No Weather Event', 'Rain')
+"""
+
+JOIN_SUMMARY_SQL = CITY_JOIN_CTE + """
+SELECT city, type, weather_type, rain_level, count(*) AS rows, count(severity) AS severity_count,
+       CAST(sum(severity) AS BIGINT) AS severity_sum
+FROM j GROUP BY ALL
+"""
+
+FILTER_CONDITION_SQL = CITY_JOIN_CTE + f"""
+SELECT city, type, condition, count(*) AS rows FROM (
+  SELECT city, type, 'dry' AS condition FROM j WHERE weather_type = 'No Weather Event'
+  UNION ALL SELECT city, type, 'rain' FROM j WHERE weather_type = 'Rain'
+  UNION ALL SELECT city, type, 'dry_or_rain' FROM j WHERE weather_type IN ('No Weather Event', 'Rain')
+  UNION ALL SELECT city, type, 'level_' || rain_level FROM j WHERE rain_level IS NOT NULL
+) WHERE type IN {_TYPES} GROUP BY ALL
+"""
+
+
+def _dry_rain_sql(cte: str, group: str, zero_as_null: bool, groups_from: str) -> str:
+    dry = "sum(CASE WHEN weather_type = 'No Weather Event' THEN severity END)::DOUBLE / count(CASE WHEN weather_type = 'No Weather Event' THEN severity END)"
+    rain = "sum(CASE WHEN weather_type = 'Rain' THEN severity END)::DOUBLE / count(CASE WHEN weather_type = 'Rain' THEN severity END)"
+    if zero_as_null:
+        dry, rain = f"nullif({dry}, 0)", f"nullif({rain}, 0)"
+    on = " AND ".join(f"g.{c} IS NOT DISTINCT FROM s.{c}" for c in group.split(", "))
+    return cte + f""",
+g AS (SELECT DISTINCT {group} FROM {groups_from}),
+s AS (
+  SELECT {group}, type,
+         {dry} AS dry_avg,
+         count(CASE WHEN weather_type = 'No Weather Event' THEN 1 END) AS dry_count,
+         {rain} AS rain_avg,
+         count(CASE WHEN weather_type = 'Rain' THEN 1 END) AS rain_count
+  FROM j GROUP BY ALL)
+SELECT {", ".join("g." + c for c in group.split(", "))}, ty.type, s.dry_avg, coalesce(s.dry_count, 0) AS dry_count,
+       s.rain_avg, coalesce(s.rain_count, 0) AS rain_count, s.rain_avg - s.dry_avg AS severity_difference
+FROM g CROSS JOIN {_TYPE_LIST} LEFT JOIN s ON {on} AND s.type = ty.type
+"""
+
+
+DRY_VS_RAIN_SQL = _dry_rain_sql(CITY_JOIN_CTE, "city", True, "j")
+
+SEVERITY_DIFFERENCE_SQL = (
+    "SELECT city, type, dry_avg, rain_avg, severity_difference FROM ("
+    + _dry_rain_sql(CITY_JOIN_CTE, "city", False, "j") + ")"
+)
+
+TREND_FLAG_SQL = (
+    "SELECT city, type, severity_difference, CASE WHEN severity_difference > 0.1 THEN '↑' "
+    "WHEN severity_difference < -0.1 THEN '↓' END AS flag FROM (" + DRY_VS_RAIN_SQL + ")"
+)
+
+DRY_VS_RAIN_BY_STATE_SQL = _dry_rain_sql(
+    "WITH " + RAIN_CTE + "," + _joined(f"city IN {_CITIES}", "t.city = r.r_city AND t.state = r.r_state AND"),
+    "city, state", False, "j",
+)
+
+DRY_VS_RAIN_ALL_CITIES_SQL = _dry_rain_sql(
+    "WITH " + RAIN_CTE + "," + _joined("city IS NOT NULL", "t.city = r.r_city AND"), "city", False, "j"
+)
+
+DRY_VS_RAIN_BY_STATION_SQL = _dry_rain_sql(
+    "WITH " + RAIN_CTE + "," + _joined(f"airport_code IS NOT NULL AND type IN {_TYPES}", "t.airport_code = r.r_airport AND"),
+    "airport_code", False, "j",
+)
+
+RAIN_SEVERITY_IMPACT_SQL = CITY_JOIN_CTE + f"""
+SELECT c.city, ty.type,
+  sum(CASE WHEN weather_type = 'No Weather Event' THEN severity END)::DOUBLE / count(CASE WHEN weather_type = 'No Weather Event' THEN severity END) AS dry_avg,
+  sum(CASE WHEN weather_type = 'Rain' AND rain_level = 1 THEN severity END)::DOUBLE / count(CASE WHEN weather_type = 'Rain' AND rain_level = 1 THEN severity END) AS light_avg,
+  sum(CASE WHEN weather_type = 'Rain' AND rain_level = 2 THEN severity END)::DOUBLE / count(CASE WHEN weather_type = 'Rain' AND rain_level = 2 THEN severity END) AS moderate_avg,
+  sum(CASE WHEN weather_type = 'Rain' AND rain_level = 3 THEN severity END)::DOUBLE / count(CASE WHEN weather_type = 'Rain' AND rain_level = 3 THEN severity END) AS heavy_avg
+FROM (VALUES ('Chicago'), ('Houston'), ('Los Angeles'), ('San Francisco')) AS c(city)
+CROSS JOIN {_TYPE_LIST}
+LEFT JOIN j ON j.city = c.city AND j.type = ty.type
+GROUP BY c.city, ty.type
+"""
+
+SEVERITY_HISTOGRAM_SQL = CITY_JOIN_CTE + f"""
+SELECT city, type, CASE WHEN weather_type = 'No Weather Event' THEN 'dry' ELSE 'rain' END AS condition, severity,
+       count(*) AS rows
+FROM j WHERE type IN {_TYPES} AND weather_type IN ('No Weather Event', 'Rain') GROUP BY ALL
+"""
+
+MONTHLY_SQL = CITY_JOIN_CTE + f"""
+SELECT city, type, CAST(date_trunc('month', start_time_utc) AS DATE) AS month,
+       count(CASE WHEN weather_type = 'No Weather Event' THEN 1 END) AS dry_count,
+       count(CASE WHEN weather_type = 'Rain' THEN 1 END) AS rain_count,
+       avg(CASE WHEN weather_type = 'No Weather Event' THEN severity END) AS dry_avg,
+       avg(CASE WHEN weather_type = 'Rain' THEN severity END) AS rain_avg
+FROM j WHERE type IN {_TYPES} AND start_time_utc IS NOT NULL GROUP BY ALL
+"""
+
+DRY_VS_RAIN_DISTINCT_SQL = "WITH " + RAIN_CTE + f""",
+e AS (SELECT DISTINCT ON (event_id) * FROM traffic_events WHERE city IN {_CITIES} AND type IN {_TYPES}),
+m AS (
+  SELECT e.event_id, any_value(e.city) AS city, any_value(e.type) AS type, any_value(e.severity) AS severity,
+         count(r.rain_event_id) > 0 AS is_rain, max(r.rain_level) AS level
+  FROM e LEFT JOIN rain r ON e.city = r.r_city AND r.rs <= e.start_time_utc AND e.start_time_utc <= r.re
+  GROUP BY e.event_id),
+g AS (SELECT DISTINCT city FROM m),
+s AS (
+  SELECT city, type,
+         count(CASE WHEN NOT is_rain THEN 1 END) AS dry_events,
+         count(CASE WHEN is_rain THEN 1 END) AS rain_events,
+         count(CASE WHEN is_rain AND level = 3 THEN 1 END) AS heavy_events,
+         avg(CASE WHEN NOT is_rain THEN severity END) AS dry_avg,
+         avg(CASE WHEN is_rain THEN severity END) AS rain_avg
+  FROM m GROUP BY ALL)
+SELECT g.city, ty.type, coalesce(dry_events, 0) AS dry_events, coalesce(rain_events, 0) AS rain_events,
+       coalesce(heavy_events, 0) AS heavy_events, dry_avg, rain_avg, rain_avg - dry_avg AS severity_difference
+FROM g CROSS JOIN {_TYPE_LIST} LEFT JOIN s ON s.city = g.city AND s.type = ty.type
+"""
