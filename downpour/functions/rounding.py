@@ -3,8 +3,12 @@
 Spark's ``round``/``bround`` round the shortest decimal text of a double, so 0.575 (stored as
 0.57499999999999995559...) rounds up. The published percentages round the exact value with
 ties to even, so 23/4000 as a percent gives 0.57 and 1/32 gives 3.12. ``round_exact`` does
-that with integer arithmetic: it writes |x| as M / 2**s with an integer M, then compares the
-remainder of M * 10**places / 2**s with one half exactly.
+that with integer arithmetic: it writes |x| as M / 2**s with a whole number M, then compares
+the remainder of M * 10**places / 2**s with one half exactly.
+
+The expression is generated as SQL text (one call to build, however large), with
+intermediate values bound once through one-element ``transform`` lambdas so that they are
+not copied into the expression tree each time they are used.
 """
 
 from __future__ import annotations
@@ -12,81 +16,55 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BIG = 2.0 ** 52  # doubles at or above this size are whole numbers
-
-
-def _pow2_decimal(exponent: Column) -> Column:
-    """2**exponent as DECIMAL(38,0), exact for 0 <= exponent <= 104.
-
-    Powers of two up to 2**52 are exact both as doubles and as whole numbers, so the value is
-    built as the product of two such factors.
-    """
-    low = F.least(exponent, F.lit(52))
-    high = F.greatest(exponent - 52, F.lit(0))
-    as_decimal = lambda e: F.pow(F.lit(2.0), e).cast("bigint").cast("decimal(38,0)")
-    return as_decimal(low) * as_decimal(high)
-
+_BIG = "4503599627370496D"  # 2**52: doubles at or above this size are whole numbers
+_DEC = "DECIMAL(38,0)"
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``body`` with ``value`` bound once (a one-element ``transform``), so that
-    intermediate results are not copied into the expression tree each time they are used."""
-    return F.element_at(F.transform(F.array(value), body), 1)
 
-
-def round_exact(x: Column, places: int) -> Column:
-    """Round a double column to ``places`` decimals (0 to 6) by its exact value, ties to even.
-
-    The result is the double nearest to the rounded decimal, so it equals Python's
-    ``round(x, places)``. Nulls stay null; NaN and infinities are returned unchanged.
-    """
+def round_exact_sql(x: str, places: int) -> str:
+    """SQL for ``x`` (a column name or simple SQL term) rounded like Python's ``round``."""
     if not 0 <= places <= 6:
         raise ValueError("places must be between 0 and 6")
     scale = 10 ** places
-    dec = lambda c: c.cast("decimal(38,0)")
-
-    def split(v: Column) -> Column:
-        # |x| = M / 2**s with M a whole number below 2**56; log2 may be off by one at powers
-        # of two, which the two spare bits absorb.
-        ax = F.abs(v)
-        s = F.lit(54) - F.floor(F.log2(ax)).cast("int")
-        mantissa = (ax * F.pow(F.lit(2.0), s)).try_cast("bigint")
-        # The double quotient is off by at most one; the exact remainder corrects it below.
-        guess = F.floor((mantissa.cast("double") * scale) / F.pow(F.lit(2.0), s))
-        return F.struct(
-            (dec(mantissa) * dec(F.lit(scale))).alias("n"),
-            _pow2_decimal(s).alias("d"),
-            dec(guess).alias("g"),
-        )
-
-    def correct(p: Column) -> Column:
-        rest = p["n"] - p["g"] * p["d"]
-        q = F.when(rest < 0, p["g"] - 1).when(rest >= p["d"], p["g"] + 1).otherwise(p["g"])
-        return F.struct(p["n"].alias("n"), p["d"].alias("d"), dec(q).alias("q"))
-
-    def finish(p: Column) -> Column:
-        twice_rest = (p["n"] - p["q"] * p["d"]) * dec(F.lit(2))
-        rounded = (
-            F.when(twice_rest > p["d"], p["q"] + 1)
-            .when(twice_rest < p["d"], p["q"])
-            .otherwise(p["q"] + F.pmod(p["q"], dec(F.lit(2))))
-        )
-        return rounded.cast("double") / F.lit(float(scale))
-
-    magnitude = _let(_let(split(x), correct), finish)
-    ax = F.abs(x)
+    tiny = 0.4 / scale  # below this |x| rounds to zero
+    # |x| = M / 2**s with M a whole number below 2**56; log2 may be off by one at powers of
+    # two, which the two spare bits absorb. The double quotient g is off by at most one, and
+    # the exact remainder corrects it.
+    split = (
+        f"named_struct('m', try_cast(abs({x}) * pow(2D, 54 - CAST(floor(log2(abs({x}))) AS INT)) AS BIGINT), "
+        f"'s', 54 - CAST(floor(log2(abs({x}))) AS INT))"
+    )
+    exact = (
+        f"named_struct('n', CAST(a.m AS {_DEC}) * CAST({scale} AS {_DEC}), "
+        f"'d', CAST(CAST(pow(2D, least(a.s, 52)) AS BIGINT) AS {_DEC}) * CAST(CAST(pow(2D, greatest(a.s - 52, 0)) AS BIGINT) AS {_DEC}), "
+        f"'g', CAST(floor((CAST(a.m AS DOUBLE) * {scale}D) / pow(2D, a.s)) AS {_DEC}))"
+    )
+    corrected = (
+        "named_struct('n', b.n, 'd', b.d, 'q', CAST(CASE WHEN b.n - b.g * b.d < 0 THEN b.g - 1 "
+        f"WHEN b.n - b.g * b.d >= b.d THEN b.g + 1 ELSE b.g END AS {_DEC}))"
+    )
+    finish = (
+        "CAST(CASE WHEN 2 * (c.n - c.q * c.d) > c.d THEN c.q + 1 WHEN 2 * (c.n - c.q * c.d) < c.d THEN c.q "
+        f"ELSE c.q + pmod(c.q, 2) END AS DOUBLE) / {scale}D"
+    )
+    magnitude = (
+        f"element_at(transform(array(element_at(transform(array(element_at(transform(array({split}), "
+        f"a -> {exact}), 1)), b -> {corrected}), 1)), c -> {finish}), 1)"
+    )
     return (
-        F.when(x.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(x) | (ax == F.lit(float("inf"))) | (ax >= _BIG), x)
-        .when(ax < 0.4 / scale, x * F.lit(0.0))
-        .otherwise(F.when(x < 0, -magnitude).otherwise(magnitude))
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN isnan({x}) OR abs({x}) = double('infinity') OR abs({x}) >= {_BIG} THEN {x} "
+        f"WHEN abs({x}) < {tiny!r}D THEN {x} * 0.0D "
+        f"WHEN {x} < 0 THEN -({magnitude}) ELSE {magnitude} END"
     )
 
 
+def round_exact(column: str, places: int) -> Column:
+    """The named double column rounded to ``places`` decimals (0 to 6) by its exact value,
+    ties to even; equal to Python's ``round(x, places)``. Nulls stay null; NaN and
+    infinities are returned unchanged."""
+    return F.expr(round_exact_sql(f"`{column}`", places))
+
+
 def percent(k: Column, n: Column) -> Column:
     """(k / n) * 100 as a double, null when n is 0 or null (never an error or infinity)."""
     return F.when(n > 0, (k / n) * F.lit(100.0))
-
-
-def percent_rounded(k: Column, n: Column, places: int = 2) -> Column:
-    """The guarded percentage of ``k`` in ``n``, rounded by exact value to ``places`` decimals."""
-    return round_exact(percent(k, n), places)

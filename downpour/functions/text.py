@@ -12,15 +12,19 @@ from downpour.functions.rounding import round_exact
 NO_DATA = "No data"
 
 
-def fixed(x: Column, places: int = 3) -> Column:
-    """A double written with exactly ``places`` decimals after exact half-even rounding;
-    'No data' when null (``format_string`` itself would write a null as 'nul')."""
-    return F.when(x.isNull(), F.lit(NO_DATA)).otherwise(F.format_string(f"%.{places}f", round_exact(x, places)))
+def fixed(column: str, places: int = 3) -> Column:
+    """A double column written with exactly ``places`` decimals after exact half-even
+    rounding; 'No data' when null (``format_string`` itself would write a null as 'nul')."""
+    return F.when(F.col(column).isNull(), F.lit(NO_DATA)).otherwise(
+        F.format_string(f"%.{places}f", round_exact(column, places))
+    )
 
 
-def signed(x: Column, places: int = 3) -> Column:
+def signed(column: str, places: int = 3) -> Column:
     """Like ``fixed`` but always with a sign: '+0.064', '-0.011', '+0.000'."""
-    return F.when(x.isNull(), F.lit(NO_DATA)).otherwise(F.format_string(f"%+.{places}f", round_exact(x, places)))
+    return F.when(F.col(column).isNull(), F.lit(NO_DATA)).otherwise(
+        F.format_string(f"%+.{places}f", round_exact(column, places))
+    )
 
 
 def grouped(n: Column) -> Column:

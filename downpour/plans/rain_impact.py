@@ -28,7 +28,7 @@ from downpour.defaults import (
 )
 from downpour.functions import text
 from downpour.functions.conditions import is_dry, is_rain
-from downpour.functions.rounding import percent_rounded
+from downpour.functions.rounding import percent, round_exact
 from downpour.operators.events import filter_cities, filter_traffic_types, prepare_rain
 from downpour.operators.grid import cross_cells, grid_sums
 from downpour.operators.interval_join import point_in_interval_join
@@ -193,10 +193,11 @@ def _level_counts(summary: DataFrame, cities, types, levels) -> DataFrame:
 
 
 def _shares(counts: DataFrame, denominator: str, levels) -> DataFrame:
-    cols = [F.col("city"), F.col("type")]
-    for name, lvl in levels:
-        cols.append(percent_rounded(F.col(f"l{lvl}"), F.col(denominator)).alias(text.level_key(name)))
-    return counts.where(F.col(denominator) > 0).select(*cols)
+    raw = counts.where(F.col(denominator) > 0).select(
+        "city", "type",
+        *[percent(F.col(f"l{lvl}"), F.col(denominator)).alias(f"_p{lvl}") for _, lvl in levels],
+    )
+    return raw.select("city", "type", *[round_exact(f"_p{lvl}", 2).alias(text.level_key(name)) for name, lvl in levels])
 
 
 def rain_share_all(
@@ -222,7 +223,8 @@ def rain_percent(summary: DataFrame, cities=TARGET_CITIES, types=TRAFFIC_TYPES)
     g = grid_sums(summary, [], cross_cells(city=list(cities), type=list(types)), measures)
     k = F.coalesce(F.col("k"), F.lit(0)).cast("bigint")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    return g.select("city", "type", k.alias("k"), n.alias("n"), percent_rounded(k, n).alias("rain_percent"))
+    raw = g.select("city", "type", k.alias("k"), n.alias("n")).withColumn("_p", percent(F.col("k"), F.col("n")))
+    return raw.select("city", "type", "k", "n", round_exact("_p", 2).alias("rain_percent"))
 
 
 def trend_flags(table: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFrame:
@@ -237,11 +239,11 @@ def format_metrics(table: DataFrame) -> DataFrame:
     """Display text of a dry-versus-rain table: means to three places, grouped counts."""
     return table.select(
         "city", "type",
-        text.fixed(F.col("dry_avg")).alias("dry_text"),
+        text.fixed("dry_avg").alias("dry_text"),
         text.grouped(F.col("dry_count")).alias("dry_count_text"),
-        text.fixed(F.col("rain_avg")).alias("rain_text"),
+        text.fixed("rain_avg").alias("rain_text"),
         text.grouped(F.col("rain_count")).alias("rain_count_text"),
-        text.signed(F.col("severity_difference")).alias("difference_text"),
+        text.signed("severity_difference").alias("difference_text"),
     )
 
 

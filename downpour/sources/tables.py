@@ -8,13 +8,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The tables' schemas. Reading with a given schema skips inference (no footer is read while
+# a plan is built) and pins the types the analyses rely on.
+SCHEMAS = {
+    "traffic_events": (
+        "event_id STRING, type STRING, severity INT, tmc INT, description STRING, "
+        "start_time_utc TIMESTAMP_NTZ, end_time_utc TIMESTAMP_NTZ, time_zone STRING, "
+        "location_lat DOUBLE, location_lng DOUBLE, distance_mi DOUBLE, airport_code STRING, "
+        "number DOUBLE, street STRING, side STRING, city STRING, county STRING, state STRING, zip_code STRING"
+    ),
+    "weather_events": (
+        "event_id STRING, type STRING, severity STRING, start_time_utc TIMESTAMP_NTZ, "
+        "end_time_utc TIMESTAMP_NTZ, time_zone STRING, airport_code STRING, location_lat DOUBLE, "
+        "location_lng DOUBLE, city STRING, county STRING, state STRING, zip_code STRING"
+    ),
+    "weather_stations": (
+        "airport_code STRING, city STRING, county STRING, state STRING, zip_code STRING, "
+        "time_zone STRING, location_lat DOUBLE, location_lng DOUBLE, elevation_m INT"
+    ),
+    "traffic_deliveries": "file_name STRING, line_no INT, line STRING",
+    "event_archives": "path STRING, modification_time TIMESTAMP_NTZ, length BIGINT, content BINARY",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def traffic_events(spark: SparkSession, data_dir: str) -> DataFrame:
