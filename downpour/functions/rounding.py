@@ -1,14 +1,16 @@
 """Decimal rounding of doubles by their exact binary value, as column expressions.
 
 Spark's ``round``/``bround`` round the shortest decimal text of a double, so 0.575 (stored as
-0.57499999999999995559...) rounds up. The published percentages round the exact value with
-ties to even, so 23/4000 as a percent gives 0.57 and 1/32 gives 3.12. ``round_exact`` does
-that with integer arithmetic: it writes |x| as M / 2**s with a whole number M, then compares
-the remainder of M * 10**places / 2**s with one half exactly.
-
-The expression is generated as SQL text (one call to build, however large), with
-intermediate values bound once through one-element ``transform`` lambdas so that they are
-not copied into the expression tree each time they are used.
+0.57499999999999995559...) is treated as a tie. The published percentages round the exact
+value with ties to even, as Python's ``round`` does: 23/4000 as a percent gives 0.57 and
+1/32 gives 3.12.
+
+``bround`` (ties to even on the shortest text) already agrees with that unless the shortest
+text is itself a midpoint between two candidates (it ends in 5 just after the kept places)
+while the exact value is not. Only then does the exact value decide: x * 10**(places + 1) is
+computed without error as a sum of two doubles (Dekker's product, with a Veltkamp split of
+x) and compared with the midpoint's digits, which picks the candidate below or above. Plain
+double arithmetic, no lambdas, so the expression stays small and inside generated code.
 """
 
 from __future__ import annotations
@@ -16,46 +18,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BIG = "4503599627370496D"  # 2**52: doubles at or above this size are whole numbers
-_DEC = "DECIMAL(38,0)"
+_SPLIT = "134217729D"  # 2**27 + 1, splits a double into two 26-bit halves
 
 
 def round_exact_sql(x: str, places: int) -> str:
     """SQL for ``x`` (a column name or simple SQL term) rounded like Python's ``round``."""
     if not 0 <= places <= 6:
         raise ValueError("places must be between 0 and 6")
-    scale = 10 ** places
-    tiny = 0.4 / scale  # below this |x| rounds to zero
-    # |x| = M / 2**s with M a whole number below 2**56; log2 may be off by one at powers of
-    # two, which the two spare bits absorb. The double quotient g is off by at most one, and
-    # the exact remainder corrects it.
-    split = (
-        f"named_struct('m', try_cast(abs({x}) * pow(2D, 54 - CAST(floor(log2(abs({x}))) AS INT)) AS BIGINT), "
-        f"'s', 54 - CAST(floor(log2(abs({x}))) AS INT))"
-    )
-    exact = (
-        f"named_struct('n', CAST(a.m AS {_DEC}) * CAST({scale} AS {_DEC}), "
-        f"'d', CAST(CAST(pow(2D, least(a.s, 52)) AS BIGINT) AS {_DEC}) * CAST(CAST(pow(2D, greatest(a.s - 52, 0)) AS BIGINT) AS {_DEC}), "
-        f"'g', CAST(floor((CAST(a.m AS DOUBLE) * {scale}D) / pow(2D, a.s)) AS {_DEC}))"
-    )
-    corrected = (
-        "named_struct('n', b.n, 'd', b.d, 'q', CAST(CASE WHEN b.n - b.g * b.d < 0 THEN b.g - 1 "
-        f"WHEN b.n - b.g * b.d >= b.d THEN b.g + 1 ELSE b.g END AS {_DEC}))"
-    )
-    finish = (
-        "CAST(CASE WHEN 2 * (c.n - c.q * c.d) > c.d THEN c.q + 1 WHEN 2 * (c.n - c.q * c.d) < c.d THEN c.q "
-        f"ELSE c.q + pmod(c.q, 2) END AS DOUBLE) / {scale}D"
-    )
-    magnitude = (
-        f"element_at(transform(array(element_at(transform(array(element_at(transform(array({split}), "
-        f"a -> {exact}), 1)), b -> {corrected}), 1)), c -> {finish}), 1)"
+    c = 10 ** (places + 1)  # fits in 26 bits, so its own split is exact
+    text = f"try_cast({x} AS DECIMAL(38,18))"
+    digits = f"({text} * {c})"
+    is_midpoint = (
+        f"({text} IS NOT NULL AND abs({x}) < 1e8D AND {digits} = floor({digits}) "
+        f"AND pmod(abs({digits}), 10) = 5)"
     )
-    return (
-        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) "
-        f"WHEN isnan({x}) OR abs({x}) = double('infinity') OR abs({x}) >= {_BIG} THEN {x} "
-        f"WHEN abs({x}) < {tiny!r}D THEN {x} * 0.0D "
-        f"WHEN {x} < 0 THEN -({magnitude}) ELSE {magnitude} END"
+    product = f"({x} * {c}.0D)"
+    high = f"(({x} * {_SPLIT}) - (({x} * {_SPLIT}) - {x}))"
+    low = f"({x} - {high})"
+    error = f"((({high} * {c}.0D) - {product}) + ({low} * {c}.0D))"
+    target = f"CAST({digits} AS DOUBLE)"
+    side = f"CASE WHEN {product} > {target} THEN 1 WHEN {product} < {target} THEN -1 ELSE sign({error}) END"
+    half = f"CAST(5 AS DECIMAL(38,0)) / CAST({c} AS DECIMAL(38,0))"
+    rounded = (
+        f"CASE WHEN {is_midpoint} AND ({side}) > 0 THEN CAST({text} + {half} AS DOUBLE) "
+        f"WHEN {is_midpoint} AND ({side}) < 0 THEN CAST({text} - {half} AS DOUBLE) "
+        f"ELSE bround({x}, {places}) END"
     )
+    # A result of zero keeps the sign of x, as Python's round does (-0.001 -> -0.0).
+    return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN ({rounded}) = 0 THEN {x} * 0.0D ELSE {rounded} END"
 
 
 def round_exact(column: str, places: int) -> Column:

@@ -37,7 +37,7 @@ def grid_sums(
     if not group_cols:
         # A fixed grid must exist even when the input is empty: a global aggregate has one row.
         per_group = sums.agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
-    grid = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in cell.items()]) for cell in cells])
+    grid = F.expr(grid_literal_sql(cells))
     exploded = per_group.select(*group_cols, "_m", F.explode(grid).alias("_cell"))
     found = F.element_at(F.col("_m"), F.col("_cell"))
     return exploded.select(
@@ -47,6 +47,25 @@ def grid_sums(
     )
 
 
+def sql_literal(value: object) -> str:
+    """A SQL literal for a string, integer or float value."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, bool) or value is None:
+        raise TypeError(f"unsupported grid value: {value!r}")
+    if isinstance(value, int):
+        return f"{value}"
+    return f"{float(value)!r}D"
+
+
+def grid_literal_sql(cells: Sequence[Mapping[str, object]]) -> str:
+    """The cells as one SQL array of structs (built in a single call, however many cells)."""
+    structs = [
+        "named_struct(" + ", ".join(f"'{k}', {sql_literal(v)}" for k, v in cell.items()) + ")" for cell in cells
+    ]
+    return "array(" + ", ".join(structs) + ")"
+
+
 def cross_cells(**values: Sequence[object]) -> list[dict[str, object]]:
     """All combinations of the given column values, in order: cross_cells(city=[..], type=[..])."""
     cells: list[dict[str, object]] = [{}]

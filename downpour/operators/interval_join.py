@@ -30,15 +30,45 @@ def time_bin(ts: Column, bin_seconds: int) -> Column:
     return ((secs - F.pmod(secs, F.lit(bin_seconds))) / F.lit(bin_seconds)).cast("bigint")
 
 
+_CHECKED: dict[tuple, bool] = {}
+_MAX_FINGERPRINT_FILES = 1000
+
+
+def _fingerprint(df: DataFrame) -> tuple | None:
+    """(plan hash, (file, length, modification time)...) of a file-backed frame, or None.
+
+    Two frames with the same fingerprint read the same data, so a size check of one holds
+    for the other. Frames not backed by files (or by very many) get no fingerprint.
+    """
+    files = df.inputFiles()
+    if not files or len(files) > _MAX_FINGERPRINT_FILES:
+        return None
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((f, status.getLen(), status.getModificationTime()))
+    return (df.semanticHash(), tuple(stamps))
+
+
 def checked_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so its cost is bounded even when the
-    side is large. Returns the (possibly hinted) frame and whether it was hinted.
+    side is large. Its answer is remembered for the same plan over unchanged files.
+    Returns the (possibly hinted) frame and whether it was hinted.
     """
     if max_rows <= 0:
         return df, False
-    small = df.limit(max_rows + 1).count() <= max_rows
+    key = _fingerprint(df)
+    if key is not None and (key, max_rows) in _CHECKED:
+        small = _CHECKED[(key, max_rows)]
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _CHECKED[(key, max_rows)] = small
     return (F.broadcast(df) if small else df), small
 
 
