@@ -85,9 +85,14 @@ def city_state_interval_join(traffic: DataFrame, weather: DataFrame, **options)
     return rain_join(traffic, weather, keys=("city", "state"), **options).select(*JOINED_COLUMNS)
 
 
-def interval_join(traffic: DataFrame, weather: DataFrame, **options) -> DataFrame:
-    """All traffic matched to every rain interval covering its start, whatever the place."""
-    joined = rain_join(traffic, weather, keys=(), **options)
+def interval_join(traffic: DataFrame, weather: DataFrame, bin_seconds: int = 3_600, **options) -> DataFrame:
+    """All traffic matched to every rain interval covering its start, whatever the place.
+
+    Without a place key a bin holds the intervals of every city, so the bins are narrower
+    (one hour by default, about the length of a rain interval) to keep the candidates per
+    event few.
+    """
+    joined = rain_join(traffic, weather, keys=(), bin_seconds=bin_seconds, **options)
     return joined.select("event_id", "rain_event_id", "weather_type", "rain_level")
 
 
