@@ -239,3 +239,10 @@ def traffic_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     from downpour.operators.dedupe import dedupe_by_key
 
     return dedupe_by_key(tables.traffic_events(spark, data_dir))
+
+
+def station_rain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    from downpour.plans import profiles
+
+    traffic, weather = _inputs(spark, data_dir)
+    return profiles.station_rain_exposure(traffic, weather, tables.weather_stations(spark, data_dir))

@@ -105,56 +105,104 @@ def rain_spells(weather: DataFrame, levels=RAIN_LEVELS, cities: Sequence[str] |
     )
 
 
+_PERIOD = (_dt.datetime(2016, 8, 1), _dt.datetime(2021, 1, 1))
+
+
+def _exposure(traffic: DataFrame, weather: DataFrame, key: str, period) -> tuple[DataFrame, DataFrame]:
+    """Per ``key``: rain hours (spells cut to the period) and per-event rain flags.
+
+    Returns (hours per key, one row per key and distinct event id with ``in_rain``).
+    """
+    period_start, period_end = period
+    p0, p1 = F.lit(period_start).cast("timestamp_ntz"), F.lit(period_end).cast("timestamp_ntz")
+    rain = filter_rain(weather).where(F.col(key).isNotNull() & _usable())
+    spells = merge_intervals(rain, [key], "start_time_utc", "end_time_utc")
+    cut_start, cut_end = F.greatest(F.col("spell_start"), p0), F.least(F.col("spell_end"), p1)
+    hours = spells.select(key, F.when(cut_end > cut_start, hours_between(cut_start, cut_end)).otherwise(0.0).alias("hours"))
+    events = traffic.where(F.col(key).isNotNull() & (F.col("start_time_utc") >= p0) & (F.col("start_time_utc") < p1))
+    events = events.select("event_id", key, "start_time_utc")
+    spells_side = spells.select(F.col(key).alias("_s_key"), "spell_start", "spell_end")
+    matched = point_in_interval_join(
+        events, spells_side, point_time="start_time_utc", start="spell_start", end="spell_end",
+        keys=[(key, "_s_key")], how="left",
+    )
+    # Spells of one key never overlap, so each event row matches at most one spell; copies of
+    # an event collapse in the map-side partial aggregation.
+    per_event = matched.groupBy(key, "event_id").agg(F.max(F.col("spell_start").isNotNull()).alias("in_rain"))
+    return hours, per_event
+
+
+def _rates(rain_hours: Column, period_hours: float, rain_n: Column, dry_n: Column) -> list[Column]:
+    dry_hours = F.lit(period_hours) - rain_hours
+    return [
+        rain_hours.alias("rain_hours"), dry_hours.alias("dry_hours"),
+        rain_n.alias("rain_events"), dry_n.alias("dry_events"),
+        F.when(rain_hours > 0, rain_n / rain_hours).alias("rain_rate"),
+        F.when(dry_hours > 0, dry_n / dry_hours).alias("dry_rate"),
+    ]
+
+
 def rain_event_rate(
     traffic: DataFrame,
     weather: DataFrame,
     cities: Sequence[str] = TARGET_CITIES,
-    period_start: _dt.datetime = _dt.datetime(2016, 8, 1),
-    period_end: _dt.datetime = _dt.datetime(2021, 1, 1),
+    period_start: _dt.datetime = _PERIOD[0],
+    period_end: _dt.datetime = _PERIOD[1],
 ) -> DataFrame:
     """Traffic events per hour of rain against per hour of dry weather, per city.
 
     Rain hours are the length of the city's spells cut to the period; events are distinct
-    event ids starting in the period, rain events those starting inside a spell.
+    event ids starting in the period, rain events those starting inside a spell. Every
+    listed city has a row.
     """
-    p0, p1 = F.lit(period_start).cast("timestamp_ntz"), F.lit(period_end).cast("timestamp_ntz")
     period_hours = (period_end - period_start).total_seconds() / 3600.0
-    spells = rain_spells(weather, cities=cities)
-    cut_start, cut_end = F.greatest(F.col("spell_start"), p0), F.least(F.col("spell_end"), p1)
-    spell_hours = spells.select(
-        "city",
-        F.when(cut_end > cut_start, hours_between(cut_start, cut_end)).otherwise(0.0).alias("hours"),
+    hours, per_event = _exposure(
+        filter_cities(traffic, cities), filter_cities(weather, cities), "city", (period_start, period_end)
     )
-    events = filter_cities(traffic, cities).where((F.col("start_time_utc") >= p0) & (F.col("start_time_utc") < p1))
-    events = events.select("event_id", "city", "start_time_utc")
-    spells_side = spells.select(F.col("city").alias("s_city"), "spell_start", "spell_end")
-    matched = point_in_interval_join(
-        events, spells_side, point_time="start_time_utc", start="spell_start", end="spell_end",
-        keys=[("city", "s_city")], how="left",
-    )
-    # Spells of a city never overlap, so each event row matches at most one spell.
-    per_event = matched.groupBy("city", "event_id").agg(F.max(F.col("spell_start").isNotNull()).alias("in_rain"))
     combined = per_event.select(
         "city",
         F.when(F.col("in_rain"), 1).alias("rain_events"),
         F.when(~F.col("in_rain"), 1).alias("dry_events"),
         F.lit(None).cast("double").alias("hours"),
-    ).unionByName(spell_hours.select("city", F.lit(None).cast("int").alias("rain_events"),
-                                     F.lit(None).cast("int").alias("dry_events"), "hours"))
+    ).unionByName(hours.select("city", F.lit(None).cast("int").alias("rain_events"),
+                               F.lit(None).cast("int").alias("dry_events"), "hours"))
     cells = [{"city": c} for c in cities]
     g = grid_sums(combined, [], cells, {"rain_events": F.col("rain_events"), "dry_events": F.col("dry_events"), "hours": F.col("hours")})
-    rain_hours = F.coalesce(F.col("hours"), F.lit(0.0))
-    dry_hours = F.lit(period_hours) - rain_hours
-    rain_n = F.coalesce(F.col("rain_events"), F.lit(0)).cast("bigint")
-    dry_n = F.coalesce(F.col("dry_events"), F.lit(0)).cast("bigint")
     return g.select(
         "city",
-        rain_hours.alias("rain_hours"),
-        dry_hours.alias("dry_hours"),
-        rain_n.alias("rain_events"),
-        dry_n.alias("dry_events"),
-        F.when(rain_hours > 0, rain_n / rain_hours).alias("rain_rate"),
-        F.when(dry_hours > 0, dry_n / dry_hours).alias("dry_rate"),
+        *_rates(F.coalesce(F.col("hours"), F.lit(0.0)), period_hours,
+                F.coalesce(F.col("rain_events"), F.lit(0)).cast("bigint"),
+                F.coalesce(F.col("dry_events"), F.lit(0)).cast("bigint")),
+    )
+
+
+def station_rain_exposure(
+    traffic: DataFrame,
+    weather: DataFrame,
+    stations: DataFrame,
+    period_start: _dt.datetime = _PERIOD[0],
+    period_end: _dt.datetime = _PERIOD[1],
+) -> DataFrame:
+    """Per weather station: rain hours observed there, traffic events naming it as their
+    nearest station in rain and in dry weather, and the events per hour of each.
+
+    Traffic and rain are matched by station code, which is how the feed links an event to
+    the weather observed nearest to it. Every station has a row.
+    """
+    period_hours = (period_end - period_start).total_seconds() / 3600.0
+    hours, per_event = _exposure(traffic, weather, "airport_code", (period_start, period_end))
+    station_hours = hours.groupBy("airport_code").agg(F.sum("hours").alias("hours"))
+    station_events = per_event.groupBy("airport_code").agg(
+        F.count_if(F.col("in_rain")).alias("rain_events"), F.count_if(~F.col("in_rain")).alias("dry_events")
+    )
+    base = stations.select("airport_code", "city", "state", "elevation_m")
+    # One row per station on each side (aggregated by station code).
+    out = base.join(station_hours, "airport_code", "left").join(station_events, "airport_code", "left")
+    return out.select(
+        "airport_code", "city", "state", "elevation_m",
+        *_rates(F.coalesce(F.col("hours"), F.lit(0.0)), period_hours,
+                F.coalesce(F.col("rain_events"), F.lit(0)).cast("bigint"),
+                F.coalesce(F.col("dry_events"), F.lit(0)).cast("bigint")),
     )
 
 

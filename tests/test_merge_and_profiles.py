@@ -84,3 +84,30 @@ def test_rain_event_rate_against_spells(spark, sf001):
     assert h.rain_hours == pytest.approx(hours)
     assert h.rain_events == sum(events.values()) and h.dry_events == len(events) - sum(events.values())
     assert h.rain_rate == pytest.approx(h.rain_events / hours)
+
+
+def test_station_rain_exposure_against_spells(spark, sf001):
+    traffic, weather = read_table(spark, sf001, "traffic_events"), read_table(spark, sf001, "weather_events")
+    stations = read_table(spark, sf001, "weather_stations")
+    rows = {r.airport_code: r for r in profiles.station_rain_exposure(traffic, weather, stations).collect()}
+    assert set(rows) == {r.airport_code for r in stations.collect()}
+    code = "KXUC"
+    intervals = sorted(
+        (r.start_time_utc, r.end_time_utc) for r in weather.where(f"type = 'Rain' AND airport_code = '{code}'").collect()
+        if r.start_time_utc is not None and r.end_time_utc is not None and r.end_time_utc >= r.start_time_utc
+    )
+    spells = []
+    for s, e in intervals:
+        if spells and s <= spells[-1][1]:
+            spells[-1][1] = max(spells[-1][1], e)
+        else:
+            spells.append([s, e])
+    p0, p1 = dt.datetime(2016, 8, 1), dt.datetime(2021, 1, 1)
+    hours = sum(max(0.0, (min(e, p1) - max(s, p0)).total_seconds() / 3600) for s, e in spells)
+    events = {}
+    for r in traffic.where(f"airport_code = '{code}'").select("event_id", "start_time_utc").collect():
+        if r.start_time_utc is not None and p0 <= r.start_time_utc < p1:
+            events[r.event_id] = any(s <= r.start_time_utc <= e for s, e in spells)
+    got = rows[code]
+    assert got.rain_hours == pytest.approx(hours)
+    assert (got.rain_events, got.dry_events) == (sum(events.values()), len(events) - sum(events.values()))
