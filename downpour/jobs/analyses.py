@@ -236,9 +236,10 @@ def dry_vs_any_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    from downpour.operators.dedupe import dedupe_by_key
+    """One row per event id; rows sharing an id are copies, so removing copies suffices."""
+    from downpour.operators.dedupe import drop_copies
 
-    return dedupe_by_key(tables.traffic_events(spark, data_dir))
+    return drop_copies(tables.traffic_events(spark, data_dir))
 
 
 def station_rain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

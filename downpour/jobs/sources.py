@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downpour.operators.dedupe import dedupe_by_key, upsert
+from downpour.operators.dedupe import drop_copies, upsert
 from downpour.session import fresh_location
 from downpour.sources import archives, delimited, landing, tables
 
@@ -37,7 +37,7 @@ def delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge valid deliveries into a copy of the traffic table, written in place of it."""
     columns = ["type", "severity", "start_time_utc", "end_time_utc", "city", "state"]
     table = fresh_location(spark, "traffic-table")
-    base = dedupe_by_key(tables.traffic_events(spark, data_dir)).select("event_id", *columns)
+    base = drop_copies(tables.traffic_events(spark, data_dir).select("event_id", *columns))
     base.write.parquet(table)
     return merge_deliveries(spark, table, delimited.scan(tables.traffic_deliveries(spark, data_dir)), columns)
 
@@ -57,10 +57,6 @@ def merge_deliveries(spark: SparkSession, table: str, delivered: DataFrame, colu
     return spark.read.parquet(table)
 
 
-def traffic_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_by_key(tables.traffic_events(spark, data_dir))
-
-
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.manifest(tables.event_archives(spark, data_dir))
 

@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 
 
 def dedupe_by_key(df: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per key. Only valid when rows sharing a key are copies, so any copy will do;
-    the aggregation keeps one row per key map-side before the shuffle."""
+    """One row per key, keeping any one of its rows (a map-side partial aggregation keeps
+    one row per key before the shuffle)."""
     return df.dropDuplicates([key])
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row: removes repeated copies of a row.
+
+    Where rows sharing a key are promised to be exact copies this equals ``dedupe_by_key``
+    and is cheaper: a hash aggregation on the whole row (partial, map-side, so a key with
+    very many copies sends one row per task) instead of a sort-based one.
+    """
+    return df.distinct()
+
+
 def upsert(
     base: DataFrame,
     updates: DataFrame,

@@ -298,13 +298,14 @@ def dry_vs_rain_distinct(
 ) -> DataFrame:
     """Dry against rain per city and type counting each event once.
 
-    Copies of an event are dropped first (hash-partitioning the events by ``event_id``); the
-    join keeps that partitioning, so collapsing an event's matches needs no second shuffle.
-    An event is rain when it has any match; its level is the highest among its matches.
+    All rows are joined, copies included; one aggregation per event then collapses an
+    event's copies and its matches together (partial aggregation map-side, so an event
+    with many copies or matches sends one row per task). An event is rain when it has any
+    match; its level is the highest among its matches.
     """
     events = filter_traffic_types(filter_cities(traffic, cities), types).select(
         "event_id", "type", "severity", "start_time_utc", "city", "state"
-    ).dropDuplicates(["event_id"])
+    )
     joined = rain_join(events, weather, keys=("city",), rain_cities=cities, **options)
     per_event = joined.groupBy("event_id", "city", "type", "severity").agg(
         F.max(F.col("rain_event_id").isNotNull()).alias("is_rain"),
