@@ -7,24 +7,18 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from downpour.functions.rounding import round_exact
-
 NO_DATA = "No data"
 
 
-def fixed(column: str, places: int = 3) -> Column:
-    """A double column written with exactly ``places`` decimals after exact half-even
-    rounding; 'No data' when null (``format_string`` itself would write a null as 'nul')."""
-    return F.when(F.col(column).isNull(), F.lit(NO_DATA)).otherwise(
-        F.format_string(f"%.{places}f", round_exact(column, places))
-    )
+def fixed(rounded: Column, places: int = 3) -> Column:
+    """An already rounded double written with exactly ``places`` decimals; 'No data' when
+    null (``format_string`` itself would write a null as 'nul')."""
+    return F.when(rounded.isNull(), F.lit(NO_DATA)).otherwise(F.format_string(f"%.{places}f", rounded))
 
 
-def signed(column: str, places: int = 3) -> Column:
+def signed(rounded: Column, places: int = 3) -> Column:
     """Like ``fixed`` but always with a sign: '+0.064', '-0.011', '+0.000'."""
-    return F.when(F.col(column).isNull(), F.lit(NO_DATA)).otherwise(
-        F.format_string(f"%+.{places}f", round_exact(column, places))
-    )
+    return F.when(rounded.isNull(), F.lit(NO_DATA)).otherwise(F.format_string(f"%+.{places}f", rounded))
 
 
 def grouped(n: Column) -> Column:

@@ -28,7 +28,7 @@ from downpour.defaults import (
 )
 from downpour.functions import text
 from downpour.functions.conditions import is_dry, is_rain
-from downpour.functions.rounding import percent, round_exact
+from downpour.functions.rounding import add_round_exact, percent
 from downpour.operators.events import filter_cities, filter_traffic_types, prepare_rain
 from downpour.operators.grid import cross_cells, grid_sums
 from downpour.operators.interval_join import point_in_interval_join
@@ -202,7 +202,8 @@ def _shares(counts: DataFrame, denominator: str, levels) -> DataFrame:
         "city", "type",
         *[percent(F.col(f"l{lvl}"), F.col(denominator)).alias(f"_p{lvl}") for _, lvl in levels],
     )
-    return raw.select("city", "type", *[round_exact(f"_p{lvl}", 2).alias(text.level_key(name)) for name, lvl in levels])
+    raw = add_round_exact(raw, {text.level_key(name): f"_p{lvl}" for name, lvl in levels}, 2)
+    return raw.select("city", "type", *[text.level_key(name) for name, _ in levels])
 
 
 def rain_share_all(
@@ -229,7 +230,7 @@ def rain_percent(summary: DataFrame, cities=TARGET_CITIES, types=TRAFFIC_TYPES)
     k = F.coalesce(F.col("k"), F.lit(0)).cast("bigint")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     raw = g.select("city", "type", k.alias("k"), n.alias("n")).withColumn("_p", percent(F.col("k"), F.col("n")))
-    return raw.select("city", "type", "k", "n", round_exact("_p", 2).alias("rain_percent"))
+    return add_round_exact(raw, {"rain_percent": "_p"}, 2).select("city", "type", "k", "n", "rain_percent")
 
 
 def trend_flags(table: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFrame:
@@ -242,13 +243,14 @@ def trend_flags(table: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFra
 
 def format_metrics(table: DataFrame) -> DataFrame:
     """Display text of a dry-versus-rain table: means to three places, grouped counts."""
-    return table.select(
+    rounded = add_round_exact(table, {f"_{c}_3": c for c in ("dry_avg", "rain_avg", "severity_difference")}, 3)
+    return rounded.select(
         "city", "type",
-        text.fixed("dry_avg").alias("dry_text"),
+        text.fixed(F.col("_dry_avg_3")).alias("dry_text"),
         text.grouped(F.col("dry_count")).alias("dry_count_text"),
-        text.fixed("rain_avg").alias("rain_text"),
+        text.fixed(F.col("_rain_avg_3")).alias("rain_text"),
         text.grouped(F.col("rain_count")).alias("rain_count_text"),
-        text.signed("severity_difference").alias("difference_text"),
+        text.signed(F.col("_severity_difference_3")).alias("difference_text"),
     )
 
 

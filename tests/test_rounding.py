@@ -8,12 +8,12 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from downpour.functions.rounding import round_exact
+from downpour.functions.rounding import add_round_exact
 
 
 def _check(spark, values, places):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    rows = df.select("x", round_exact("x", places).alias("r")).collect()
+    rows = add_round_exact(df, {"r": "x"}, places).collect()
     for r in rows:
         want = round(r.x, places)
         assert r.r == want and math.copysign(1, r.r) == math.copysign(1, want), (r.x, places, r.r, want)
@@ -41,4 +41,4 @@ def test_random_doubles(spark, values):
 
 def test_nulls_stay_null(spark):
     df = spark.createDataFrame([(None,)], "x double")
-    assert df.select(round_exact("x", 2).alias("r")).collect()[0].r is None
+    assert add_round_exact(df, {"r": "x"}, 2).collect()[0].r is None
