@@ -247,3 +247,9 @@ def station_rain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     traffic, weather = _inputs(spark, data_dir)
     return profiles.station_rain_exposure(traffic, weather, tables.weather_stations(spark, data_dir))
+
+
+def rain_after_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    from downpour.plans import profiles
+
+    return profiles.rain_after_effect(*_inputs(spark, data_dir))

@@ -10,7 +10,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downpour.defaults import COLLECTIONS
 from downpour.functions.text import iso_stamp
 from downpour.plans import distributions as dist
 from downpour.plans import documents as docs
@@ -90,7 +89,3 @@ def results_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_limit(spark: SparkSession, data_dir: str, collection: str = "rain_proportion_analysis", n: int | None = 4) -> DataFrame:
     return result_store.first_documents(spark, _stored(spark, data_dir), collection, n)
-
-
-def collections() -> dict[str, str]:
-    return dict(COLLECTIONS)

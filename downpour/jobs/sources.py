@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from downpour.operators.dedupe import drop_copies, upsert
 from downpour.session import fresh_location
@@ -80,16 +79,3 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_location(spark, "by-state")
     landing.write_weather_by_state(tables.weather_events(spark, data_dir), f"{root}/weather")
     return landing.read_by_state(spark, f"{root}/weather", landing.WEATHER_COLUMNS)
-
-
-def land_deliveries(spark: SparkSession, data_dir: str, target: str) -> bool:
-    """Land the delivered lines at ``target`` unless something is already there."""
-    return landing.land_if_absent(spark, tables.traffic_deliveries(spark, data_dir), target)
-
-
-def landed(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("file_name", "line_no", "line")
-
-
-def restricted(df: DataFrame, line_no: int) -> DataFrame:
-    return df.where(F.col("line_no") == line_no)

@@ -44,18 +44,6 @@ UNION_SCHEMA = T.StructType([
     T.StructField("traffic_type_analysis", T.MapType(T.StringType(), TYPE_ANALYSIS)),
 ])
 
-DOCUMENT_FIELDS = {
-    DISTRIBUTION: ("analysis_type", "analysis_timestamp", "type_distribution", "severity_distribution", "total_events"),
-    PROPORTION: ("city", "analysis_type", "analysis_timestamp", "including_no_weather", "excluding_no_weather"),
-    CITY: ("city", "analysis_type", "analysis_timestamp", "traffic_events", "weather_events", "traffic_type_analysis"),
-}
-
-
-def _entries_map(entries):
-    """map_from_entries over collected entries; an empty list gives an empty map."""
-    return F.map_from_entries(entries)
-
-
 def distribution_document(traffic: DataFrame, stamp: str) -> DataFrame:
     """Traffic rows per type and per severity as two maps, and the total, in one document.
 
@@ -73,8 +61,8 @@ def distribution_document(traffic: DataFrame, stamp: str) -> DataFrame:
     keyed = keyed.groupBy("_gid", "key").agg(F.sum("n").alias("n"))
     entry = F.struct("key", "n")
     doc = keyed.agg(
-        _entries_map(F.collect_list(F.when(F.col("_gid") == 1, entry))).alias("type_distribution"),
-        _entries_map(F.collect_list(F.when(F.col("_gid") == 2, entry))).alias("severity_distribution"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_gid") == 1, entry))).alias("type_distribution"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_gid") == 2, entry))).alias("severity_distribution"),
         F.coalesce(F.sum(F.when(F.col("_gid") == 1, F.col("n"))), F.lit(0)).cast("bigint").alias("total_events"),
     )
     return doc.select(
@@ -99,12 +87,12 @@ def proportion_document(
         "city", "_over", F.struct("type", F.struct(*names).cast(SHARES).alias("v")).alias("entry")
     )
     maps = both.groupBy("city").agg(
-        _entries_map(F.collect_list(F.when(F.col("_over") == "all", F.col("entry")))).alias("inc"),
-        _entries_map(F.collect_list(F.when(F.col("_over") == "rain", F.col("entry")))).alias("exc"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_over") == "all", F.col("entry")))).alias("inc"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_over") == "rain", F.col("entry")))).alias("exc"),
     )
     # Read every listed city out of one map (at most one entry per listed city), so cities
     # without rows still get a document, with two empty maps.
-    by_city = maps.agg(_entries_map(F.collect_list(F.struct("city", F.struct("inc", "exc")))).alias("_m"))
+    by_city = maps.agg(F.map_from_entries(F.collect_list(F.struct("city", F.struct("inc", "exc")))).alias("_m"))
     listed = by_city.select("_m", F.explode(F.array(*[F.lit(c) for c in cities])).alias("city"))
     found = F.element_at(F.col("_m"), F.col("city"))
     empty = F.map_from_entries(F.array().cast(T.ArrayType(T.StructType([
@@ -130,7 +118,7 @@ def city_document(
             F.col("severity_difference"),
         ),
     )
-    per_city = table.groupBy("city").agg(_entries_map(F.collect_list(entry)).alias("traffic_type_analysis"))
+    per_city = table.groupBy("city").agg(F.map_from_entries(F.collect_list(entry)).alias("traffic_type_analysis"))
     # Both sides hold one row per city with traffic.
     docs = volumes.join(per_city, "city", "left")
     return docs.select(
@@ -145,9 +133,9 @@ def weather_condition_document(table: DataFrame, stamp: str) -> DataFrame:
     ``table`` is a ``dry_vs_any_weather`` result (city, type, condition, events, avg_severity).
     """
     inner = table.groupBy("city", "condition").agg(
-        _entries_map(F.collect_list(F.struct("type", F.struct("events", "avg_severity")))).alias("types")
+        F.map_from_entries(F.collect_list(F.struct("type", F.struct("events", "avg_severity")))).alias("types")
     )
-    docs = inner.groupBy("city").agg(_entries_map(F.collect_list(F.struct("condition", "types"))).alias("weather_conditions"))
+    docs = inner.groupBy("city").agg(F.map_from_entries(F.collect_list(F.struct("condition", "types"))).alias("weather_conditions"))
     return docs.select(
         "city", F.lit(BY_WEATHER).alias("analysis_type"), F.lit(stamp).alias("analysis_timestamp"), "weather_conditions"
     )

@@ -299,3 +299,42 @@ APPROX_DISTINCT_EVENTS_EXACT_SQL = """
 SELECT city, count(DISTINCT event_id)::DOUBLE AS distinct_events_estimate FROM traffic_events
 WHERE city IS NOT NULL GROUP BY city
 """
+
+
+def rain_after_effect(
+    traffic: DataFrame,
+    weather: DataFrame,
+    cities: Sequence[str] = TARGET_CITIES,
+    types: Sequence[str] = TRAFFIC_TYPES,
+    hours_after: int = 3,
+) -> DataFrame:
+    """Traffic events and mean severity per city and type: during rain, in the hours just
+    after rain ends, and otherwise dry.
+
+    Rain spells (merged rain intervals of a city) are stretched by ``hours_after`` past
+    their end and joined to the events of the city. An event inside a spell is 'rain'; one
+    only inside a stretch after a spell is 'after_rain'; the rest are 'dry'. Each event id
+    counts once: its copies and its (at most two) matches collapse in one aggregation.
+    """
+    spells = rain_spells(weather, cities=cities).select(
+        F.col("city").alias("s_city"), "spell_start", "spell_end",
+        F.timestamp_add("HOUR", F.lit(hours_after), F.col("spell_end")).alias("after_end"),
+    )
+    events = filter_traffic_types(filter_cities(traffic, cities), types).select(
+        "event_id", "city", "type", "severity", "start_time_utc"
+    )
+    matched = point_in_interval_join(
+        events, spells, point_time="start_time_utc", start="spell_start", end="after_end",
+        keys=[("city", "s_city")], how="left",
+    )
+    t = F.col("start_time_utc")
+    per_event = matched.groupBy("event_id", "city", "type", "severity").agg(
+        F.max(F.coalesce(t <= F.col("spell_end"), F.lit(False))).alias("in_rain"),
+        F.max(F.coalesce(t > F.col("spell_end"), F.lit(False))).alias("after"),
+    )
+    condition = (
+        F.when(F.col("in_rain"), F.lit("rain")).when(F.col("after"), F.lit("after_rain")).otherwise(F.lit("dry"))
+    )
+    return per_event.groupBy("city", "type", condition.alias("condition")).agg(
+        F.count(F.lit(1)).alias("events"), F.avg("severity").alias("avg_severity")
+    )

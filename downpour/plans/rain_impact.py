@@ -27,7 +27,7 @@ from downpour.defaults import (
     TARGET_CITIES, TRAFFIC_TYPES, TREND_THRESHOLD,
 )
 from downpour.functions import text
-from downpour.functions.conditions import is_dry, is_rain
+from downpour.functions.conditions import at_level, is_dry, is_rain
 from downpour.functions.rounding import add_round_exact, percent
 from downpour.operators.events import filter_cities, filter_traffic_types, prepare_rain
 from downpour.operators.grid import cross_cells, grid_sums
@@ -261,7 +261,7 @@ def condition_counts(summary: DataFrame, types: Sequence[str] = TRAFFIC_TYPES, l
         F.when(is_dry(), F.lit("dry")),
         F.when(is_rain(), F.lit("rain")),
         F.when(is_dry() | is_rain(), F.lit("dry_or_rain")),
-        *[F.when(F.col("rain_level") == k, F.lit(f"level_{k}")) for k in levels],
+        *[F.when(at_level(k), F.lit(f"level_{k}")) for k in levels],
     ]
     exploded = s.select("city", "type", "rows", F.explode(F.array_compact(F.array(*labels))).alias("condition"))
     return exploded.groupBy("city", "type", "condition").agg(F.sum("rows").cast("bigint").alias("rows"))

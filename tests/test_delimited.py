@@ -6,8 +6,6 @@ import csv
 import datetime as dt
 import re
 
-import pytest
-
 from downpour.defaults import TRAFFIC_FEED_COLUMNS
 from downpour.sources import delimited
 from downpour.sources.tables import read_table

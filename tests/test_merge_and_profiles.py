@@ -111,3 +111,31 @@ def test_station_rain_exposure_against_spells(spark, sf001):
     got = rows[code]
     assert got.rain_hours == pytest.approx(hours)
     assert (got.rain_events, got.dry_events) == (sum(events.values()), len(events) - sum(events.values()))
+
+
+def test_rain_after_effect_against_spells(spark, sf001):
+    traffic, weather = read_table(spark, sf001, "traffic_events"), read_table(spark, sf001, "weather_events")
+    got = {(r.city, r.type, r.condition): (r.events, r.avg_severity) for r in profiles.rain_after_effect(traffic, weather).collect()}
+    city = "Chicago"
+    spells = [(r.spell_start, r.spell_end) for r in profiles.rain_spells(weather).where(f"city = '{city}'").collect()]
+    after = dt.timedelta(hours=3)
+    seen, want = set(), {}
+    types = ("Accident", "Broken-Vehicle", "Congestion", "Construction", "Event", "Lane-Blocked", "Flow-Incident")
+    for r in traffic.where(f"city = '{city}'").collect():
+        if r.type not in types or r.event_id in seen:
+            continue
+        seen.add(r.event_id)
+        t = r.start_time_utc
+        if t is not None and any(s <= t <= e for s, e in spells):
+            cond = "rain"
+        elif t is not None and any(e < t <= e + after for s, e in spells):
+            cond = "after_rain"
+        else:
+            cond = "dry"
+        want.setdefault((city, r.type, cond), []).append(r.severity)
+    for key, sevs in want.items():
+        n, avg = got[key]
+        known = [s for s in sevs if s is not None]
+        assert n == len(sevs)
+        assert (avg is None and not known) or avg == pytest.approx(sum(known) / len(known))
+    assert {k for k in got if k[0] == city} == set(want)
