@@ -18,7 +18,8 @@ skips existing landings or replaces whole outputs.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,14 @@ from downpour.plans import rain_impact as ri
 from downpour.sources import landing, result_store
 
 
+def _together(*steps: Callable[[], object]) -> list[object]:
+    """Run independent Spark jobs from separate threads so the scheduler can overlap them;
+    the first failure is raised once all have finished."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 @dataclass
 class RunResult:
     store: DataFrame   # the stored documents after the run
@@ -51,11 +60,14 @@ def run(
 ) -> RunResult:
     """Run the batch job with all outputs under ``root`` (a shared, durable folder)."""
     root = root.rstrip("/")
-    landing.land_if_absent(spark, traffic_raw, f"{root}/landing/traffic")
-    landing.land_if_absent(spark, weather_raw, f"{root}/landing/weather")
-
-    landing.write_traffic_by_state(spark.read.parquet(f"{root}/landing/traffic"), f"{root}/parquet/traffic")
-    landing.write_weather_by_state(spark.read.parquet(f"{root}/landing/weather"), f"{root}/parquet/weather")
+    _together(
+        lambda: landing.land_if_absent(spark, traffic_raw, f"{root}/landing/traffic"),
+        lambda: landing.land_if_absent(spark, weather_raw, f"{root}/landing/weather"),
+    )
+    _together(
+        lambda: landing.write_traffic_by_state(spark.read.parquet(f"{root}/landing/traffic"), f"{root}/parquet/traffic"),
+        lambda: landing.write_weather_by_state(spark.read.parquet(f"{root}/landing/weather"), f"{root}/parquet/weather"),
+    )
     traffic = landing.read_by_state(spark, f"{root}/parquet/traffic", landing.TRAFFIC_COLUMNS)
     weather = landing.read_by_state(spark, f"{root}/parquet/weather", landing.WEATHER_COLUMNS)
     # The converted Parquet has no event ids; the join only needs them for output rows.
