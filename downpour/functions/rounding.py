@@ -1,7 +1,7 @@
 """Decimal rounding of doubles by their exact binary value.
 
 Spark's ``round``/``bround`` round the shortest decimal text of a double, so 0.575 (stored as
-0.57499999999999995559...) is treated as a tie. The published percentages round the exact
+0.57499999999999995559...) is treated as a tie. The stored percentages round the exact
 value with ties to even, as Python's ``round`` does: 23/4000 as a percent gives 0.57 and
 1/32 gives 3.12.
 

@@ -53,6 +53,7 @@ def upsert(
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the query returns.
+# SQL statement of what the query returns (DuckDB dialect, tables as views under their
+# names); the tests compare the query with it.
 
 TRAFFIC_DEDUPE_SQL = "SELECT DISTINCT * FROM traffic_events"

@@ -76,7 +76,8 @@ def prepare_rain(
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+# SQL statements of what each query returns (DuckDB dialect, tables as views under their
+# names); the tests compare the queries with them.
 
 PROJECT_EVENTS_SQL = "SELECT type, severity, start_time_utc, end_time_utc, city, state FROM traffic_events"
 

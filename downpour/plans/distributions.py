@@ -88,7 +88,8 @@ def cities_by_volume(volumes: DataFrame) -> DataFrame:
     return r.select("rank", "city", "traffic_events", "weather_events")
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+# SQL statements of what each query returns (DuckDB dialect, tables as views under their
+# names); the tests compare the queries with them.
 
 TYPE_DISTRIBUTION_SQL = "SELECT type, count(*) AS events FROM traffic_events GROUP BY type"
 

@@ -108,7 +108,7 @@ def city_document(
     summary: DataFrame, volumes: DataFrame, stamp: str, types: Sequence[str] = TRAFFIC_TYPES
 ) -> DataFrame:
     """One document per city with traffic: its volumes and, per type, the dry and rain
-    mean severity and count and their difference (a mean of exactly 0 is null, as published)."""
+    mean severity and count and their difference (a mean of exactly 0 is stored as null)."""
     table = ri.dry_vs_rain(summary, types, zero_as_null=True)
     entry = F.struct(
         F.col("type"),

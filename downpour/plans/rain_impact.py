@@ -5,7 +5,7 @@ non-null severity count and severity sum. All dry-versus-rain tables, level mean
 shares follow from that summary, so a run joins once however many analyses it reports.
 Means are always ``sum / count`` of the underlying rows, never a mean of means.
 
-Matching rules (kept from the published analysis):
+Matching rules:
 
 * Bounds are inclusive and only the traffic start is tested; null times and intervals that
   end before they start never match.
@@ -135,8 +135,8 @@ def dry_rain_table(
     """Dry and rain counts, mean severities and their difference for every group and type.
 
     Every group present in ``summary`` gets all ``types``, with count 0 and null means when a
-    type has no rows. With ``zero_as_null`` a mean of exactly 0 is reported as null, as the
-    published city documents do.
+    type has no rows. With ``zero_as_null`` a mean of exactly 0 is reported as null, the
+    convention of the stored city documents.
     """
     cells = [{"type": t} for t in types]
     g = grid_sums(summary, list(group_cols), cells, _condition_measures())
@@ -334,7 +334,8 @@ def dry_vs_rain_distinct(
     return out.withColumn("severity_difference", F.col("rain_avg") - F.col("dry_avg"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+# SQL statements of what each query returns (DuckDB dialect, tables as views under their
+# names); the tests compare the queries with them.
 # The join is the plain range join, independent of the binned plan above.
 
 _CITIES = "('Los Angeles', 'San Francisco', 'Dallas', 'Houston', 'Boston', 'Chicago', 'New York', 'Miami', 'Atlanta', 'Seattle')"

@@ -136,7 +136,8 @@ def header_check(lines: DataFrame, expected: Sequence[str] = TRAFFIC_FEED_COLUMN
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the query returns.
+# SQL statement of what the query returns (DuckDB dialect, tables as views under their
+# names); the tests compare the query with it.
 
 CSV_HEADER_CHECK_SQL = """
 WITH h AS (SELECT file_name, string_split(line, ',') AS h FROM traffic_deliveries WHERE line_no = 1),

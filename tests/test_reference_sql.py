@@ -1,6 +1,6 @@
-"""Each query against its reference SQL in DuckDB, on the sf0.01 tables.
+"""Each query against the SQL statement of what it returns, run in DuckDB on the sf0.01 tables.
 
-The reference SQL uses the plain range join, so it also checks the binned join plan.
+The statements use the plain range join, so they also check the binned join plan.
 """
 
 from __future__ import annotations
@@ -55,5 +55,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_statement(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)

@@ -1,7 +1,7 @@
 """Shares, percentages and display text against Python on the joined rows (from DuckDB).
 
 These tables round like Python's ``round`` on the exact double, which SQL engines do not
-offer, so they are checked against Python itself rather than against reference SQL.
+offer, so they are checked against Python itself rather than against a SQL statement.
 """
 
 from __future__ import annotations
