@@ -47,6 +47,16 @@ def test_binned_join_equals_nested_loop(spark, seed, bin_seconds):
     assert got == _plain(points, intervals)
 
 
+def test_join_without_place_keys(spark):
+    points, intervals = _random_case(6)
+    p = spark.createDataFrame(points, "pid string, key string, t timestamp_ntz")
+    i = spark.createDataFrame(intervals, "iid string, ikey string, s timestamp_ntz, e timestamp_ntz")
+    joined = point_in_interval_join(p, i, point_time="t", start="s", end="e", bin_seconds=3_600)
+    got = sorted(((r.pid, r.iid) for r in joined.collect()), key=str)
+    anywhere = [(pid, "k", t) for pid, _, t in points]
+    assert got == _plain(anywhere, [(iid, "k", s, e) for iid, _, s, e in intervals])
+
+
 def test_shuffled_fallback_gives_the_same_rows(spark):
     points, intervals = _random_case(5)
     p = spark.createDataFrame(points, "pid string, key string, t timestamp_ntz")

@@ -5,6 +5,8 @@ The statements use the plain range join, so they also check the binned join plan
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from downpour.jobs import analyses, sources
@@ -57,3 +59,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_matches_sql_statement(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_matches_sql_statement_on_irregular_rows(spark, data_root, job, sql):
+    """The same on the small copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = f"{data_root}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no irregular copy of the tables")
+    assert_same(job(spark, odd), duck(odd), sql)
