@@ -20,14 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downpour.defaults import BROADCAST_MAX_ROWS, JOIN_BIN_SECONDS
-
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+from downpour.functions.times import bin_index
 
 
 def time_bin(ts: Column, bin_seconds: int) -> Column:
     """Index of the ``bin_seconds`` wide bin holding ``ts`` (floor division, zone-free)."""
-    secs = F.timestamp_diff("SECOND", F.expr(_EPOCH), ts)
-    return ((secs - F.pmod(secs, F.lit(bin_seconds))) / F.lit(bin_seconds)).cast("bigint")
+    return bin_index(ts, bin_seconds)
 
 
 _CHECKED: dict[tuple, bool] = {}

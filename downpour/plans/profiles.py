@@ -9,23 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downpour.defaults import NO_WEATHER, RAIN_LEVELS, TARGET_CITIES, TRAFFIC_TYPES
+from downpour.functions.times import hours_between, minutes_between
 from downpour.operators.events import encode_rain_level, filter_cities, filter_rain, filter_traffic_types
 from downpour.operators.grid import grid_sums
 from downpour.operators.interval_join import point_in_interval_join
 from downpour.operators.spells import merge_intervals
 
-_HOUR_MICROS = 3_600_000_000.0
-
-
-def hours_between(start: Column, end: Column) -> Column:
-    """Length of [start, end] in hours, from the exact microsecond difference (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(_HOUR_MICROS)
-
-
-def minutes_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
-
-
 def _usable(start: str = "start_time_utc", end: str = "end_time_utc") -> Column:
     return F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start))
 
