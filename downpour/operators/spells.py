@@ -1,10 +1,18 @@
-"""Merge overlapping or touching intervals into spells (gaps and islands).
+"""Merge overlapping or touching intervals into spells (gaps and islands), split across tasks.
 
-Within each key, intervals are ordered by start; an interval opens a new spell when it
-starts after every earlier interval has ended. A running maximum of the earlier ends and a
-running count of spell openings give each interval its spell, all in one sorted window pass
-per key; the spells are then aggregated without another shuffle because the data is
-already partitioned by the key.
+Within a key, intervals in order of start open a new spell when they start after every
+earlier interval has ended. Done naively with one window per key, a key holding a large
+share of the rows would sit in one task. Instead each key's rows are cut into consecutive
+time buckets by their start (a week by default), so a large key spans many small groups,
+and the running maximum is a distributed prefix scan:
+
+1. In each (key, bucket), a window gives the maximum end of the earlier rows there.
+2. A small summary (one row per key and bucket) gives, through a window over bucket
+   numbers, the maximum end in the key's earlier buckets: the carry. It is joined back
+   (broadcast after a size check; it has one row per key and non-empty bucket).
+3. A row opens a spell when it starts after both. The start of the latest opening row at
+   or before each row names its spell, found the same way (local window, then a carry).
+4. Rows are aggregated by (key, spell start), with partial aggregation map-side.
 """
 
 from __future__ import annotations
@@ -14,6 +22,29 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from downpour.functions.times import bin_index
+from downpour.operators.interval_join import checked_broadcast
+
+CARRY_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def _carry(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Per key and bucket: the maximum of ``value`` over the key's earlier buckets."""
+    per_part = df.groupBy(*keys, "_pid").agg(F.max(value).alias("_m"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select(*keys, "_pid", F.max("_m").over(earlier).alias(name))
+    carry, _ = checked_broadcast(carry, CARRY_BROADCAST_MAX_ROWS)
+    return carry
+
+
+def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Attach a carry column by key (null-safe) and bucket."""
+    c = carry.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_pid").alias("_c_pid"), name)
+    cond = df["_pid"] == c["_c_pid"]
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(c[f"_c_{k}"])
+    return df.join(c, cond, "left").drop("_c_pid", *[f"_c_{k}" for k in keys])
+
 
 def merge_intervals(
     intervals: DataFrame,
@@ -21,19 +52,33 @@ def merge_intervals(
     start: str,
     end: str,
     aggregates: Mapping[str, Column] | None = None,
+    bucket_seconds: int = 7 * 86_400,
 ) -> DataFrame:
     """One row per spell: keys, ``spell_start``, ``spell_end`` and the given aggregates.
 
     Intervals a and b belong to one spell when a chain of intervals links them with
     ``a.start <= b.end and b.start <= a.end`` (touching counts). Rows with a null bound or an
-    end before the start must be removed by the caller.
+    end before the start must be removed by the caller; null keys form their own key.
+    ``bucket_seconds`` is the width of the time buckets that split a key's rows.
     """
-    order = Window.partitionBy(*keys).orderBy(F.col(start), F.col(end))
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_end = F.max(F.col(end)).over(before)
-    opens = F.when(prev_end.isNull() | (F.col(start) > prev_end), 1).otherwise(0)
-    tagged = intervals.withColumn("_opens", opens).withColumn("_spell", F.sum("_opens").over(upto))
+    keys = list(keys)
+    ranged = intervals.withColumn("_pid", bin_index(F.col(start), bucket_seconds))
+    local = Window.partitionBy("_pid", *keys).orderBy(F.col(start), F.col(end))
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    with_prev = ranged.withColumn("_prev_end", F.max(F.col(end)).over(before))
+    ends = _carry(with_prev, keys, F.col(end), "_carry_end")
+    joined = _join_carry(with_prev, ends, keys, "_carry_end")
+    previous = F.greatest(F.col("_prev_end"), F.col("_carry_end"))  # greatest skips nulls
+    opened = joined.withColumn("_opens", previous.isNull() | (F.col(start) > previous))
+
+    open_start = F.when(F.col("_opens"), F.col(start))
+    tagged = opened.withColumn("_local_spell", F.max(open_start).over(upto))
+    starts = _carry(tagged, keys, open_start, "_carry_spell")
+    tagged = _join_carry(tagged, starts, keys, "_carry_spell")
+    tagged = tagged.withColumn("_spell", F.coalesce(F.col("_local_spell"), F.col("_carry_spell")))
+
     aggs = [F.min(start).alias("spell_start"), F.max(end).alias("spell_end")]
     aggs += [expr.alias(name) for name, expr in (aggregates or {}).items()]
     return tagged.groupBy(*keys, "_spell").agg(*aggs).drop("_spell")

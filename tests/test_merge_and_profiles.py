@@ -139,3 +139,37 @@ def test_rain_after_effect_against_spells(spark, sf001):
         assert n == len(sevs)
         assert (avg is None and not known) or avg == pytest.approx(sum(known) / len(known))
     assert {k for k in got if k[0] == city} == set(want)
+
+
+def _merge_by_hand(rows):
+    out, by = [], {}
+    for k, s, e in rows:
+        by.setdefault(k, []).append((s, e))
+    for k, intervals in by.items():
+        intervals.sort()
+        cur = None
+        for s, e in intervals:
+            if cur and s <= cur[1]:
+                cur[1], cur[2] = max(cur[1], e), cur[2] + 1
+            else:
+                if cur:
+                    out.append((k, cur[0], cur[1], cur[2]))
+                cur = [s, e, 1]
+        out.append((k, cur[0], cur[1], cur[2]))
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_merge_intervals_splits_a_hot_key_across_buckets(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    base = dt.datetime(2020, 1, 1)
+    rows = []
+    for _ in range(400):
+        k = "hot" if rng.random() < 0.6 else rng.choice(["a", None])
+        s = base + dt.timedelta(minutes=rng.randint(0, 20000))
+        rows.append((k, s, s + dt.timedelta(minutes=rng.choice([0, 1, 3, 10, 40, 3000]))))
+    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, e timestamp_ntz")
+    merged = merge_intervals(df, ["k"], "s", "e", {"n": F.count(F.lit(1))}, bucket_seconds=3600)
+    assert sorted((tuple(r) for r in merged.collect()), key=str) == _merge_by_hand(rows)
