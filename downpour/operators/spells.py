@@ -6,13 +6,15 @@ share of the rows would sit in one task. Instead each key's rows are cut into co
 time buckets by their start (a week by default), so a large key spans many small groups,
 and the running maximum is a distributed prefix scan:
 
-1. In each (key, bucket), a window gives the maximum end of the earlier rows there.
-2. A small summary (one row per key and bucket) gives, through a window over bucket
-   numbers, the maximum end in the key's earlier buckets: the carry. It is joined back
-   (broadcast after a size check; it has one row per key and non-empty bucket).
-3. A row opens a spell when it starts after both. The start of the latest opening row at
-   or before each row names its spell, found the same way (local window, then a carry).
-4. Rows are aggregated by (key, spell start), with partial aggregation map-side.
+1. In each (key, bucket), one sorted window pass gives the latest end before each row and
+   the last start so far that would open a spell if nothing reached in from earlier
+   buckets.
+2. A small summary (one row per key and bucket) gives, through windows over bucket
+   numbers, the latest end of all earlier buckets (the carry) and the last real opening
+   of earlier buckets. It is joined back (broadcast after a size check; it has one row per
+   key and non-empty bucket).
+3. A row's spell starts at the last real opening at or before it; rows are aggregated by
+   (key, spell start), with partial aggregation map-side.
 """
 
 from __future__ import annotations
@@ -28,18 +30,9 @@ from downpour.operators.interval_join import checked_broadcast
 CARRY_BROADCAST_MAX_ROWS = 1_000_000
 
 
-def _carry(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Per key and bucket: the maximum of ``value`` over the key's earlier buckets."""
-    per_part = df.groupBy(*keys, "_pid").agg(F.max(value).alias("_m"))
-    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_part.select(*keys, "_pid", F.max("_m").over(earlier).alias(name))
-    carry, _ = checked_broadcast(carry, CARRY_BROADCAST_MAX_ROWS)
-    return carry
-
-
-def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Attach a carry column by key (null-safe) and bucket."""
-    c = carry.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_pid").alias("_c_pid"), name)
+def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Attach carry columns by key (null-safe) and bucket."""
+    c = carry.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_pid").alias("_c_pid"), *names)
     cond = df["_pid"] == c["_c_pid"]
     for k in keys:
         cond = cond & df[k].eqNullSafe(c[f"_c_{k}"])
@@ -62,22 +55,35 @@ def merge_intervals(
     ``bucket_seconds`` is the width of the time buckets that split a key's rows.
     """
     keys = list(keys)
-    ranged = intervals.withColumn("_pid", bin_index(F.col(start), bucket_seconds))
-    local = Window.partitionBy("_pid", *keys).orderBy(F.col(start), F.col(end))
+    s, e = F.col(start), F.col(end)
+    bucketed = intervals.withColumn("_pid", bin_index(s, bucket_seconds))
+    local = Window.partitionBy("_pid", *keys).orderBy(s, e)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    with_prev = ranged.withColumn("_prev_end", F.max(F.col(end)).over(before))
-    ends = _carry(with_prev, keys, F.col(end), "_carry_end")
-    joined = _join_carry(with_prev, ends, keys, "_carry_end")
-    previous = F.greatest(F.col("_prev_end"), F.col("_carry_end"))  # greatest skips nulls
-    opened = joined.withColumn("_opens", previous.isNull() | (F.col(start) > previous))
-
-    open_start = F.when(F.col("_opens"), F.col(start))
-    tagged = opened.withColumn("_local_spell", F.max(open_start).over(upto))
-    starts = _carry(tagged, keys, open_start, "_carry_spell")
-    tagged = _join_carry(tagged, starts, keys, "_carry_spell")
-    tagged = tagged.withColumn("_spell", F.coalesce(F.col("_local_spell"), F.col("_carry_spell")))
+    # Within the bucket: the latest end before each row, and whether the row would open a
+    # spell if nothing earlier than the bucket reached into it.
+    rows = bucketed.withColumn("_prev_end", F.max(e).over(before))
+    rows = rows.withColumn("_local_open", F.when(F.col("_prev_end").isNull() | (s > F.col("_prev_end")), s))
+    rows = rows.withColumn("_last_local_open", F.max("_local_open").over(upto))
+
+    # One row per key and bucket: its latest end and its last local opening start. Over the
+    # buckets in order, the carry is the latest end of all earlier buckets; a bucket's last
+    # local opening truly opens a spell only if it starts after that carry.
+    summary = rows.groupBy(*keys, "_pid").agg(F.max(e).alias("_max_end"), F.max("_local_open").alias("_last_open"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_carry_end", F.max("_max_end").over(earlier))
+    real_open = F.when(F.col("_carry_end").isNull() | (F.col("_last_open") > F.col("_carry_end")), F.col("_last_open"))
+    summary = summary.withColumn("_real_open", real_open)
+    summary = summary.withColumn("_carry_spell", F.max("_real_open").over(earlier))
+    carry, _ = checked_broadcast(summary.select(*keys, "_pid", "_carry_end", "_carry_spell"), CARRY_BROADCAST_MAX_ROWS)
+    joined = _join_carry(rows, carry, keys, ["_carry_end", "_carry_spell"])
+
+    # A row's spell starts at the last opening at or before it: in its bucket if that
+    # opening starts after the carry, else the last real opening of earlier buckets.
+    opened_here = F.col("_last_local_open").isNotNull() & (
+        F.col("_carry_end").isNull() | (F.col("_last_local_open") > F.col("_carry_end"))
+    )
+    tagged = joined.withColumn("_spell", F.when(opened_here, F.col("_last_local_open")).otherwise(F.col("_carry_spell")))
 
     aggs = [F.min(start).alias("spell_start"), F.max(end).alias("spell_end")]
     aggs += [expr.alias(name) for name, expr in (aggregates or {}).items()]
