@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from downpour.defaults import RAIN_LEVELS, TARGET_CITIES, TRAFFIC_TYPES
+from downpour.functions.rounding import add_round_exact, percent
 from downpour.functions.text import level_key, map_key
 from downpour.plans import rain_impact as ri
 
@@ -79,16 +80,30 @@ def proportion_document(
     levels=RAIN_LEVELS,
 ) -> DataFrame:
     """One document per listed city (also without traffic): the rain-level shares of each
-    type over all joined rows and over rain rows. Types without rows are left out."""
-    shares_all = ri.rain_share_all(summary, cities, types, levels).withColumn("_over", F.lit("all"))
-    shares_rain = ri.rain_share_rain_only(summary, cities, types, levels).withColumn("_over", F.lit("rain"))
+    type over all joined rows and over rain rows. Types without rows are left out.
+
+    Both share sets come from one aggregation of the summary and one rounding pass.
+    """
+    counts = ri.level_counts(summary, cities, types, levels)
     names = [level_key(n) for n, _ in levels]
-    both = shares_all.unionByName(shares_rain).select(
-        "city", "_over", F.struct("type", F.struct(*names).cast(SHARES).alias("v")).alias("entry")
+    raw = counts.select(
+        "city", "type", "all_rows", "rain_rows",
+        *[percent(F.col(f"l{lvl}"), F.col("all_rows")).alias(f"_all_{lvl}") for _, lvl in levels],
+        *[percent(F.col(f"l{lvl}"), F.col("rain_rows")).alias(f"_rain_{lvl}") for _, lvl in levels],
     )
-    maps = both.groupBy("city").agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("_over") == "all", F.col("entry")))).alias("inc"),
-        F.map_from_entries(F.collect_list(F.when(F.col("_over") == "rain", F.col("entry")))).alias("exc"),
+    targets = {}
+    for name, lvl in levels:
+        targets[f"all_{name}"] = f"_all_{lvl}"
+        targets[f"rain_{name}"] = f"_rain_{lvl}"
+    rounded = add_round_exact(raw, targets, 2)
+
+    def entry(prefix: str, denominator: str):
+        shares = F.struct(*[F.col(f"{prefix}_{n}").alias(k) for (n, _), k in zip(levels, names)])
+        return F.when(F.col(denominator) > 0, F.struct(F.col("type"), shares.alias("v")))
+
+    maps = rounded.groupBy("city").agg(
+        F.map_from_entries(F.collect_list(entry("all", "all_rows"))).alias("inc"),
+        F.map_from_entries(F.collect_list(entry("rain", "rain_rows"))).alias("exc"),
     )
     # Read every listed city out of one map (at most one entry per listed city), so cities
     # without rows still get a document, with two empty maps.

@@ -185,7 +185,7 @@ def rain_severity_impact(
     return g.select(*cols)
 
 
-def _level_counts(summary: DataFrame, cities, types, levels) -> DataFrame:
+def level_counts(summary: DataFrame, cities, types, levels) -> DataFrame:
     """Per city and type: all joined rows, rain rows and rows at each level."""
     s = summary.where(F.col("city").isin(list(cities)) & F.col("type").isin(list(types)))
     aggs = [
@@ -213,14 +213,14 @@ def rain_share_all(
 
     Level 0 stays in the denominator without a column, so the shares may add to under 100.
     """
-    return _shares(_level_counts(summary, cities, types, levels), "all_rows", levels)
+    return _shares(level_counts(summary, cities, types, levels), "all_rows", levels)
 
 
 def rain_share_rain_only(
     summary: DataFrame, cities=TARGET_CITIES, types=TRAFFIC_TYPES, levels=RAIN_LEVELS
 ) -> DataFrame:
     """Percent of rain-matched rows at each rain level, per city and type with rain rows."""
-    return _shares(_level_counts(summary, cities, types, levels), "rain_rows", levels)
+    return _shares(level_counts(summary, cities, types, levels), "rain_rows", levels)
 
 
 def rain_percent(summary: DataFrame, cities=TARGET_CITIES, types=TRAFFIC_TYPES) -> DataFrame:

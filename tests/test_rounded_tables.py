@@ -68,3 +68,17 @@ def test_format_metrics(spark, sf001):
         t = text[key]
         assert (t.dry_text, t.rain_text, t.difference_text) == (fixed(r.dry_avg), fixed(r.rain_avg), signed(r.severity_difference))
         assert (t.dry_count_text, t.rain_count_text) == (f"{r.dry_count:,}", f"{r.rain_count:,}")
+
+
+def test_proportion_documents_hold_the_share_tables(spark, sf001):
+    from downpour.jobs import documents
+
+    docs = {r.city: r for r in documents.proportion_document(spark, sf001).collect()}
+    assert sorted(docs) == sorted(TARGET_CITIES)
+    for table, field in ((analyses.rain_share_all, "including_no_weather"), (analyses.rain_share_rain_only, "excluding_no_weather")):
+        want = defaultdict(dict)
+        for r in table(spark, sf001).collect():
+            want[r.city][r.type] = (r.light_rain_percent, r.moderate_rain_percent, r.heavy_rain_percent)
+        for city, doc in docs.items():
+            got = {t: tuple(v) for t, v in doc[field].items()}
+            assert got == want.get(city, {})
