@@ -4,8 +4,9 @@ The archives arrive as a binary file listing (path, content), as ``spark.read.fo
 'binaryFile')`` gives. Each task opens its archives in memory with Python's ``tarfile``:
 first it reads an archive to the end to learn whether it is complete, then, only for a
 complete archive, it streams the lines of its CSV members. Gzip cannot be split, so the
-parallelism is one task per archive at most; the rows are spread before the work so that
-large archives do not share a task.
+parallelism is one task per archive at most. Archives are read in the partitions they
+are loaded in (a ``binaryFile`` listing puts a large file in a partition of its own);
+nothing repartitions them, since that would shuffle the archive bytes themselves.
 
 Line parsing (header matching, quoted fields) then happens JVM-side, as for deliveries.
 """
@@ -22,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from downpour.session import checkpoint_dir
 from downpour.sources.delimited import field, headers_and_records, split_fields
 
 # The functions below run in Python workers. They are shipped by value, so executors need
@@ -77,14 +79,14 @@ def _archive_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def archive_rows(archives: DataFrame) -> DataFrame:
     """Status and CSV lines of every archive (see ``ARCHIVE_ROWS_SCHEMA``)."""
-    spread = archives.select("path", "content").repartition(F.col("path"))
-    return spread.mapInPandas(_archive_rows, ARCHIVE_ROWS_SCHEMA)
+    return archives.select("path", "content").mapInPandas(_archive_rows, ARCHIVE_ROWS_SCHEMA)
 
 
 def manifest(archives: DataFrame) -> DataFrame:
     """One row per archive: path, readable, member_count, file_count (null when unreadable)."""
-    status = archives.select("path", "content").repartition(F.col("path")).mapInPandas(_manifest_rows, "path string, readable boolean, member_count bigint, file_count bigint")
-    return status
+    return archives.select("path", "content").mapInPandas(
+        _manifest_rows, "path string, readable boolean, member_count bigint, file_count bigint"
+    )
 
 
 def _manifest_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,7 +101,11 @@ def ingest(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows: path, member, line_no, kind ('traffic' when the header has a Description column,
     else 'weather'), event_id, type, severity (text as written), both times, city, state.
     """
-    rows = archive_rows(archives)
+    # Decompression is the expensive step and three plans read its output (the report, the
+    # header size check and the records), so the lines are checkpointed once to the shared
+    # checkpoint folder; this also cuts the lineage back to the archive bytes.
+    checkpoint_dir(archives.sparkSession)
+    rows = archive_rows(archives).checkpoint(eager=True)
     unreadable = rows.where(F.col("member").isNull() & ~F.col("readable")).select("path")
     lines = rows.where(F.col("member").isNotNull()).select("path", "member", "line_no", "line")
     j = headers_and_records(lines, ["path", "member"])
