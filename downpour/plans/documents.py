@@ -45,6 +45,14 @@ UNION_SCHEMA = T.StructType([
     T.StructField("traffic_type_analysis", T.MapType(T.StringType(), TYPE_ANALYSIS)),
 ])
 
+# The fields of each stored document type (the union schema has the fields of all types).
+DOCUMENT_FIELDS = {
+    DISTRIBUTION: ("analysis_type", "analysis_timestamp", "type_distribution", "severity_distribution", "total_events"),
+    PROPORTION: ("city", "analysis_type", "analysis_timestamp", "including_no_weather", "excluding_no_weather"),
+    CITY: ("city", "analysis_type", "analysis_timestamp", "traffic_events", "weather_events", "traffic_type_analysis"),
+}
+
+
 def distribution_document(traffic: DataFrame, stamp: str) -> DataFrame:
     """Traffic rows per type and per severity as two maps, and the total, in one document.
 

@@ -111,3 +111,14 @@ def test_pipeline_rerun_leaves_the_same_documents(spark):
     assert first.impact.count() == 28
     pipeline.run(spark, t, w, root)
     assert _content(spark, f"{root}/results") == content
+
+
+def test_command_line_prints_documents(spark, batch, capsys):
+    from downpour.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="store-") + "/results"
+    result_store.store(docs.union_documents(*batch), root)
+    assert main(["results", root, "rain_proportion_analysis", "--limit", "2"]) == 0
+    out = capsys.readouterr().out
+    assert out.count("Document ") == 2 and '"including_no_weather"' in out and '"type_distribution"' not in out
+    assert main(["results", root, "missing"]) == 1
