@@ -1,14 +1,19 @@
-"""The result store: documents kept as Parquet partitioned by collection and analysis type.
+"""The result store: documents kept as Parquet partitioned by collection, analysis type and
+version.
 
 Storing a batch replaces, for each analysis type in the batch, every stored document of
-that type (whatever its city) and leaves other types alone. That is a dynamic partition
-overwrite on the ``analysis_type`` folders, done in one write job. The store is never
-partitioned by city, so a batch for some cities cannot leave stale documents of others.
+that type (whatever its city) and leaves other types alone. Each batch is appended as a new
+version folder per type, written as a single file, so it appears in one file rename;
+readers keep, for each type, only its newest version. A reader therefore sees either all
+old or all new documents of a type, never a mix or none. The store is never partitioned by
+city, so a batch for some cities cannot leave stale documents of others. Superseded
+versions stay on disk (readers ignore them) until a maintenance job removes them.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +26,7 @@ from downpour.session import path_has_data
 log = logging.getLogger(__name__)
 
 STORE_SCHEMA = T.StructType([*UNION_SCHEMA.fields, T.StructField("collection", T.StringType())])
+_FILE_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("version", T.LongType())])
 
 
 def route(documents: DataFrame, collections=COLLECTIONS) -> DataFrame:
@@ -33,22 +39,26 @@ def route(documents: DataFrame, collections=COLLECTIONS) -> DataFrame:
 def store(documents: DataFrame, root: str, collections=COLLECTIONS) -> None:
     """Replace the stored documents of every analysis type present in ``documents``."""
     routed = route(union_documents(documents), collections)
+    version = time.time_ns() // 1000
     (
         routed.select(*[f.name for f in STORE_SCHEMA.fields])
+        .withColumn("version", F.lit(version))
         .repartition("collection", "analysis_type")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("collection", "analysis_type")
+        .write.mode("append")
+        .partitionBy("collection", "analysis_type", "version")
         .parquet(root)
     )
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """All stored documents (empty when nothing was stored yet)."""
+    """All current documents: the newest version of each analysis type (empty when nothing
+    was stored yet)."""
     if not path_has_data(spark, root):
         return spark.createDataFrame([], STORE_SCHEMA)
-    df = spark.read.schema(STORE_SCHEMA).parquet(root)
-    return df.select(*[f.name for f in STORE_SCHEMA.fields])
+    df = spark.read.schema(_FILE_SCHEMA).parquet(root)
+    newest = F.max("version").over(Window.partitionBy("collection", "analysis_type"))
+    current = df.withColumn("_newest", newest).where(F.col("version") == F.col("_newest"))
+    return current.select(*[f.name for f in STORE_SCHEMA.fields])
 
 
 def collection_names(spark: SparkSession, root: str) -> list[str]:
