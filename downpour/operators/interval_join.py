@@ -102,7 +102,8 @@ def point_in_interval_join(
 
     ``keys`` are column names shared by both sides, or (point column, interval column) pairs;
     a null key never matches. ``how`` is 'left' (unmatched points kept once, interval
-    columns null) or 'inner'. Interval columns must not clash with point columns.
+    columns null) or 'inner'. Other interval columns must not share names with point
+    columns.
     """
     pairs = [(k, k) if isinstance(k, str) else tuple(k) for k in keys]
     renamed = intervals
@@ -110,6 +111,8 @@ def point_in_interval_join(
     for i, (_, right) in enumerate(pairs):
         renamed = renamed.withColumn(f"_key{i}", F.col(right))
         right_names.append(f"_key{i}")
+    # A key named alike on both sides is kept once, from the points.
+    renamed = renamed.drop(*[right for _, right in pairs if right in points.columns])
     binned = bin_intervals(renamed, start, end, bin_seconds).withColumnRenamed("_bin", "_ibin")
     binned, _ = checked_broadcast(binned, max_broadcast_rows)
     left = points.withColumn("_pbin", time_bin(F.col(point_time), bin_seconds))

@@ -81,3 +81,13 @@ def test_scan_pushes_city_filter_and_prunes_columns(spark, sf001):
     plan = analyses.dry_vs_rain(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(city" in plan
     assert "description" not in plan  # unused wide text column never read
+
+
+def test_shared_key_names_appear_once(spark):
+    points, intervals = _random_case(7)
+    p = spark.createDataFrame(points, "pid string, key string, t timestamp_ntz")
+    i = spark.createDataFrame(intervals, "iid string, key string, s timestamp_ntz, e timestamp_ntz")
+    joined = point_in_interval_join(p, i, point_time="t", start="s", end="e", keys=["key"])
+    assert joined.columns.count("key") == 1
+    got = sorted(((r.pid, r.iid) for r in joined.collect()), key=str)
+    assert got == _plain(points, intervals)
