@@ -8,7 +8,7 @@ The library is a set of ``DataFrame -> DataFrame`` building blocks on Spark:
                    interval merging and de-duplication.
 * ``functions``  - column expressions: exact decimal rounding, display text, keys, stamps.
 * ``plans``      - the analyses (distributions, dry-versus-rain, rain shares, profiles),
-                   the result documents and the whole batch pipeline.
+                   the result documents and the whole batch job.
 * ``streaming``  - Structured Streaming versions of ingest and of the rain analyses.
 * ``jobs``       - entry points of the form ``job(spark, data_dir)`` that read the tables
                    from a folder of Parquet files and return one result DataFrame.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from downpour.functions.text import iso_stamp
 from downpour.plans import distributions as dist
 from downpour.plans import documents as docs
-from downpour.plans import pipeline
+from downpour.plans import batch_job
 from downpour.plans import profiles
 from downpour.plans import rain_impact as ri
 from downpour.session import fresh_location
@@ -63,7 +63,7 @@ def results_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job into a new folder; the stored documents' collection, type and city."""
-    result = pipeline.run(
+    result = batch_job.run(
         spark, tables.traffic_events(spark, data_dir), tables.weather_events(spark, data_dir),
         fresh_location(spark, "full-run"),
     )
@@ -71,7 +71,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str) -> str:
-    result = pipeline.run(
+    result = batch_job.run(
         spark, tables.traffic_events(spark, data_dir), tables.weather_events(spark, data_dir),
         fresh_location(spark, "store"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from downpour.plans import distributions as dist
 from downpour.plans import documents as docs
-from downpour.plans import pipeline
+from downpour.plans import batch_job
 from downpour.plans import rain_impact as ri
 from downpour.sources import landing, result_store
 from tests.fixtures import traffic_df, weather_df
@@ -102,14 +102,14 @@ def test_state_partitioned_round_trip_with_null_state(spark):
     assert tx.count() == 7
 
 
-def test_pipeline_rerun_leaves_the_same_documents(spark):
+def test_batch_job_rerun_leaves_the_same_documents(spark):
     root = tempfile.mkdtemp(prefix="run-")
     t, w = traffic_df(spark), weather_df(spark)
-    first = pipeline.run(spark, t, w, root)
+    first = batch_job.run(spark, t, w, root)
     content = _content(spark, f"{root}/results")
     assert len(content) == 14
     assert first.impact.count() == 28
-    pipeline.run(spark, t, w, root)
+    batch_job.run(spark, t, w, root)
     assert _content(spark, f"{root}/results") == content
 
 
