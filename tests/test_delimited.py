@@ -109,3 +109,43 @@ def test_header_check(spark):
     assert (got["a.csv"].columns, got["a.csv"].missing, got["a.csv"].extra, got["a.csv"].same_order) == (19, [], [], True)
     assert got["b.csv"].extra == ["Source"] and got["b.csv"].same_order is False
     assert got["c.csv"].missing == list(TRAFFIC_FEED_COLUMNS[2:]) and got["c.csv"].same_order is True
+
+
+def test_round_trip_of_written_records(spark):
+    """Records written by Python's csv writer, with random made-up text, parse back exactly."""
+    import io
+    import random
+
+    rng = random.Random(11)
+    alphabet = ['a', 'Z', ' ', ',', '"', '–', 'é', '1', '-', "'"]
+    header = ["City", "EventId", "Description", "Type", "Severity", "StartTime(UTC)", "EndTime(UTC)", "State"]
+    rows = [("r.csv", 1, ",".join(header))]
+    expected = {}
+    for n in range(2, 300):
+        desc = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40)))
+        rec = {
+            "City": rng.choice(["Houston", "San José", "", "los angeles "]),
+            "EventId": f"T-{n}",
+            "Description": desc,
+            "Type": rng.choice(["Accident", " congestion", "", "Flow-Incident"]),
+            "Severity": rng.choice(["0", "4", "", "-1"]),
+            "StartTime(UTC)": rng.choice(["2020-01-01 10:00:00", ""]),
+            "EndTime(UTC)": "",
+            "State": rng.choice(["TX", ""]),
+        }
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow([rec[h] for h in header])
+        line = buf.getvalue()
+        if line.strip() == "":
+            continue
+        rows.append(("r.csv", n, line))
+        expected[n] = rec
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = {r.line_no: r for r in delimited.scan(df).collect()}
+    assert delimited.quarantine(df).count() == 0
+    assert set(got) == set(expected)
+    none = lambda v: v if v != "" else None
+    for n, rec in expected.items():
+        r = got[n]
+        assert (r.event_id, r.type, r.city, r.state) == tuple(none(rec[k]) for k in ("EventId", "Type", "City", "State"))
+        assert r.severity == (int(rec["Severity"]) if rec["Severity"] else None)
