@@ -22,7 +22,9 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delimited.scan(tables.traffic_deliveries(spark, data_dir))
+    """Valid delivered records; rejected lines go to a new quarantine table."""
+    lines = tables.traffic_deliveries(spark, data_dir)
+    return delimited.scan_with_quarantine(lines, fresh_location(spark, "quarantine"))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

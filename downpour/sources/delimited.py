@@ -121,6 +121,25 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def scan_with_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Valid records as typed rows; rejected lines are written to ``quarantine_path``.
+
+    The lines are parsed once: the parsed rows are checkpointed (to the session's shared
+    checkpoint folder), the quarantine is written from them, and the valid rows are read
+    from them too.
+    """
+    from downpour.session import checkpoint_dir
+
+    checkpoint_dir(lines.sparkSession)
+    parsed = parse_records(lines).checkpoint(eager=True)
+    parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
+        "overwrite"
+    ).parquet(quarantine_path)
+    return parsed.where(F.col("reason").isNull()).select(
+        "file_name", "line_no", "event_id", "type", "severity", "start_time_utc", "end_time_utc", "city", "state"
+    )
+
+
 def header_check(lines: DataFrame, expected: Sequence[str] = TRAFFIC_FEED_COLUMNS) -> DataFrame:
     """Each file's header against the expected columns: count, missing, extra, order."""
     exp = F.array(*[F.lit(c) for c in expected])

@@ -149,3 +149,12 @@ def test_round_trip_of_written_records(spark):
         r = got[n]
         assert (r.event_id, r.type, r.city, r.state) == tuple(none(rec[k]) for k in ("EventId", "Type", "City", "State"))
         assert r.severity == (int(rec["Severity"]) if rec["Severity"] else None)
+
+
+def test_scan_writes_its_quarantine(spark, sf001, tmp_path):
+    lines_df = read_table(spark, sf001, "traffic_deliveries")
+    target = str(tmp_path / "quarantine")
+    valid = delimited.scan_with_quarantine(lines_df, target)
+    assert sorted(map(tuple, valid.collect()), key=str) == sorted(map(tuple, delimited.scan(lines_df).collect()), key=str)
+    written = sorted(map(tuple, spark.read.parquet(target).collect()), key=str)
+    assert written == sorted(map(tuple, delimited.quarantine(lines_df).collect()), key=str)
