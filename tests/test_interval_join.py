@@ -91,3 +91,25 @@ def test_shared_key_names_appear_once(spark):
     assert joined.columns.count("key") == 1
     got = sorted(((r.pid, r.iid) for r in joined.collect()), key=str)
     assert got == _plain(points, intervals)
+
+
+def test_job_count_does_not_grow_with_cities(spark, sf001):
+    from downpour.defaults import TARGET_CITIES
+    from downpour.plans import rain_impact as ri
+    from downpour.sources import tables
+
+    traffic, weather = tables.traffic_events(spark, sf001), tables.weather_events(spark, sf001)
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs_for(cities, group):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            summary = ri.join_summary(ri.city_interval_join(traffic, weather, cities))
+            ri.dry_vs_rain(summary).collect()
+        finally:
+            spark.sparkContext.setJobGroup("", "")
+        return len(tracker.getJobIdsForGroup(group))
+
+    one = jobs_for(TARGET_CITIES[:1], "one-city")
+    ten = jobs_for(TARGET_CITIES, "ten-cities")
+    assert ten <= one
