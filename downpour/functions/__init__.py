@@ -1,0 +1 @@
+"""Column expressions: exact rounding, display text, keys, predicates and zone-free time."""

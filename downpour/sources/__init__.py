@@ -1,0 +1,2 @@
+"""Readers and writers: event tables, delivered CSV lines, tar.gz exports, landings and the
+result store."""

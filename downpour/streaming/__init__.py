@@ -1,0 +1 @@
+"""Structured Streaming ingest and live rain analyses."""

@@ -122,3 +122,10 @@ def test_command_line_prints_documents(spark, batch, capsys):
     out = capsys.readouterr().out
     assert out.count("Document ") == 2 and '"including_no_weather"' in out and '"type_distribution"' not in out
     assert main(["results", root, "missing"]) == 1
+
+
+def test_command_line_runs_a_job(sf0001, capsys):
+    from downpour.__main__ import main
+
+    assert main(["run", "city_volumes", sf0001, "--rows", "3"]) == 0
+    assert "traffic_events" in capsys.readouterr().out
