@@ -33,10 +33,10 @@ def grid_sums(
     names = list(measures)
     sums = df.groupBy(*group_cols, *cell_cols).agg(*[F.sum(m).alias(n) for n, m in measures.items()])
     entry = F.struct(F.struct(*cell_cols).alias("key"), F.struct(*names).alias("value"))
-    per_group = sums.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
-    if not group_cols:
-        # A fixed grid must exist even when the input is empty: a global aggregate has one row.
-        per_group = sums.agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
+    gathered = F.map_from_entries(F.collect_list(entry)).alias("_m")
+    # With no groups, a global aggregate has one row even for empty input, so a fixed grid
+    # always exists.
+    per_group = sums.groupBy(*group_cols).agg(gathered) if group_cols else sums.agg(gathered)
     grid = F.expr(grid_literal_sql(cells))
     exploded = per_group.select(*group_cols, "_m", F.explode(grid).alias("_cell"))
     found = F.element_at(F.col("_m"), F.col("_cell"))
