@@ -324,7 +324,10 @@ def dry_vs_rain_distinct(
         "rain_sum": F.when(F.col("is_rain"), F.col("severity")),
     }
     g = grid_sums(per_event, ["city"], cells, measures)
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    def zero(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
     out = g.select(
         "city", "type", zero("dry_events").alias("dry_events"), zero("rain_events").alias("rain_events"),
         zero("heavy_events").alias("heavy_events"),

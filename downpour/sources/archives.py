@@ -111,7 +111,10 @@ def ingest(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     j = headers_and_records(lines, ["path", "member"])
     fields = split_fields(F.col("line"))
     j = j.withColumn("_fields", fields)
-    get = lambda name: field(F.col("_fields"), F.col("header"), name)
+
+    def get(name: str):
+        return field(F.col("_fields"), F.col("header"), name)
+
     kind = F.when(F.array_contains(F.col("header"), F.lit("Description")), F.lit("traffic")).otherwise(F.lit("weather"))
     records = j.select(
         "path", "member", "line_no", kind.alias("kind"),

@@ -34,6 +34,14 @@ def _well_formed(line):
     return re.fullmatch(f"{field}(?:,{field})*", line) is not None
 
 
+def _parse_time(v):
+    return None if v is None else dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S")
+
+
+def _none_if_empty(v):
+    return v if v != "" else None
+
+
 def brute_force(lines):
     """Expected (typed rows, quarantined rows) computed line by line in Python."""
     by_file = {}
@@ -56,7 +64,7 @@ def brute_force(lines):
             if not _int_ok(rec.get("Severity")):
                 bad.append((f, n, line, "bad_severity"))
                 continue
-            ts = lambda v: None if v is None else dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S")
+            ts = _parse_time
             sev = rec.get("Severity")
             typed.append((f, n, rec.get("EventId"), rec.get("Type"), None if sev is None else int(sev),
                           ts(rec.get("StartTime(UTC)")), ts(rec.get("EndTime(UTC)")), rec.get("City"), rec.get("State")))
@@ -144,7 +152,7 @@ def test_round_trip_of_written_records(spark):
     got = {r.line_no: r for r in delimited.scan(df).collect()}
     assert delimited.quarantine(df).count() == 0
     assert set(got) == set(expected)
-    none = lambda v: v if v != "" else None
+    none = _none_if_empty
     for n, rec in expected.items():
         r = got[n]
         assert (r.event_id, r.type, r.city, r.state) == tuple(none(rec[k]) for k in ("EventId", "Type", "City", "State"))

@@ -24,7 +24,10 @@ def _plain(points, intervals):
 def _random_case(seed):
     rng = random.Random(seed)
     base = dt.datetime(2020, 3, 8)
-    ts = lambda: None if rng.random() < 0.05 else base + dt.timedelta(seconds=rng.randint(0, 5 * 86400))
+
+    def ts():
+        return None if rng.random() < 0.05 else base + dt.timedelta(seconds=rng.randint(0, 5 * 86400))
+
     keys = ["a", "b", None]
     points = [(f"p{i}", rng.choice(keys), ts()) for i in range(300)]
     points += points[:20]  # repeated rows count separately

@@ -37,7 +37,10 @@ def test_upsert_laws(spark, sf001):
 
 def test_merge_intervals_laws(spark):
     base = dt.datetime(2020, 1, 1)
-    h = lambda x: base + dt.timedelta(hours=x)
+
+    def h(x):
+        return base + dt.timedelta(hours=x)
+
     rows = [("a", h(0), h(2)), ("a", h(2), h(3)), ("a", h(1), h(1)), ("a", h(5), h(6)), ("a", h(5), h(6)), ("b", h(0), h(9))]
     df = spark.createDataFrame(rows, "k string, s timestamp_ntz, e timestamp_ntz")
     spells = sorted(tuple(r) for r in merge_intervals(df, ["k"], "s", "e", {"n": F.count(F.lit(1))}).collect())

@@ -62,8 +62,13 @@ def test_format_metrics(spark, sf001):
     table = {(r.city, r.type): r for r in analyses.dry_vs_rain(spark, sf001).collect()}
     text = {(r.city, r.type): r for r in analyses.format_metrics(spark, sf001).collect()}
     assert table.keys() == text.keys()
-    fixed = lambda v: "No data" if v is None else f"{round(v, 3):.3f}"
-    signed = lambda v: "No data" if v is None else f"{round(v, 3):+.3f}"
+
+    def fixed(v):
+        return "No data" if v is None else f"{round(v, 3):.3f}"
+
+    def signed(v):
+        return "No data" if v is None else f"{round(v, 3):+.3f}"
+
     for key, r in table.items():
         t = text[key]
         assert (t.dry_text, t.rain_text, t.difference_text) == (fixed(r.dry_avg), fixed(r.rain_avg), signed(r.severity_difference))
