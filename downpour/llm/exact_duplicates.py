@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from downpour.llm.storage import stored
+
 # Characters of a text that the prefix hash covers.
 PREFIX_CHARS = 256
 # Slices of the bitmap; each has 32,768 bits in 4 KB, so that the whole takes 4 MB at most.
@@ -29,24 +31,21 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Null and empty texts are equal to each other. Ids are taken as unique and not null; an empty
     table gives an empty result. Other columns of the input are neither read nor returned.
     """
-    texts = docs.select(F.col(id_column).alias("id"), one_spaced(F.col(text_column)).alias("body"))
-    place = F.pmod(
-        F.xxhash64(F.octet_length("body"), F.substring("body", 1, PREFIX_CHARS)),
-        F.lit(BITMAP_SLICES * _SLICE_BITS),
-    )
-    measured = texts.select("id", "body", place.alias("place"))
+    body = one_spaced(F.col(text_column))
+    place = F.xxhash64(F.octet_length(body), F.substring(body, 1, PREFIX_CHARS)).bitwiseAND(BITMAP_SLICES * _SLICE_BITS - 1)
+    measured = docs.select(F.col(id_column).alias("id"), body.alias("body"), place.alias("place"))
+    slice_number = F.shiftright("place", _SLICE_BITS.bit_length() - 1).cast("int").alias("slice")
+    bit = F.col("place").bitwiseAND(_SLICE_BITS - 1).cast("int")
     shared = (
         measured.groupBy("place").count().where("count > 1")
-        .groupBy((F.col("place") / _SLICE_BITS).cast("int").alias("slice"))
-        .agg(F.bitmap_construct_agg(F.pmod("place", F.lit(_SLICE_BITS))).alias("bits"))
+        .groupBy(slice_number).agg(F.bitmap_construct_agg(bit.cast("long")).alias("bits"))
     )
-    bit = F.pmod("place", F.lit(_SLICE_BITS)).cast("int")
-    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    suspects = (
-        measured.withColumn("slice", (F.col("place") / _SLICE_BITS).cast("int"))
-        .join(F.broadcast(shared), "slice")
-        .where(F.getbit(byte, F.pmod(bit, F.lit(8))) == 1)
-        .select("id", F.unhex(F.sha2("body", 256)).alias("full_hash"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("place", 3) + 1, F.lit(1))), 16, 10).cast("int")
+    suspects = stored(
+        measured.select("id", "body", slice_number, bit.alias("place")).join(F.broadcast(shared), "slice")
+        .where(F.getbit(byte, F.col("place").bitwiseAND(7)) == 1)
+        .select("id", F.unhex(F.sha2("body", 256)).alias("full_hash")),
+        "suspects",
     )
     groups = (
         suspects.groupBy("full_hash")

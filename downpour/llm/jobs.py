@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from downpour.llm.decontamination import benchmark_overlaps
 from downpour.llm.exact_duplicates import exact_duplicates, one_spaced
 from downpour.llm.near_duplicates import near_duplicates
+from downpour.llm.quality import classify_quality
 from downpour.llm.repeated_passages import remove_repeated_passages
+from downpour.llm.word_pieces import decode_ids, encode_texts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +35,33 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and the digest of the rest."""
     texts = remove_repeated_passages(_table(spark, data_dir, "documents"))
     return texts.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the number of words that were edited."""
+    return benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled documents, good where the quality is and the text isn't toxic."""
+    return _table(spark, data_dir, "labels").select("doc_id", F.expr("quality = 1 and toxic = 0").alias("good"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, and whether it stays."""
+    return classify_quality(_table(spark, data_dir, "documents"), good_labels(spark, data_dir))
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """The content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the text decoded from them."""
+    tokenizer = tokenizer_file()
+    decoded = decode_ids(encode_texts(_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
