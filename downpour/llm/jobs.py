@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from downpour.llm.decontamination import benchmark_overlaps
 from downpour.llm.exact_duplicates import exact_duplicates, one_spaced
+from downpour.llm.licenses import scan_licenses
 from downpour.llm.near_duplicates import near_duplicates
 from downpour.llm.quality import classify_quality
 from downpour.llm.repeated_passages import remove_repeated_passages
+from downpour.llm.url_reputation import judge_urls, url_path
+from downpour.llm.web_archive import archive_pages
 from downpour.llm.word_pieces import decode_ids, encode_texts
 
+# Parts of the web that are let in or kept out whatever their pages are like.
+URL_RULES = (
+    ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+    ("com/fr/", "allow"), ("com/de/", "block"),
+)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -65,3 +74,27 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record as read back from the WARC archives, by URL and time."""
+    return archive_pages(_table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is let in, by rule or by its host's reputation.
+
+    A page's path ends in the id of the document it shows, whose label is the page's outcome.
+    """
+    pages = _table(spark, data_dir, "pages")
+    shown = F.regexp_extract(url_path(F.col("url")), r"/(\d{1,18})$", 1)
+    labelled = pages.select("url", shown.try_cast("bigint").alias("doc_id"))
+    return judge_urls(pages, URL_RULES, labelled.join(good_labels(spark, data_dir), "doc_id"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence, where a source is a directory with one below it per language."""
+    docs = _table(spark, data_dir, "documents")
+    return scan_licenses(docs.withColumn("path", F.concat_ws("/", "source", "lang", "doc_id")))

@@ -88,7 +88,7 @@ def classify_quality(
     narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *sites)
     labels = labels.select(F.col(id_column).alias("id"), "good")
     scored = stored(classifier_evidence(narrow, labels), "evidence")
-    rates = shrunk_rates(scored, levels, "evidence").withColumnsRenamed({level: f"{level}_of_rate" for level in levels})
+    rates = shrunk_rates(scored, levels, "evidence")[-1].withColumnsRenamed({level: f"{level}_of_rate" for level in levels})
     overall = F.lit(scored.agg(F.avg("evidence")).first()[0])
     odds = _odds(F.col("evidence")) + _odds(F.col("rate")) - _odds(overall)
     probability = 1 / (1 + F.exp(-odds))

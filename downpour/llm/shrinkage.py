@@ -13,13 +13,13 @@ from downpour.llm.storage import stored
 _LEAST_SHARE, _MOST_SHARE = 0.001, 0.9
 
 
-def shrunk_rates(rows: DataFrame, levels: Sequence[str], good: str = "good") -> DataFrame:
-    """The posterior rate of every group at every level.
+def shrunk_rates(rows: DataFrame, levels: Sequence[str], good: str = "good") -> list[DataFrame]:
+    """The posterior rates of the groups of each level, from wide to narrow.
 
     ``rows`` has one row per observation: its group at each level, from wide to narrow, and how
     good it is, from 0 to 1. Each level has a beta-binomial prior around the rate of the level
-    above, which weighs as much as the groups of that level are found to be alike. Returns for
-    each narrowest group its level columns, rate and weight (in observations, prior included).
+    above, which weighs as much as the groups of that level are found to be alike. Each table has
+    the columns of its level and those above, rate, and weight in observations, prior included.
     A null group counts as a group; observations without a value are left out.
     """
     levels = list(levels)
@@ -27,7 +27,7 @@ def shrunk_rates(rows: DataFrame, levels: Sequence[str], good: str = "good") ->
         rows.where(F.col(good).isNotNull()).groupBy(*levels).agg(F.sum(good).cast("double").alias("sum"), F.count("*").alias("n")),
         "observed",
     )
-    result = None
+    results: list[DataFrame] = []
     for depth, level in enumerate(levels, 1):
         groups = counts.groupBy(*levels[:depth]).agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"))
         total = groups.agg(
@@ -42,16 +42,18 @@ def shrunk_rates(rows: DataFrame, levels: Sequence[str], good: str = "good") ->
             free = total["n"] - total["sizes"] / total["n"] - (total["groups"] - 1)
             share = (spread - (total["groups"] - 1)) / free if free > 0 else _LEAST_SHARE
         strength = 1 / min(max(share, _LEAST_SHARE), _MOST_SHARE) - 1
-        if result is None:
+        if not results:
             groups = groups.withColumn("around", F.lit(mean))
         else:
-            same = [groups[name].eqNullSafe(result[name]) for name in levels[: depth - 1]]
-            groups = groups.join(result.withColumnRenamed("rate", "around").drop("weight"), same).select(
+            above = results[-1].withColumnRenamed("rate", "around").drop("weight")
+            same = [groups[name].eqNullSafe(above[name]) for name in levels[: depth - 1]]
+            groups = groups.join(above, same).select(
                 *(groups[name] for name in levels[:depth]), "sum", groups["n"], "around"
             )
-        result = groups.select(
+        rates = groups.select(
             *levels[:depth],
             ((strength * F.col("around") + F.col("sum")) / (strength + F.col("n"))).alias("rate"),
             (strength + F.col("n")).alias("weight"),
         )
-    return stored(result, "rates")
+        results.append(stored(rates, "rates"))
+    return results
