@@ -61,7 +61,8 @@ def _windows(docs: DataFrame, passage_words: int) -> DataFrame:
         for batch in slices(batches, 64):
             parts = []
             for text, seeds in zip(batch.column("text"), batch.column("seeds")):
-                starts = np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in seeds.as_py()])
+                first, counts = (seeds.values.field(name).to_numpy() for name in ("start", "windows"))
+                starts = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 hashes = runs(word_hashes(utf8(text)), starts, passage_words)
                 parts.append((starts.astype(np.int32), hashes.view(np.int64)))
             yield spread(batch.column("id"), parts, ["start", "window"])
@@ -78,14 +79,14 @@ def _without(docs: DataFrame) -> DataFrame:
             texts, totals, removed = [], [], []
             for text, repeats in zip(batch.column("text"), batch.column("repeats")):
                 words = utf8(text).split()
-                steps = np.zeros(len(words) + 1, np.int64)
-                for repeat in repeats.as_py() or ():
-                    steps[repeat["start"]] += 1
-                    steps[repeat["start"] + repeat["words"]] -= 1
-                free = np.cumsum(steps[:-1]) == 0
-                texts.append(b" ".join(itertools.compress(words, free.tolist())).decode("utf-8", "surrogatepass"))
                 totals.append(len(words))
-                removed.append(len(words) - int(free.sum()))
+                if repeats.is_valid:
+                    starts, lengths = (repeats.values.field(name).to_numpy() for name in ("start", "words"))
+                    begun = np.bincount(starts, minlength=len(words) + 1)
+                    ended = np.bincount(starts + lengths, minlength=len(words) + 1)
+                    words = list(itertools.compress(words, (np.cumsum(begun - ended)[:-1] == 0).tolist()))
+                texts.append(b" ".join(words).decode("utf-8", "surrogatepass"))
+                removed.append(totals[-1] - len(words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())],
                 ["id", "text", "n_words", "n_removed"],
@@ -110,7 +111,7 @@ def remove_repeated_passages(
     empty table gives an empty result. Other columns are neither read nor returned.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    found = _anchors(docs, passage_words, anchor_words)
+    found = stored(_anchors(docs, passage_words, anchor_words), "anchors")
     repeated = found.groupBy("anchor").agg(
         F.count("*").alias("times"), (F.min("stretch") == F.max("stretch")).alias("whole")
     ).where("times > 1")
