@@ -6,9 +6,12 @@ of four values come from 4 * bands MinHash values instead of 4 * bands**2. Two s
 threshold of 0.75 share no key with a chance of 2 * (1 - 0.75**2)**bands: 1 in 10,000 for 12
 bands, and far less above the threshold.
 
-Documents that share a key are candidates. Comparing all of a bucket would be quadratic, so
-each bucket is first compared with one lead. Whatever that joins into one component needs no
-further comparison; only members still in different components are then compared pair by pair.
+Documents that share a key are candidates. Comparing all pairs of a large bucket would be
+quadratic, so each bucket is compared with one lead at a time: first with the document that
+shares the most keys, then with the smallest, then with one drawn anew for each of the up to
+bands**2 buckets of a document. What a lead joins into one component needs no further comparison.
+Members of small buckets that are still apart are at last compared pair by pair. A link can be
+missed only between documents that meet in large buckets alone and reach none of their leads.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from downpour.llm.components import components
 from downpour.llm.storage import stored
@@ -29,6 +32,10 @@ SIMILARITY_PERCENT = 75
 BANDS = 12
 # Shingles whose MinHash values are computed at once.
 _ROWS = 4096
+# Members up to which all pairs of a bucket are compared.
+SMALL_BUCKET = 16
+# Times that leads are drawn anew.
+DRAWS = 2
 
 
 def minhashes(shingles: np.ndarray, count: int) -> np.ndarray:
@@ -73,7 +80,9 @@ def _sketches(docs: DataFrame, shingle_words: int, bands: int) -> DataFrame:
 
 
 def _buckets(sets: DataFrame, bands: int) -> DataFrame:
-    """Rows (key, id, n) of all table keys that several sets share.
+    """Rows (key, id, n, central) of all table keys that several sets share.
+
+    ``central`` counts the other sets that one meets under its keys.
 
     A pair can only be shared where both its halves are, so halves that one set alone has are
     dropped before pairs are formed.
@@ -89,8 +98,9 @@ def _buckets(sets: DataFrame, bands: int) -> DataFrame:
         .select("id", "n", "one", F.explode("right").alias("other"))
         .select(F.xxhash64("one", "other").alias("key"), "id", "n")
     )
-    several = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    return keys.join(several, "key")
+    several = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    met = F.sum("members").over(Window.partitionBy("id"))
+    return keys.join(several, "key").select("key", "id", "n", met.alias("central"))
 
 
 def _alike(percent: int) -> Column:
@@ -121,7 +131,9 @@ def _with_lead(members: DataFrame, lead: Column, percent: int) -> DataFrame:
 
 
 def _across(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket's members from different components."""
+    """All pairs of members from different components, in small buckets."""
+    small = members.groupBy("key").count().where(F.col("count") <= SMALL_BUCKET).select("key")
+    members = members.join(small, "key")
     others = members.select(
         "key", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component")
     )
@@ -178,10 +190,12 @@ def near_duplicates(
     texts = stored(docs.join(buckets.select("id").distinct(), "id", "left_semi"), "candidates")
 
     links = tested = labels = None
-    for lead in (F.min, F.max, None):
+    row = F.struct("id", "n", "component")
+    drawn = [F.min_by(row, F.xxhash64("id", "key", F.lit(draw))) for draw in range(DRAWS)]
+    for lead in (F.max_by(row, F.struct("central", "id")), F.min_by(row, F.struct("n", "id")), *drawn, None):
         members = _labelled(buckets, labels)
-        row = F.struct("id", "n", "component")
-        pairs = (_with_lead(members, lead(row), similarity_percent) if lead else _across(members, similarity_percent)).distinct()
+        pairs = _across(members, similarity_percent) if lead is None else _with_lead(members, lead, similarity_percent)
+        pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["low", "high"], "left_anti")
         pairs = stored(pairs, "pairs")
