@@ -44,5 +44,5 @@ TREND_THRESHOLD = 0.1
 # Width of the time bins the interval join keys on, in seconds (one day).
 JOIN_BIN_SECONDS = 86_400
 
-# Largest interval side (rows after binning) that the interval join broadcasts.
-BROADCAST_MAX_ROWS = 2_000_000
+# Time bins after which the numbers of the interval join start again.
+BIN_CYCLE = 4_096

@@ -7,9 +7,13 @@ as a residual condition. A point lies in exactly one bin, so every (point, inter
 is produced once and nothing needs de-duplicating: an event inside k intervals still gives
 k rows.
 
-The interval side is broadcast only after its size is checked (``max_broadcast_rows``);
-beyond that the join shuffles both sides on (keys, bin), which spreads a hot place over
-its many bins, and AQE splits any skewed partition that remains.
+Bins are numbered in a cycle of ``BIN_CYCLE``, so that an interval of any length, such as one
+with a mistyped end in a far century, takes at most that many rows. Two bins with the same
+number are told apart by the exact predicate.
+
+Spark broadcasts the interval side when it is below ``spark.sql.autoBroadcastJoinThreshold``.
+Otherwise the join shuffles both sides on (keys, bin), which spreads a hot place over its many
+bins, and AQE splits any skewed partition that remains.
 """
 
 from __future__ import annotations
@@ -19,61 +23,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downpour.defaults import BROADCAST_MAX_ROWS, JOIN_BIN_SECONDS
+from downpour.defaults import BIN_CYCLE, JOIN_BIN_SECONDS
 from downpour.functions.times import bin_index
 
 
 def time_bin(ts: Column, bin_seconds: int) -> Column:
-    """Index of the ``bin_seconds`` wide bin holding ``ts`` (floor division, zone-free)."""
-    return bin_index(ts, bin_seconds)
-
-
-_CHECKED: dict[tuple, bool] = {}
-_MAX_FINGERPRINT_FILES = 1000
-
-
-def _fingerprint(df: DataFrame) -> tuple | None:
-    """(plan hash, (file, length, modification time)...) of a file-backed frame, or None.
-
-    Two frames with the same fingerprint read the same data, so a size check of one holds
-    for the other. Frames not backed by files (or by very many) get no fingerprint.
-    """
-    files = df.inputFiles()
-    if not files or len(files) > _MAX_FINGERPRINT_FILES:
-        return None
-    jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    stamps = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        stamps.append((f, status.getLen(), status.getModificationTime()))
-    return (df.semanticHash(), tuple(stamps))
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded even when the
-    side is large. Its answer is remembered for the same plan over unchanged files.
-    Returns the (possibly hinted) frame and whether it was hinted.
-    """
-    if max_rows <= 0:
-        return df, False
-    key = _fingerprint(df)
-    if key is not None and (key, max_rows) in _CHECKED:
-        small = _CHECKED[(key, max_rows)]
-    else:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _CHECKED[(key, max_rows)] = small
-    return (F.broadcast(df) if small else df), small
+    """Number of the ``bin_seconds`` wide bin holding ``ts`` within its cycle (zone-free)."""
+    return F.pmod(bin_index(ts, bin_seconds), F.lit(BIN_CYCLE))
 
 
 def bin_intervals(
     intervals: DataFrame, start: str, end: str, bin_seconds: int = JOIN_BIN_SECONDS
 ) -> DataFrame:
-    """Intervals that can match anything, one row per time bin they touch (column ``_bin``).
+    """Intervals that can match anything, one row per numbered bin they touch (column ``_bin``).
 
     Intervals with a null bound or an end before the start never match a point and are
     dropped here (``sequence`` would count downward on them).
@@ -81,9 +43,9 @@ def bin_intervals(
     usable = intervals.where(
         F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start))
     )
-    return usable.withColumn(
-        "_bin", F.explode(F.sequence(time_bin(F.col(start), bin_seconds), time_bin(F.col(end), bin_seconds)))
-    )
+    first, last = bin_index(F.col(start), bin_seconds), bin_index(F.col(end), bin_seconds)
+    touched = F.sequence(first, F.least(last, first + (BIN_CYCLE - 1)))
+    return usable.withColumn("_bin", F.explode(touched)).withColumn("_bin", F.pmod("_bin", F.lit(BIN_CYCLE)))
 
 
 def point_in_interval_join(
@@ -96,7 +58,6 @@ def point_in_interval_join(
     keys: Sequence[str] | Sequence[tuple[str, str]] = (),
     how: str = "left",
     bin_seconds: int = JOIN_BIN_SECONDS,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join each point to every interval with ``start <= point_time <= end`` and equal keys.
 
@@ -114,7 +75,6 @@ def point_in_interval_join(
     # A key named alike on both sides is kept once, from the points.
     renamed = renamed.drop(*[right for _, right in pairs if right in points.columns])
     binned = bin_intervals(renamed, start, end, bin_seconds).withColumnRenamed("_bin", "_ibin")
-    binned, _ = checked_broadcast(binned, max_broadcast_rows)
     left = points.withColumn("_pbin", time_bin(F.col(point_time), bin_seconds))
     cond = left["_pbin"] == binned["_ibin"]
     for (left_key, _), right_key in zip(pairs, right_names):

@@ -25,9 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downpour.functions.times import bin_index
-from downpour.operators.interval_join import checked_broadcast
 
-CARRY_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -75,7 +73,7 @@ def merge_intervals(
     real_open = F.when(F.col("_carry_end").isNull() | (F.col("_last_open") > F.col("_carry_end")), F.col("_last_open"))
     summary = summary.withColumn("_real_open", real_open)
     summary = summary.withColumn("_carry_spell", F.max("_real_open").over(earlier))
-    carry, _ = checked_broadcast(summary.select(*keys, "_pid", "_carry_end", "_carry_spell"), CARRY_BROADCAST_MAX_ROWS)
+    carry = summary.select(*keys, "_pid", "_carry_end", "_carry_spell")
     joined = _join_carry(rows, carry, keys, ["_carry_end", "_carry_spell"])
 
     # A row's spell starts at the last opening at or before it: in its bucket if that

@@ -45,6 +45,14 @@ UNION_SCHEMA = T.StructType([
     T.StructField("traffic_type_analysis", T.MapType(T.StringType(), TYPE_ANALYSIS)),
 ])
 
+# What the store keeps: also the content of the documents by weather condition.
+STORED_FIELDS = T.StructType([
+    *UNION_SCHEMA.fields,
+    T.StructField("weather_conditions", T.MapType(T.StringType(), T.MapType(T.StringType(), T.StructType([
+        T.StructField("events", T.LongType()), T.StructField("avg_severity", T.DoubleType()),
+    ])))),
+])
+
 # The fields of each stored document type (the union schema has the fields of all types).
 DOCUMENT_FIELDS = {
     DISTRIBUTION: ("analysis_type", "analysis_timestamp", "type_distribution", "severity_distribution", "total_events"),
@@ -164,13 +172,13 @@ def weather_condition_document(table: DataFrame, stamp: str) -> DataFrame:
     )
 
 
-def union_documents(*docs: DataFrame) -> DataFrame:
-    """Documents of different shapes under ``UNION_SCHEMA``; nothing is merged or dropped."""
+def union_documents(*docs: DataFrame, schema: T.StructType = UNION_SCHEMA) -> DataFrame:
+    """Documents of different shapes under one schema; nothing is merged or dropped."""
     out = None
     for d in docs:
         shaped = d.select(*[
             (F.col(f.name) if f.name in d.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in UNION_SCHEMA.fields
+            for f in schema.fields
         ])
         out = shaped if out is None else out.unionByName(shaped)
     return out

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downpour.defaults import (
-    BROADCAST_MAX_ROWS, IMPACT_CITIES, JOIN_BIN_SECONDS, NO_WEATHER, RAIN, RAIN_LEVELS,
+    IMPACT_CITIES, JOIN_BIN_SECONDS, NO_WEATHER, RAIN, RAIN_LEVELS,
     TARGET_CITIES, TRAFFIC_TYPES, TREND_THRESHOLD,
 )
 from downpour.functions import text
@@ -48,7 +48,6 @@ def rain_join(
     weather_type: str = RAIN,
     levels=RAIN_LEVELS,
     bin_seconds: int = JOIN_BIN_SECONDS,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left-join traffic rows to the rain intervals covering their start.
 
@@ -65,7 +64,7 @@ def rain_join(
         traffic, rain,
         point_time="start_time_utc", start="rain_start", end="rain_end",
         keys=[(k, f"rain_{k}") for k in keys], how="left",
-        bin_seconds=bin_seconds, max_broadcast_rows=max_broadcast_rows,
+        bin_seconds=bin_seconds,
     )
     return joined.withColumn("weather_type", F.coalesce(F.col("rain_type"), F.lit(NO_WEATHER))).drop(
         "rain_type", "rain_start", "rain_end", *[f"rain_{k}" for k in keys]

@@ -39,11 +39,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "downp
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run), a fresh local folder is created and set, so that
-    ``DataFrame.checkpoint`` and the jobs below have somewhere to write.
+    When a local session has none, a fresh local folder is created and set, so that
+    ``DataFrame.checkpoint`` and the jobs below have somewhere to write. On a cluster, whose
+    machines don't share such a folder, a missing setting is an error.
     """
     current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="downpour-checkpoints-")
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
@@ -54,6 +57,12 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/downpour/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """True when Spark has finished a write to ``path``: its marker file is written last."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def path_has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and holds at least one visible file (not ``_`` or ``.``)."""
     jvm = spark.sparkContext._jvm

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downpour.defaults import TRAFFIC_FEED_COLUMNS
-from downpour.operators.interval_join import checked_broadcast
 
 # One CSV field: quoted (doubled quotes inside), unquoted (not starting with a quote), or empty.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
@@ -27,7 +26,6 @@ WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 _EACH_FIELD = rf",({_FIELD})"
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-HEADER_BROADCAST_MAX_ROWS = 1_000_000
 
 # Feed column -> analysed column, for the columns a typed traffic record keeps.
 RECORD_COLUMNS = (
@@ -71,7 +69,6 @@ def headers_and_records(lines: DataFrame, file_cols: Sequence[str], line_no: str
     """Non-blank record lines (line number above 1), each with its file's header names."""
     file_cols = list(file_cols)
     headers = lines.where(F.col(line_no) == 1).select(*file_cols, F.split(F.col(line), ",").alias("header"))
-    headers, _ = checked_broadcast(headers, HEADER_BROADCAST_MAX_ROWS)
     records = lines.where((F.col(line_no) > 1) & ~is_blank(F.col(line)))
     return records.join(headers, file_cols, "left")
 

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from downpour.operators.events import TRAFFIC_COLUMNS, WEATHER_COLUMNS, project_events
-from downpour.session import path_has_data
+from downpour.session import write_completed
 
 
 def land_if_absent(spark: SparkSession, dataset: DataFrame, target: str, fmt: str = "parquet") -> bool:
-    """Write ``dataset`` to ``target`` only when ``target`` holds nothing yet.
+    """Write ``dataset`` to ``target`` only when ``target`` holds no complete landing yet.
 
-    An existing landing is never touched, so landing twice equals landing once. Returns True
-    when this call wrote the data.
+    A complete landing is never touched, so landing twice equals landing once. What a stopped
+    write left behind is written anew. Returns True when this call wrote the data.
     """
-    if path_has_data(spark, target):
+    if write_completed(spark, target):
         return False
     dataset.write.mode("overwrite").format(fmt).save(target)
     return True

@@ -13,20 +13,22 @@ versions stay on disk (readers ignore them) until a maintenance job removes them
 from __future__ import annotations
 
 import logging
-import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from downpour.defaults import COLLECTIONS
-from downpour.plans.documents import UNION_SCHEMA, union_documents
+from downpour.plans.documents import STORED_FIELDS, union_documents
 from downpour.session import path_has_data
 
 log = logging.getLogger(__name__)
 
-STORE_SCHEMA = T.StructType([*UNION_SCHEMA.fields, T.StructField("collection", T.StringType())])
-_FILE_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("version", T.LongType())])
+STORE_SCHEMA = T.StructType([*STORED_FIELDS.fields, T.StructField("collection", T.StringType())])
+_FILE_SCHEMA = T.StructType([
+    *STORE_SCHEMA.fields, T.StructField("emptied", T.BooleanType()), T.StructField("version", T.LongType()),
+])
 
 
 def route(documents: DataFrame, collections=COLLECTIONS) -> DataFrame:
@@ -36,13 +38,22 @@ def route(documents: DataFrame, collections=COLLECTIONS) -> DataFrame:
     return routed.where(F.col("collection").isNotNull())
 
 
-def store(documents: DataFrame, root: str, collections=COLLECTIONS) -> None:
-    """Replace the stored documents of every analysis type present in ``documents``."""
-    routed = route(union_documents(documents), collections)
-    version = time.time_ns() // 1000
+def store(documents: DataFrame, root: str, collections=COLLECTIONS, replaces: Sequence[str] = ()) -> None:
+    """Replace the stored documents of every analysis type present in ``documents``.
+
+    Types named in ``replaces`` are replaced even where the batch has no document of them: an
+    empty version is stored then. A batch gets the version after the highest stored one.
+    """
+    spark = documents.sparkSession
+    batch = union_documents(documents, schema=STORED_FIELDS).withColumn("emptied", F.lit(False))
+    empty = spark.createDataFrame([(name,) for name in replaces], "analysis_type string").withColumn("emptied", F.lit(True))
+    routed = route(batch.unionByName(empty, allowMissingColumns=True), collections)
+    version = 1
+    if path_has_data(spark, root):
+        version += spark.read.schema(_FILE_SCHEMA).parquet(root).agg(F.max("version")).first()[0]
     (
-        routed.select(*[f.name for f in STORE_SCHEMA.fields])
-        .withColumn("version", F.lit(version))
+        routed.select(*[f.name for f in STORE_SCHEMA.fields], "emptied")
+        .withColumn("version", F.lit(version).cast("long"))
         .repartition("collection", "analysis_type")
         .write.mode("append")
         .partitionBy("collection", "analysis_type", "version")
@@ -57,7 +68,7 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], STORE_SCHEMA)
     df = spark.read.schema(_FILE_SCHEMA).parquet(root)
     newest = F.max("version").over(Window.partitionBy("collection", "analysis_type"))
-    current = df.withColumn("_newest", newest).where(F.col("version") == F.col("_newest"))
+    current = df.withColumn("_newest", newest).where((F.col("version") == F.col("_newest")) & ~F.col("emptied"))
     return current.select(*[f.name for f in STORE_SCHEMA.fields])
 
 

@@ -24,7 +24,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 def _relative(path_col, landing: str):
     base = re.escape(landing.rstrip("/").rsplit("/", 1)[-1])
-    return F.regexp_extract(path_col, rf".*/{base}/(.*)$", 1)
+    # Spark gives the path URL-encoded, but for the plus sign.
+    name = F.regexp_extract(path_col, rf".*/{base}/(.*)$", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def file_lines(files: DataFrame, landing: str) -> DataFrame:

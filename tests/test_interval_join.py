@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from downpour.operators.interval_join import point_in_interval_join
+from downpour.defaults import BIN_CYCLE
+from downpour.operators.interval_join import bin_intervals, point_in_interval_join
 from downpour.plans import rain_impact as ri
 from tests.fixtures import traffic_df, weather_df
 
@@ -64,7 +65,7 @@ def test_shuffled_fallback_gives_the_same_rows(spark):
     points, intervals = _random_case(5)
     p = spark.createDataFrame(points, "pid string, key string, t timestamp_ntz")
     i = spark.createDataFrame(intervals, "iid string, ikey string, s timestamp_ntz, e timestamp_ntz")
-    joined = point_in_interval_join(p, i, point_time="t", start="s", end="e", keys=[("key", "ikey")], max_broadcast_rows=0)
+    joined = point_in_interval_join(p, i, point_time="t", start="s", end="e", keys=[("key", "ikey")])
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
     got = sorted(((r.pid, r.iid) for r in joined.collect()), key=str)
@@ -73,6 +74,7 @@ def test_shuffled_fallback_gives_the_same_rows(spark):
 
 def test_city_join_plans_as_hash_join_without_nested_loop(spark):
     joined = ri.city_interval_join(traffic_df(spark), weather_df(spark))
+    joined.collect()  # the strategy is chosen from the sizes found while running
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "BroadcastHashJoin" in plan
@@ -116,3 +118,11 @@ def test_job_count_does_not_grow_with_cities(spark, sf001):
     one = jobs_for(TARGET_CITIES[:1], "one-city")
     ten = jobs_for(TARGET_CITIES, "ten-cities")
     assert ten <= one
+
+
+def test_an_interval_of_many_centuries_takes_a_bounded_number_of_rows(spark):
+    far = spark.sql("select timestamp_ntz'2020-01-01 00:00:00' s, timestamp_ntz'9999-12-31 00:00:00' e, 1 number")
+    assert bin_intervals(far, "s", "e", 3600).count() == BIN_CYCLE
+    points = spark.sql("select explode(array(timestamp_ntz'2019-12-31 23:59:59', timestamp_ntz'2020-01-01 00:00:00', timestamp_ntz'8000-05-05 05:00:00')) t")
+    joined = point_in_interval_join(points, far, point_time="t", start="s", end="e", bin_seconds=3600)
+    assert sorted((row.t.year, row.number) for row in joined.collect()) == [(2019, None), (2020, 1), (8000, 1)]

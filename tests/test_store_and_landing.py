@@ -89,6 +89,32 @@ def test_land_if_absent_never_touches_an_existing_landing(spark):
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [("f", 1, "a"), ("f", 2, " b "), ("f", 3, "")]
 
 
+@pytest.mark.parametrize("left", ["part-00000.parquet", "_temporary/0/part-00000.parquet"])
+def test_a_stopped_landing_is_written_again(spark, tmp_path, left):
+    target = tmp_path / "lines"
+    lines = spark.range(100)
+    lines.where("id < 25").coalesce(1).write.parquet(str(tmp_path / "part"))
+    (target / left).parent.mkdir(parents=True)
+    (target / left).write_bytes(next((tmp_path / "part").glob("part-*")).read_bytes())
+    assert landing.land_if_absent(spark, lines, str(target)) is True
+    assert sorted(row.id for row in spark.read.parquet(str(target)).collect()) == list(range(100))
+
+
+def test_documents_by_weather_keep_their_content(spark, tmp_path):
+    table = spark.createDataFrame([("Miami", "Accident", "Fog", 3, 2.5)], "city string, type string, condition string, events long, avg_severity double")
+    result_store.store(docs.weather_condition_document(table, "2020-01-01T00:00:00"), str(tmp_path / "r"))
+    stored = result_store.read_store(spark, str(tmp_path / "r")).first()
+    assert stored.weather_conditions["Fog"]["Accident"].asDict() == {"events": 3, "avg_severity": 2.5}
+
+
+def test_a_named_type_without_documents_is_emptied(spark, batch, tmp_path):
+    root = str(tmp_path / "r")
+    result_store.store(docs.union_documents(*batch), root)
+    before = _content(spark, root)
+    result_store.store(docs.union_documents(batch[2]).limit(0), root, replaces=["analyze_city"])
+    assert _content(spark, root) == [row for row in before if row[1] != "analyze_city"]
+
+
 def test_state_partitioned_round_trip_with_null_state(spark):
     target = tempfile.mkdtemp(prefix="bystate-") + "/weather"
     w = weather_df(spark)
