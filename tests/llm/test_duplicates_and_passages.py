@@ -1,7 +1,6 @@
 """Duplicate removal and repeated passages against plain Python over small made-up documents."""
 
 import collections
-import hashlib
 import itertools
 import random
 import re
