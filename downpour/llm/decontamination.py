@@ -12,6 +12,7 @@ its own. Every meeting is confirmed by the exact edit distance, in words.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,12 +35,15 @@ WINDOWS = (4, 8, 16, 32)
 # Words of benchmark items that one scan of the documents looks for; more take more scans.
 ITEM_WORDS_PER_SCAN = 2_000_000
 _END = np.uint64(0)
+# Cells of the edit tables that are filled at once.
+_CELLS = 1 << 17
 
 
 def _lowered(value: str | None) -> np.ndarray:
     return word_hashes((value or "").encode("utf-8", "surrogatepass").lower())
 
 
+@functools.cache
 def _plan(walk: int) -> tuple[np.ndarray, list[list[int]]]:
     """One walk's random factor per step, and the steps sampled for each window size."""
     steps = [int(1.5 * window) for window in WINDOWS]
@@ -62,37 +66,36 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int) -> list[np.ndarr
     return [mix(total) for total in sums]
 
 
-def edits(item: np.ndarray, region: np.ndarray) -> int:
-    """The fewest word edits that turn the item into some part of the region."""
-    columns = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for count, word in enumerate(item, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (region != word))
-        row = np.minimum.accumulate(np.concatenate(([count], best)) - columns) + columns
-    return int(row.min())
+def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All parts in one array, each followed by _END; where each starts; and its length."""
+    lengths = np.array([len(part) for part in parts], np.int64)
+    words = np.concatenate([np.append(part, _END) for part in parts]) if parts else np.zeros(0, np.uint64)
+    return words, np.cumsum(lengths + 1) - lengths - 1, lengths
 
 
 class ItemIndex:
     """Benchmark items, found by the keys of their walks."""
 
-    def __init__(self, items: list[tuple[object, np.ndarray]]):
-        self.items = items
-        keys, numbers, offsets = [], [], []
-        for number, (_, words) in enumerate(items):
-            fitting = [k for k, window in enumerate(WINDOWS) if len(words) / 4 <= window <= len(words) - STRIDE + 1]
-            if len(words) > WINDOWS[-1] * 4:
-                fitting = [len(WINDOWS) - 1]
-            starts = np.arange(len(words))
-            for walk in range(WALKS if fitting else 0):
-                found = walk_keys(np.append(words, _END), starts, walk)
-                for k in fitting:
-                    inside = starts[: len(words) - WINDOWS[k] + 1]
-                    keys.append(found[k][inside])
-                    offsets.append(inside)
-                    numbers.append(np.full(len(inside), number))
-        order = np.argsort(np.concatenate(keys), kind="stable") if keys else []
-        join = lambda parts, kind: np.concatenate(parts)[order] if parts else np.zeros(0, kind)
-        self.keys, self.numbers, self.offsets = join(keys, np.uint64), join(numbers, np.int64), join(offsets, np.int64)
+    def __init__(self, items: list[tuple[object, np.ndarray]], edit_share: float):
+        self.ids = [name for name, _ in items]
+        self.words, self.begins, self.lengths = _joined([words for _, words in items])
+        self.allowed = (edit_share * self.lengths).astype(np.int64)
+        owners = np.repeat(np.arange(len(items)), self.lengths + 1)
+        places = np.arange(len(self.words))
+        offsets, sizes = places - self.begins[owners], self.lengths[owners]
+        keys, starts = [], []
+        for walk in range(WALKS):
+            for window, found in zip(WINDOWS, walk_keys(self.words, places, walk)):
+                fits = (sizes <= 4 * window) & (window <= sizes - STRIDE + 1)
+                if window == WINDOWS[-1]:
+                    fits |= sizes > 4 * window
+                inside = np.flatnonzero(fits & (offsets + window <= sizes))
+                keys.append(found[inside])
+                starts.append(inside)
+        starts = np.concatenate(starts)
+        order = np.argsort(np.concatenate(keys), kind="stable")
+        self.keys = np.concatenate(keys)[order]
+        self.numbers, self.offsets = owners[starts][order], offsets[starts][order]
         self.known = np.zeros(1 << 22, bool)
         self.known[self.keys >> np.uint64(42)] = True
         self.short = {}
@@ -102,7 +105,10 @@ class ItemIndex:
 
     def candidates(self, words: np.ndarray, starts: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Distinct (text of the start, item number, place in words where the item would start)."""
-        found = [np.zeros((0, 3), np.int64)]
+        # The items' total length is more than a place can lie before the first word.
+        before, count = len(self.words), max(1, len(self.ids))
+        span = len(words) + before
+        found = [np.zeros(0, np.int64)]
         for walk in range(WALKS):
             for keys in walk_keys(words, starts, walk):
                 likely = np.flatnonzero(self.known[keys >> np.uint64(42)])
@@ -110,8 +116,51 @@ class ItemIndex:
                 counts = np.searchsorted(self.keys, keys[likely], "right") - first
                 rows = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 met = np.repeat(likely, counts)
-                found.append(np.column_stack([texts[met], self.numbers[rows], starts[met] - self.offsets[rows]]))
-        return np.unique(np.concatenate(found), axis=0)
+                places = starts[met] - self.offsets[rows] + before
+                found.append((texts[met] * span + places) * count + self.numbers[rows])
+        rest, numbers = np.divmod(np.unique(np.concatenate(found)), count)
+        return np.column_stack([rest // span, numbers, rest % span - before])
+
+    def edits(self, numbers: np.ndarray, words: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """The fewest word edits that turn each item into some part of words[low:high].
+
+        A count above what the item allows comes out as one above it.
+        """
+        result = np.zeros(len(numbers), np.int64)
+        sizes = np.ceil(np.log2(highs - lows + 1)).astype(np.int64)
+        for size in np.unique(sizes).tolist():
+            alike = np.flatnonzero(sizes == size)
+            step = max(1, _CELLS >> size)
+            for first in range(0, len(alike), step):
+                rows = alike[first : first + step]
+                result[rows] = self._edits(numbers[rows], words, lows[rows], highs[rows])
+        return result
+
+    def _edits(self, numbers: np.ndarray, words: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        columns = np.arange((highs - lows).max() + 1, dtype=np.int32)
+        places = lows[:, None] + columns[:-1]
+        regions = np.where(places < highs[:, None], words[np.minimum(places, len(words) - 1)], _END)
+        begins, lengths, allowed = self.begins[numbers], self.lengths[numbers], self.allowed[numbers]
+        result = allowed + 1
+        rows = np.arange(len(numbers))
+        costs = np.zeros((len(rows), len(columns)), np.int32)
+        for step in range(lengths.max()):
+            apart = regions != self.words[begins[rows] + step][:, None]
+            costs[:, 1:] = np.minimum(costs[:, 1:] + 1, costs[:, :-1] + apart)
+            costs[:, 0] = step + 1
+            costs -= columns
+            np.minimum.accumulate(costs, axis=1, out=costs)
+            costs += columns
+            least = costs.min(axis=1)
+            ended = lengths[rows] == step + 1
+            result[rows[ended]] = least[ended]
+            # Costs never fall from step to step.
+            going = ~ended & (least <= allowed[rows])
+            if not going.all():
+                rows, regions, costs = rows[going], regions[going], costs[going]
+            if not len(rows):
+                break
+        return result
 
     def exact(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """Items too short for any edit, where their words stand as they are."""
@@ -127,29 +176,29 @@ def _scan(docs: DataFrame, items: list[tuple[object, np.ndarray]], edit_share: f
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(shared.value)
+        index = ItemIndex(shared.value, edit_share)
         for batch in slices(batches, 128):
-            texts = [word_hashes(utf8(text).lower()) for text in batch.column("text")]
-            bounds = np.cumsum([0] + [len(words) + 1 for words in texts])
-            words = np.concatenate([np.append(words, _END) for words in texts])
-            starts = [np.arange(low, high - 1, STRIDE) for low, high in zip(bounds, bounds[1:])]
-            owners = np.repeat(np.arange(len(texts)), [len(each) for each in starts])
+            words, begins, lengths = _joined([word_hashes(utf8(text).lower()) for text in batch.column("text")])
+            starts = [np.arange(low, low + length, STRIDE) for low, length in zip(begins, lengths)]
+            owners = np.repeat(np.arange(len(starts)), [len(each) for each in starts])
+            at, numbers, places = index.candidates(words, np.concatenate(starts), owners).T
+            allowed = index.allowed[numbers]
+            lows = np.maximum(begins[at], places - 2 * allowed)
+            highs = np.minimum(begins[at] + lengths[at], places + index.lengths[numbers] + 2 * allowed)
+            counts = index.edits(numbers, words, lows, highs)
+            near = counts <= allowed
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            for at, number, place in index.candidates(words, np.concatenate(starts), owners).tolist():
-                item = index.items[number][1]
-                allowed = int(edit_share * len(item))
-                region = words[max(bounds[at], place - 2 * allowed) : min(bounds[at + 1] - 1, place + len(item) + 2 * allowed)]
-                if (count := edits(item, region)) <= allowed:
-                    here = (count, int(max(place - bounds[at], 0)))
-                    best[at, number] = min(best.get((at, number), here), here)
+            places = np.maximum(places - begins[at], 0)
+            for text, number, *here in np.column_stack([at, numbers, counts, places])[near].tolist():
+                best[text, number] = min(best.get((text, number), tuple(here)), tuple(here))
             for number, place in index.exact(words):
-                at = int(np.searchsorted(bounds, place, "right")) - 1
-                best.setdefault((at, number), (0, int(place - bounds[at])))
+                at = int(np.searchsorted(begins, place, "right")) - 1
+                best.setdefault((at, number), (0, int(place - begins[at])))
             found = sorted(best)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").take(pa.array([at for at, _ in found], pa.int64())),
-                    pa.array([index.items[number][0] for _, number in found]).cast(item_arrow),
+                    pa.array([index.ids[number] for _, number in found]).cast(item_arrow),
                     pa.array([best[key][0] for key in found], pa.int32()),
                     pa.array([best[key][1] for key in found], pa.int32()),
                 ],
