@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from downpour.llm.decontamination import benchmark_overlaps
+from downpour.llm.decontamination import ItemIndex, benchmark_overlaps
 from downpour.llm.jobs import tokenizer_file
 from downpour.llm.lexicon import Lexicon, compile_lexicon
 from downpour.llm.licenses import scan_licenses
@@ -42,6 +42,31 @@ def test_benchmark_items_are_found_with_few_edits_and_only_then(spark):
     assert benchmark_overlaps(docs.limit(0), spark.createDataFrame(items, "item_id long, text string")).collect() == []
 
 
+def test_edits_of_items_equal_a_plain_comparison():
+    rng = np.random.default_rng(5)
+    items = [(number, rng.integers(1, 5, size).astype(np.uint64)) for number, size in enumerate((1, 4, 9, 30, 200))]
+    words = np.concatenate([rng.integers(1, 5, 300).astype(np.uint64), items[3][1], items[4][1][10:]])
+    numbers = np.repeat(np.arange(5), 12)
+    lows = rng.integers(0, len(words) - 1, 60)
+    lows[36:40], lows[48:52] = 297, 325
+    highs = np.minimum(lows + rng.integers(1, 260, 60), len(words))
+    index = ItemIndex(items, 0.5)
+
+    def fewest(item, region):
+        row = [0] * (len(region) + 1)
+        for step, word in enumerate(item, 1):
+            last, row = row, [step]
+            for place, other in enumerate(region):
+                row.append(min(last[place + 1] + 1, row[-1] + 1, last[place] + (word != other)))
+        return min(row)
+
+    expected = [
+        min(fewest(items[n][1].tolist(), words[low:high].tolist()), len(items[n][1]) // 2 + 1)
+        for n, low, high in zip(numbers, lows, highs)
+    ]
+    assert index.edits(numbers, words, lows, highs).tolist() == expected
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").selectExpr("doc_id", "quality = 1 and toxic = 0 as good")
