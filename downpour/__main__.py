@@ -4,7 +4,7 @@
     python -m downpour results /data/run/results rain_proportion_analysis [--limit 4]
 
 ``run`` prints the first rows of a job's result. ``results`` prints documents of one
-collection of a result store as JSON (all of them without ``--limit``); an unknown
+collection of a result store, one JSON object a line (all of them without ``--limit``); an unknown
 collection prints the collections that exist.
 """
 
@@ -16,7 +16,7 @@ import sys
 
 from downpour.jobs import analyses, documents, sources
 from downpour.plans.documents import DOCUMENT_FIELDS
-from downpour.session import local_session
+from downpour.session import submitted_session
 from downpour.sources import result_store
 
 JOB_MODULES = (analyses, documents, sources)
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     res.add_argument("--limit", type=int, default=None)
     args = parser.parse_args(argv)
 
-    spark = local_session()
+    spark = submitted_session()
     if args.command == "run":
         _job(args.job)(spark, args.data_dir).show(args.rows, truncate=False)
         return 0
@@ -55,11 +55,10 @@ def main(argv: list[str] | None = None) -> int:
     ordered = docs.orderBy(docs["city"].asc_nulls_first(), "analysis_type")
     if args.limit:
         ordered = ordered.limit(args.limit)
-    for i, row in enumerate(ordered.toLocalIterator(), start=1):
-        doc = row.asDict(recursive=True)
-        fields = DOCUMENT_FIELDS.get(doc["analysis_type"], tuple(doc))
-        print(f"Document {i}:")
-        print(json.dumps({k: doc.get(k) for k in fields}, indent=2, default=str))
+    for row in ordered.toLocalIterator():
+        stored = row.asDict(recursive=True)
+        shown = DOCUMENT_FIELDS.get(row.analysis_type, row.__fields__)
+        print(json.dumps({name: stored.get(name) for name in shown}, ensure_ascii=False, default=str))
     return 0
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -24,11 +25,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "downp
     """A local session with the recommended settings and the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
+    return _started(builder, app)
+
+
+def submitted_session(app: str = "downpour") -> SparkSession:
+    """The session that spark-submit set up, with its master and sizes; a local one without it."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session(app=app)
+    return _started(SparkSession.builder, app)
+
+
+def _started(builder: SparkSession.Builder, app: str) -> SparkSession:
+    builder = builder.appName(app)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

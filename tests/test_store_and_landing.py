@@ -146,7 +146,8 @@ def test_command_line_prints_documents(spark, batch, capsys):
     result_store.store(docs.union_documents(*batch), root)
     assert main(["results", root, "rain_proportion_analysis", "--limit", "2"]) == 0
     out = capsys.readouterr().out
-    assert out.count("Document ") == 2 and '"including_no_weather"' in out and '"type_distribution"' not in out
+    shown = [json.loads(line) for line in out.splitlines() if line.startswith("{")]
+    assert len(shown) == 2 and all("including_no_weather" in doc and "type_distribution" not in doc for doc in shown)
     assert main(["results", root, "missing"]) == 1
 
 
