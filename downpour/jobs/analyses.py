@@ -1,7 +1,7 @@
 """Entry points ``job(spark, data_dir)`` for the event-table analyses.
 
 Each reads the tables it needs from ``data_dir`` (a folder of ``<table>.parquet``) and
-returns one lazy DataFrame; nothing runs until the caller acts on it.
+returns one lazy DataFrame.
 """
 
 from __future__ import annotations

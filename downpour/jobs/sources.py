@@ -65,7 +65,7 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows from the archives; unreadable archives are reported in the log."""
     records, unreadable = archives.ingest(tables.event_archives(spark, data_dir))
-    for row in unreadable.collect():
+    for row in unreadable.toLocalIterator():
         log.warning("Archive cannot be read to the end and adds no rows: %s", row.path)
     return records
 

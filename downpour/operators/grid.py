@@ -2,7 +2,7 @@
 
 ``groupBy`` alone loses groups without rows. Here the measures are first summed per group
 and cell value (a normal aggregation with map-side partial sums), then each group's cells
-are gathered into one map (at most one entry per distinct cell value of the group), and
+are gathered into one map (at most one entry per cell of the grid), and
 the grid is read out of that map with ``explode``. No join, and no large expressions.
 """
 
@@ -32,12 +32,14 @@ def grid_sums(
     group_cols = list(group_cols)
     names = list(measures)
     sums = df.groupBy(*group_cols, *cell_cols).agg(*[F.sum(m).alias(n) for n, m in measures.items()])
-    entry = F.struct(F.struct(*cell_cols).alias("key"), F.struct(*names).alias("value"))
+    grid = F.expr(grid_literal_sql(cells))
+    key = F.struct(*cell_cols)
+    # Values outside the grid are not gathered, so a map has at most one entry per cell.
+    entry = F.when(F.array_contains(grid, key), F.struct(key.alias("key"), F.struct(*names).alias("value")))
     gathered = F.map_from_entries(F.collect_list(entry)).alias("_m")
     # With no groups, a global aggregate has one row even for empty input, so a fixed grid
     # always exists.
     per_group = sums.groupBy(*group_cols).agg(gathered) if group_cols else sums.agg(gathered)
-    grid = F.expr(grid_literal_sql(cells))
     exploded = per_group.select(*group_cols, "_m", F.explode(grid).alias("_cell"))
     found = F.element_at(F.col("_m"), F.col("_cell"))
     return exploded.select(

@@ -9,8 +9,7 @@ Steps, each a Spark job over whole tables:
 4. Build the distribution, proportion and city documents, stamped with one run time, and
    replace the stored documents of those types in one write.
 
-The severity-by-rain-level table is returned to the caller and not stored. Nothing is
-collected to the driver, errors propagate (a failed step fails the run), and a rerun, or a
+The severity-by-rain-level table is returned to the caller and not stored. Errors propagate (a failed step fails the run), and a rerun, or a
 rerun after a stop at any point, leaves the same documents because every write either
 skips existing landings or replaces whole outputs.
 """

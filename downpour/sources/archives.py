@@ -14,6 +14,7 @@ Line parsing (header matching, quoted fields) then happens JVM-side, as for deli
 from __future__ import annotations
 
 import io
+import itertools
 import sys
 import tarfile
 from collections.abc import Iterator
@@ -36,6 +37,11 @@ ARCHIVE_ROWS_SCHEMA = (
 )
 
 
+_COLUMNS = ["path", "member", "line_no", "line", "readable", "member_count", "file_count"]
+# Lines handed to Spark at once, so that memory does not grow with a member's size.
+_LINES = 10_000
+
+
 def _check(content: bytes) -> tuple[bool, int | None, int | None]:
     """Read the whole archive; (readable, entries, regular files)."""
     try:
@@ -58,12 +64,9 @@ def _csv_lines(content: bytes) -> Iterator[tuple[str, int, str]]:
         for member in tar:
             if not (member.isfile() and member.name.endswith(".csv")):
                 continue
-            text = tar.extractfile(member).read().decode("utf-8", errors="replace")
-            lines = text.split("\n")
-            if lines and lines[-1] == "":
-                lines.pop()
-            for i, line in enumerate(lines, start=1):
-                yield member.name, i, line[:-1] if line.endswith("\r") else line
+            text = io.TextIOWrapper(tar.extractfile(member), encoding="utf-8", errors="replace", newline="\n")
+            for i, line in enumerate(text, start=1):
+                yield member.name, i, line.removesuffix("\n").removesuffix("\r")
 
 
 def _archive_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,10 +74,10 @@ def _archive_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             readable, members, files = _check(bytes(content))
-            out = [(path, None, None, None, readable, members, files)]
-            if readable:
-                out.extend((path, m, n, line, None, None, None) for m, n, line in _csv_lines(bytes(content)))
-            yield pd.DataFrame(out, columns=["path", "member", "line_no", "line", "readable", "member_count", "file_count"])
+            yield pd.DataFrame([(path, None, None, None, readable, members, files)], columns=_COLUMNS)
+            lines = _csv_lines(bytes(content)) if readable else iter(())
+            while block := list(itertools.islice(lines, _LINES)):
+                yield pd.DataFrame([(path, *line, None, None, None) for line in block], columns=_COLUMNS)
 
 
 def archive_rows(archives: DataFrame) -> DataFrame:
