@@ -6,9 +6,12 @@ returns one lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downpour.defaults import IMPACT_CITIES, TARGET_CITIES
 from downpour.operators import events as ev
 from downpour.plans import distributions as dist
 from downpour.plans import rain_impact as ri
@@ -19,9 +22,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.traffic_events(spark, data_dir), tables.weather_events(spark, data_dir)
 
 
-def _city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def _city_summary(spark: SparkSession, data_dir: str, cities: Sequence[str] = TARGET_CITIES) -> DataFrame:
     traffic, weather = _inputs(spark, data_dir)
-    return ri.join_summary(ri.city_interval_join(traffic, weather))
+    return ri.join_summary(ri.city_interval_join(traffic, weather, cities))
 
 
 # -- distributions -----------------------------------------------------------------------
@@ -135,7 +138,7 @@ def severity_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_severity_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ri.rain_severity_impact(_city_summary(spark, data_dir))
+    return ri.rain_severity_impact(_city_summary(spark, data_dir, IMPACT_CITIES))
 
 
 def rain_share_all(spark: SparkSession, data_dir: str) -> DataFrame:

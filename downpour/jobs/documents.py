@@ -21,10 +21,16 @@ from downpour.sources import result_store, tables
 
 
 def run_documents(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The distribution, proportion and city documents of one run over the tables."""
+    """The distribution, proportion and city documents of one run over the tables.
+
+    Two of them derive from the join summary, a small table that is written once for both.
+    """
     traffic, weather = tables.traffic_events(spark, data_dir), tables.weather_events(spark, data_dir)
     stamp = iso_stamp(run_ts)
-    summary = ri.join_summary(ri.city_interval_join(traffic, weather))
+    joined = ri.join_summary(ri.city_interval_join(traffic, weather))
+    summary_path = fresh_location(spark, "join-summary")
+    joined.write.parquet(summary_path)
+    summary = spark.read.schema(joined.schema).parquet(summary_path)
     return (
         docs.distribution_document(traffic, stamp),
         docs.proportion_document(summary, stamp),
