@@ -6,12 +6,13 @@ of four values come from 4 * bands MinHash values instead of 4 * bands**2. Two s
 threshold of 0.75 share no key with a chance of 2 * (1 - 0.75**2)**bands: 1 in 10,000 for 12
 bands, and far less above the threshold.
 
-Documents that share a key are candidates. Comparing all pairs of a large bucket would be
-quadratic, so each bucket is compared with one lead at a time: first with the document that
-shares the most keys, then with the smallest, then with one drawn anew for each of the up to
-bands**2 buckets of a document. What a lead joins into one component needs no further comparison.
-Members of small buckets that are still apart are at last compared pair by pair. A link can be
-missed only between documents that meet in large buckets alone and reach none of their leads.
+Documents that share a key are candidates. Buckets of many members, as pages of one template
+have, overlap almost wholly, so those that share members are taken as one family. Families and
+small buckets are first compared with two leads each: the document that shares the most keys, and
+the smallest. What a lead joins into one component needs no further comparison. All members that
+are still apart are then compared pair by pair: those of small buckets as rows, and those of
+families in blocks, where one matrix product counts the common shingles of all pairs of two
+blocks. So no pair that shares a key stays unchecked, unless links already join it.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ SIMILARITY_PERCENT = 75
 BANDS = 12
 # Shingles whose MinHash values are computed at once.
 _ROWS = 4096
-# Members up to which all pairs of a bucket are compared.
+# Members up to which a bucket's pairs are compared as rows; larger buckets make families.
 SMALL_BUCKET = 16
-# Times that leads are drawn anew.
-DRAWS = 2
+# About how many members of a family are compared at once with as many others.
+BLOCK = 512
 
 
 def minhashes(shingles: np.ndarray, count: int) -> np.ndarray:
@@ -80,8 +81,9 @@ def _sketches(docs: DataFrame, shingle_words: int, bands: int) -> DataFrame:
 
 
 def _buckets(sets: DataFrame, bands: int) -> DataFrame:
-    """Rows (key, id, n, central) of all table keys that several sets share.
+    """Rows (key, id, n, members, first, central) of all table keys that several sets share.
 
+    ``members`` counts the sets of a key, ``first`` is the smallest id among them, and
     ``central`` counts the other sets that one meets under its keys.
 
     A pair can only be shared where both its halves are, so halves that one set alone has are
@@ -98,9 +100,27 @@ def _buckets(sets: DataFrame, bands: int) -> DataFrame:
         .select("id", "n", "one", F.explode("right").alias("other"))
         .select(F.xxhash64("one", "other").alias("key"), "id", "n")
     )
-    several = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    several = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("first")).where("members > 1")
     met = F.sum("members").over(Window.partitionBy("id"))
-    return keys.join(several, "key").select("key", "id", "n", met.alias("central"))
+    return keys.join(several, "key").select("key", "id", "n", "members", "first", met.alias("central"))
+
+
+def _groups(buckets: DataFrame) -> DataFrame:
+    """Rows (key, id, n, central, family) of small buckets and of families of large ones.
+
+    Small buckets that lie within one family are left out.
+    """
+    chained = buckets.where((F.col("members") > SMALL_BUCKET) & (F.col("id") != F.col("first")))
+    families = components(stored(chained.select(F.col("first").alias("low"), F.col("id").alias("high")).distinct(), "chained"))
+    placed = buckets.join(families.withColumnRenamed("component", "root"), "id", "left")
+    across = (
+        placed.where(F.col("members") <= SMALL_BUCKET).groupBy("key")
+        .agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("root").alias("rooted"), F.count("*").alias("all"))
+        .where("rooted < all or a < b").select("key")
+    )
+    small = placed.join(across, "key").select("key", "id", "n", "central", F.lit(False).alias("family"))
+    large = placed.where("root is not null").groupBy("id", "root").agg(F.first("n").alias("n"), F.first("central").alias("central"))
+    return small.unionByName(large.select(F.xxhash64("root", F.lit("family")).alias("key"), "id", "n", "central", F.lit(True).alias("family")))
 
 
 def _alike(percent: int) -> Column:
@@ -112,17 +132,17 @@ def _pair() -> list[Column]:
     return [F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high")]
 
 
-def _labelled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Members of buckets that still hold several components."""
+def _labelled(groups: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Members of groups that still hold several components."""
     if labels is None:
-        return buckets.withColumn("component", F.col("id"))
-    members = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        return groups.withColumn("component", F.col("id"))
+    members = groups.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     return members.join(mixed.select("key"), "key")
 
 
 def _with_lead(members: DataFrame, lead: Column, percent: int) -> DataFrame:
-    """Each member with its bucket's lead, where their components differ."""
+    """Each member with its group's lead, where their components differ."""
     leads = members.groupBy("key").agg(lead.alias("lead")).select(
         "key", F.col("lead.id").alias("other"), F.col("lead.n").alias("other_n"),
         F.col("lead.component").alias("other_component"),
@@ -132,8 +152,7 @@ def _with_lead(members: DataFrame, lead: Column, percent: int) -> DataFrame:
 
 def _across(members: DataFrame, percent: int) -> DataFrame:
     """All pairs of members from different components, in small buckets."""
-    small = members.groupBy("key").count().where(F.col("count") <= SMALL_BUCKET).select("key")
-    members = members.join(small, "key")
+    members = members.where("not family")
     others = members.select(
         "key", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component")
     )
@@ -165,6 +184,75 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     )
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left has in common with each on the right."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sides = []
+    for sets in (left, right):
+        owners, values = np.repeat(np.arange(len(sets)), [len(each) for each in sets]), np.concatenate(sets)
+        inside = np.isin(values, shared)
+        places = np.searchsorted(shared, values[inside])
+        order = np.argsort(places, kind="stable")
+        sides.append((len(sets), owners[inside][order], places[order]))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(shared), _ROWS):
+        one, other = (np.zeros((size, min(_ROWS, len(shared) - first)), np.float32) for size, _, _ in sides)
+        for table, (_, owners, places) in zip((one, other), sides):
+            part = slice(*np.searchsorted(places, [first, first + _ROWS]))
+            table[owners[part], places[part] - first] = 1
+        counts += one @ other.T
+    return counts.astype(np.int64)
+
+
+def _spanning(alike: np.ndarray) -> list[tuple[int, int]]:
+    """Few of the true cells, which join the same rows and columns as all of them do."""
+    joined, cells = np.arange(alike.shape[1]), []
+    for row in np.flatnonzero(alike.any(axis=1)).tolist():
+        columns = np.flatnonzero(alike[row])
+        groups, first = np.unique(joined[columns], return_index=True)
+        cells += [(row, column) for column in columns[first].tolist()]
+        joined[np.isin(joined, groups)] = groups[0]
+    return cells
+
+
+def _family_links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between all members of a family that are similar enough and in different components.
+
+    A component that fills blocks has its own, which need no comparison with each other.
+    """
+
+    def links(table: pa.Table) -> pa.Table:
+        blocks = np.array(table.column("block"))
+        labels = np.unique(np.array(table.column("component")), return_inverse=True)[1]
+        ids = table.column("id").to_pylist()
+        sets = [shingle_set(text.as_py(), shingle_words) for text in table.column("text")]
+        sizes = np.array([len(each) for each in sets])
+        left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+        common = _common([sets[i] for i in left], [sets[i] for i in right])
+        alike = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+        found = [sorted((ids[left[a]], ids[right[b]])) for a, b in _spanning(alike & (labels[left][:, None] != labels[right]))]
+        return pa.table({name: pa.array([pair[i] for pair in found], table.schema.field("id").type) for i, name in enumerate(("low", "high"))})
+
+    members = members.where("family").select("key", "id", "component")
+    sizes = members.groupBy("key", "component").agg(F.count("*").alias("size"))
+    owner = F.when(F.col("size") >= BLOCK, F.col("component"))
+    rest = sizes.groupBy("key").agg(F.sum(F.when(F.col("size") < BLOCK, F.col("size"))).alias("rest"))
+    parts = sizes.join(rest, "key").select(
+        "key", "component", owner.alias("owner"), F.ceil(F.when(owner.isNull(), F.col("rest")).otherwise(F.col("size")) / BLOCK).alias("parts")
+    )
+    block = F.xxhash64("key", F.col("owner").isNull(), "owner", F.pmod(F.xxhash64("id"), "parts"))
+    placed = stored(members.join(parts, ["key", "component"]).select("key", "id", "component", "owner", block.alias("block")), "blocks")
+    blocks = placed.select("key", "owner", "block").distinct()
+    others = blocks.select("key", F.col("owner").alias("other_owner"), F.col("block").alias("other"))
+    pairs = blocks.join(others, "key").where("block <= other and coalesce(owner != other_owner, true)")
+    needed = pairs.select(F.xxhash64("block", "other").alias("pair"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    kind = members.schema["id"].dataType.simpleString()
+    return (
+        placed.join(texts, "id").select("block", "id", "component", "text").join(needed, "block")
+        .groupBy("pair").applyInArrow(links, f"low {kind}, high {kind}")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -189,11 +277,11 @@ def near_duplicates(
     buckets = stored(_buckets(sets, bands), "buckets")
     texts = stored(docs.join(buckets.select("id").distinct(), "id", "left_semi"), "candidates")
 
+    groups = stored(_groups(buckets), "groups")
     links = tested = labels = None
     row = F.struct("id", "n", "component")
-    drawn = [F.min_by(row, F.xxhash64("id", "key", F.lit(draw))) for draw in range(DRAWS)]
-    for lead in (F.max_by(row, F.struct("central", "id")), F.min_by(row, F.struct("n", "id")), *drawn, None):
-        members = _labelled(buckets, labels)
+    for lead in (F.max_by(row, F.struct("central", "id")), F.min_by(row, F.struct("n", "id")), None):
+        members = _labelled(groups, labels)
         pairs = _across(members, similarity_percent) if lead is None else _with_lead(members, lead, similarity_percent)
         pairs = pairs.distinct()
         if tested is not None:
@@ -204,6 +292,9 @@ def near_duplicates(
         if links is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = stored(components(links), "labels")
+    found = stored(_family_links(_labelled(groups, labels), texts, shingle_words, similarity_percent), "links")
+    if not found.isEmpty():
+        labels = stored(components(links.unionByName(found)), "labels")
 
     sets = sketches.where("n > 0").groupBy("set_sum", "set_check", "n").agg(
         F.min("id").alias("first"), F.count("*").alias("copies")

@@ -61,20 +61,40 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_are_components_of_similar_documents(docs):
-    sets = {number: _shingles(text) for number, text in _texts()}
+def _groups(sets):
+    """The smallest number that links between similar sets reach, by comparing all pairs."""
     group = {number: number for number in sets}
     for a, b in itertools.combinations(sets, 2):
         common = len(sets[a] & sets[b])
         if common and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
             low, high = sorted((group[a], group[b]))
             group = {number: low if now == high else now for number, now in group.items()}
+    return group
+
+
+def test_near_duplicates_are_components_of_similar_documents(docs):
+    sets = {number: _shingles(text) for number, text in _texts()}
+    group = _groups(sets)
     found = _by_id(near_duplicates(docs))
     assert {n: (r.n_shingles, r.component_id, r.kept) for n, r in found.items()} == {
         number: (len(sets[number]), group[number], group[number] == number) for number in sets
     }
 
 
+def test_near_duplicates_among_many_pages_of_one_template(spark, monkeypatch):
+    """Invented pages: all are 0.70 alike, and each has one partner that is just above 0.75."""
+    monkeypatch.setattr("downpour.llm.near_duplicates.BLOCK", 100)
+    template = [f"t{i}" for i in range(250)]
+    texts = {
+        number: " ".join([*template, *(f"p{number // 2}.{i}" for i in range(9)), *(f"o{number}.{i}" for i in range(41))])
+        for number in range(600)
+    }
+    group = _groups({number: _shingles(text) for number, text in texts.items()})
+    assert group == {number: number // 2 * 2 for number in texts}
+    found = _by_id(near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {number: row.component_id for number, row in found.items()} == group
+
+
 def test_every_word_of_a_repeated_window_goes(docs):
     words = {number: (text or "").encode().split() for number, text in _texts()}
     times = collections.Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
