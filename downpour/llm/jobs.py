@@ -83,15 +83,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's url is let in, by rule or by its host's reputation.
+def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The url of each page that shows a labelled document, and whether that is good.
 
-    A page's path ends in the id of the document it shows, whose label is the page's outcome.
+    A page's path ends in the id of its document, which a slash or a file ending may follow.
     """
-    pages = _table(spark, data_dir, "pages")
-    shown = F.regexp_extract(url_path(F.col("url")), r"/(\d{1,18})$", 1)
-    labelled = pages.select("url", shown.try_cast("bigint").alias("doc_id"))
-    return judge_urls(pages, URL_RULES, labelled.join(good_labels(spark, data_dir), "doc_id"))
+    shown = F.regexp_extract(url_path(F.col("url")), r"/(\d{1,18})(?:/|\.[A-Za-z]+)?$", 1)
+    labelled = _table(spark, data_dir, "pages").select("url", shown.try_cast("bigint").alias("doc_id"))
+    return labelled.join(good_labels(spark, data_dir), "doc_id")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is let in, by rule or by its host's reputation."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES, page_outcomes(spark, data_dir))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
 
+from downpour.llm.jobs import page_outcomes
 from downpour.llm.token_files import count_tokens
 from downpour.llm.url_reputation import judge_urls
 from downpour.llm.web_archive import archive_pages, merge_runs
@@ -61,3 +63,11 @@ def test_documents_are_counted_across_blocks(spark, tmp_path):
         expected |= {(number, place): length for place, length in enumerate(lengths)}
     rows = count_tokens(spark, str(tmp_path), 5, block_tokens=7).collect()
     assert {(int(row.path.rpartition("/")[2][0]), row.document): row.n_tokens for row in rows} == expected
+
+
+def test_every_page_of_a_labelled_document_has_an_outcome(spark, sf001):
+    labelled = {row.doc_id for row in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
+    urls = [row.url for row in spark.read.parquet(f"{sf001}/pages.parquet").collect()]
+    expected = sorted(url for url in urls if int(re.search(r"://[^/]*/\w+/(\d+)", url)[1]) in labelled)
+    assert any(url.endswith(".html") for url in expected) and any(url.endswith("/") for url in expected)
+    assert sorted(row.url for row in page_outcomes(spark, sf001).collect()) == expected
