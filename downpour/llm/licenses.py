@@ -1,7 +1,8 @@
 """Licences of files: their own notices, else those of the nearest directory above.
 
-Each line of a text is compared with templates of licence notices by the cosine of their sparse
-TF-IDF vectors. A licence file, so named or made up mostly of a notice, also speaks for its
+An SPDX identifier says it outright. Otherwise a text is compared with licences by the cosine of
+their sparse TF-IDF vectors: first the whole text and its blocks and paragraphs with full licence
+texts and the usual file headers, then each line with short notices. A licence file, so named or made up mostly of a notice, also speaks for its
 directory and for those below that have none of their own.
 """
 
@@ -9,7 +10,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,36 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "proprietary": "All rights reserved.",
 }
+# The same by version, and the titles by which files name a licence.
+_GNU = "{} General Public License, version {}"
+MORE_NOTICES = [
+    ("MIT", "MIT License"), ("Apache-2.0", "Apache License, Version 2.0"), ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    *(
+        (f"{short}-{version if '.' in version else version + '.0'}", start + _GNU.format(name, version))
+        for short, name, versions in (("GPL", "GNU", "123"), ("LGPL", "GNU Lesser", ("2.1", "3")), ("AGPL", "GNU Affero", "3"))
+        for version in versions for start in ("", "Licensed under the ", "This work is licensed under the ")
+    ),
+]
+_FREE = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the {} General Public License "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+HEADERS = [
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+     "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("GPL-2.0", _FREE.format("program", "GNU", "2")), ("GPL-3.0", _FREE.format("program", "GNU", "3")),
+    ("LGPL-2.1", _FREE.format("library", "GNU Lesser", "2.1")), ("LGPL-3.0", _FREE.format("library", "GNU Lesser", "3")),
+    ("AGPL-3.0", _FREE.format("program", "GNU Affero", "3")),
+]
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)")
+# Every full text and header has one of these words.
+_CUE = re.compile(r"licen[cs]e|permission|redistribut", re.IGNORECASE)
+# Blocks end at empty lines, paragraphs also at lines that hold only comment marks.
+_BREAKS = (re.compile(r"\n[ \t\r]*\n"), re.compile(r"\n[^\w\n]*\n"))
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|copyright|unlicense)([-._].*)?$"
 LEAST_COSINE = 0.7
 # Share of a text's words that its notice has in a licence file.
@@ -42,6 +74,11 @@ def _terms(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Names and full texts of common licences; the file names are the licences' names."""
+    return [(file.stem, file.read_text(encoding="utf-8")) for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+
+
 def term_counts(docs: DataFrame, terms: list[str]) -> dict[str, int]:
     """In how many of all documents each of the templates' terms occurs."""
 
@@ -58,47 +95,63 @@ def term_counts(docs: DataFrame, terms: list[str]) -> dict[str, int]:
 
 
 class Notices:
-    """Finds the template that a line of a text is most like."""
+    """Finds the template that a part of a text is most like."""
 
-    def __init__(self, templates: Mapping[str, str], counts: Mapping[str, int], documents: int):
-        self.weight = {term: float(np.log((1 + documents) / (1 + counts.get(term, 0)))) + 1 for text in templates.values() for term in _terms(text)}
+    def __init__(self, templates: Iterable[tuple[str, str]], counts: Mapping[str, int], documents: int):
+        templates = list(templates)
+        self.weight = {term: float(np.log((1 + documents) / (1 + counts.get(term, 0)))) + 1 for _, text in templates for term in _terms(text)}
         self.unknown = float(np.log(1 + documents)) + 1
-        self.vectors = {name: self._vector(text) for name, text in templates.items()}
+        self.vectors = [(name, self._vector(_terms(text))) for name, text in templates]
 
-    def _vector(self, text: str) -> dict[str, float]:
-        vector = {term: times * self.weight.get(term, self.unknown) for term, times in Counter(_terms(text)).items()}
+    def _vector(self, words: list[str]) -> dict[str, float]:
+        vector = {term: times * self.weight.get(term, self.unknown) for term, times in Counter(words).items()}
         length = sum(value * value for value in vector.values()) ** 0.5
         return {term: value / length for term, value in vector.items()}
 
-    def best(self, text: str) -> tuple[float, str | None, int]:
-        """The highest cosine of any line, its template, and how many words the line has."""
+    def best(self, parts: Iterable[str]) -> tuple[float, str | None, int]:
+        """The highest cosine of any part, its template, and how many words the part has."""
         best = (0.0, None, 0)
-        for line in text.split("\n"):
-            words = _terms(line)
+        for part in parts:
+            words = _terms(part)
             if self.weight.keys().isdisjoint(words):
                 continue
-            vector = self._vector(line)
+            vector = self._vector(words)
             # No cosine can be higher than the length of the part that templates have words for.
             if sum(value * value for term, value in vector.items() if term in self.weight) < LEAST_COSINE**2:
                 continue
-            for name, template in self.vectors.items():
+            for name, template in self.vectors:
                 cosine = sum(value * template.get(term, 0.0) for term, value in vector.items())
                 if cosine > best[0]:
                     best = (cosine, name, len(words))
         return best
 
 
+def _notice(text: str, texts: Notices, lines: Notices) -> tuple[float, str | None, int]:
+    """What a text says of its licence: the widest part that is like a template decides."""
+    if stated := _SPDX.search(text):
+        name = re.sub(r"(GPL-\d\.\d)(?:-only|-or-later|\+)", r"\1", stated[1])
+        return 1.0, name, len(_terms(stated[0]))
+    if _CUE.search(text):
+        for parts in ([text], *(filter(_CUE.search, breaks.split(text)) for breaks in _BREAKS)):
+            found = texts.best(parts)
+            if found[0] >= LEAST_COSINE:
+                return found
+    return lines.best(text.split("\n"))
+
+
 def _declared(docs: DataFrame, templates: Mapping[str, str]) -> DataFrame:
     """Each document's own licence, its cosine, and the share of its words in the notice."""
-    terms = sorted({term for text in templates.values() for term in _terms(text)})
-    notices = Notices(templates, term_counts(docs, terms), docs.count())
+    short = [*templates.items(), *(MORE_NOTICES if templates is TEMPLATES else ())]
+    long = [*full_texts(), *HEADERS] if templates is TEMPLATES else []
+    counts, documents = term_counts(docs, sorted({term for _, text in short + long for term in _terms(text)})), docs.count()
+    texts, lines = Notices(long, counts, documents), Notices(short, counts, documents)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1024):
             licenses, cosines, shares = [], [], []
             for text in batch.column("text"):
                 text = text.as_py() or ""
-                cosine, name, words = notices.best(text)
+                cosine, name, words = _notice(text, texts, lines)
                 found = cosine >= LEAST_COSINE
                 licenses.append(name if found else None)
                 cosines.append(cosine if found else None)
@@ -125,8 +178,9 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document: id, path, license, cosine and license_directory.
 
-    A document has the licence of the notice that one of its lines is most like, from
-    ``LEAST_COSINE`` on. Otherwise it has that of the nearest directory above it with a licence
+    A document has the licence that its SPDX identifier names, else that of the text, header or
+    notice that it or a part of it is most like, from ``LEAST_COSINE`` on. ``templates`` other than
+    the default are short notices that replace all of these but the identifiers. Otherwise it has that of the nearest directory above it with a licence
     file, which license_directory then names; of several such files the closest notice counts,
     then the last name in the alphabet. Without either, the licence is null. Null and empty texts
     have no notice, and a null path lies in no directory. Repeated rows stay; an empty table gives

@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from downpour.llm.decontamination import ItemIndex, benchmark_overlaps
 from downpour.llm.jobs import tokenizer_file
 from downpour.llm.lexicon import Lexicon, compile_lexicon
-from downpour.llm.licenses import scan_licenses
+from downpour.llm.licenses import HEADERS, full_texts, scan_licenses
 from downpour.llm.quality import classify_quality
 from downpour.llm.word_pieces import WordPieces, decode_ids, encode_texts
 
@@ -96,6 +97,23 @@ def test_licences_are_own_or_of_the_nearest_directory(spark):
     }
 
 
+def test_full_texts_headers_and_identifiers_name_their_licence(spark):
+    """Invented copyright lines and code around real licence texts."""
+    code = "\n\nimport os\n\ndef main():\n    return os.name\n" * 9
+    comment = lambda text: "/*\n" + "".join(f" * {line}\n" for line in textwrap.wrap(text, 70)) + " *\n * More about this file.\n */"
+    cases = [(name, f"Copyright (c) 2020, Some One\nAll rights reserved.\n\n{text}") for name, text in full_texts()]
+    cases += [(name, comment(text) + code) for name, text in HEADERS]
+    cases += [
+        ("MIT", "# SPDX-License-Identifier: MIT" + code), ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later" + code),
+        ("MIT", "MIT License"), ("GPL-2.0", "GNU General Public License, version 2"), ("GPL-3.0", "GNU General Public License, version 3"),
+    ]
+    rows = [(number, text, None, None, f"{number}/file") for number, (_, text) in enumerate(cases)]
+    rows += [(1000 + number, f"plain words of file {number}", None, None, "plain/file") for number in range(100)]
+    found = {row.doc_id: row.license for row in scan_licenses(_frame(spark, rows)).collect()}
+    assert [found[number] for number in range(len(cases))] == [name for name, _ in cases]
+    assert {found[1000 + number] for number in range(100)} == {None}
+
+
 TEXTS = [
     None, "", " \n ", "Hello, world's 12 naïve <|endoftext|>x ΟΔΟΣ İ", "日本語テキスト" * 40, "=*-=" * 100, "a" * 500,
     "I'll DON'T 'S we'RE", "👩‍👧 é ́a", "\x1ca\x1cb\x85c", "the cat sat on the mat " * 300,
