@@ -7,7 +7,8 @@ gives a key under which such sequences meet.
 
 Documents are walked from every ``STRIDE``-th word. As an item may start anywhere between, its
 words are walked from every offset. Windows come in several sizes and an item uses those near
-its own. Every meeting is confirmed by the exact edit distance, in words.
+its own. Short items have few windows, so they are also cut into one piece more than they may
+have edits: one piece always stands unedited, and is looked up at every word. Every meeting is confirmed by the exact edit distance, in words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from downpour.llm.arrow import slices, utf8
 from downpour.llm.storage import stored
-from downpour.llm.words import mix, word_hashes
+from downpour.llm.words import mix, ngrams, word_hashes
 
 # Edits allowed, as a share of an item's words.
 EDIT_SHARE = 0.2
@@ -30,8 +31,10 @@ STRIDE = 4
 WALKS = 4
 # Steps that make a key.
 SAMPLED_STEPS = 5
-# Words in the windows. Items shorter than the smallest and the stride are allowed no edit.
+# Words in the windows.
 WINDOWS = (4, 8, 16, 32)
+# Items with fewer words are also found by their unedited pieces.
+PIECED_WORDS = 15
 # Words of benchmark items that one scan of the documents looks for; more take more scans.
 ITEM_WORDS_PER_SCAN = 2_000_000
 _END = np.uint64(0)
@@ -98,6 +101,12 @@ class ItemIndex:
         self.numbers, self.offsets = owners[starts][order], offsets[starts][order]
         self.known = np.zeros(1 << 22, bool)
         self.known[self.keys >> np.uint64(42)] = True
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for number in np.flatnonzero((self.allowed > 0) & (self.lengths < PIECED_WORDS)).tolist():
+            cuts = np.linspace(0, self.lengths[number], min(self.allowed[number] + 1, self.lengths[number]) + 1).astype(int).tolist()
+            for low, high in zip(cuts, cuts[1:]):
+                pieces.setdefault(high - low, []).append((int(ngrams(items[number][1][low:high], high - low)[0]), number, low))
+        self.pieces = {size: (np.array([key for key, _, _ in sorted(found)], np.uint64), *np.array([rest for _, *rest in sorted(found)], np.int64).T) for size, found in pieces.items()}
         self.short = {}
         for number, (_, words) in enumerate(items):
             if 0 < len(words) < WINDOWS[0] + STRIDE - 1:
@@ -118,6 +127,14 @@ class ItemIndex:
                 met = np.repeat(likely, counts)
                 places = starts[met] - self.offsets[rows] + before
                 found.append((texts[met] * span + places) * count + self.numbers[rows])
+        for size, (keys, numbers, offsets) in self.pieces.items():
+            grams = ngrams(words, size)
+            first = np.searchsorted(keys, grams, "left")
+            counts = np.searchsorted(keys, grams, "right") - first
+            met = np.repeat(np.arange(len(grams)), counts)
+            rows = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            owners = texts[np.searchsorted(starts, met, "right") - 1]
+            found.append((owners * span + met - offsets[rows] + before) * count + numbers[rows])
         rest, numbers = np.divmod(np.unique(np.concatenate(found)), count)
         return np.column_stack([rest // span, numbers, rest % span - before])
 
@@ -163,7 +180,7 @@ class ItemIndex:
         return result
 
     def exact(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Items too short for any edit, where their words stand as they are."""
+        """The shortest items, where their words stand as they are."""
         for length, items in self.short.items():
             first = {key[:8] for key in items}
             for place in np.flatnonzero(np.isin(words[: len(words) - length + 1], np.frombuffer(b"".join(first), np.uint64))):

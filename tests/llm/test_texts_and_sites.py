@@ -43,6 +43,22 @@ def test_benchmark_items_are_found_with_few_edits_and_only_then(spark):
     assert benchmark_overlaps(docs.limit(0), spark.createDataFrame(items, "item_id long, text string")).collect() == []
 
 
+@pytest.mark.parametrize("size", range(5, 15))
+def test_short_items_are_found_with_all_edits_allowed(size):
+    rng = np.random.default_rng(size)
+    items = [(number, rng.integers(1, 1 << 62, size, np.uint64)) for number in range(300)]
+    index = ItemIndex(items, 0.2)
+    texts = []
+    for _, item in items:
+        edited = item.copy()
+        edited[rng.choice(size, size // 5, replace=False)] = rng.integers(1, 1 << 62, size // 5, np.uint64)
+        texts.append(np.concatenate([rng.integers(1, 1 << 62, rng.integers(1, 9), np.uint64), edited, np.zeros(1, np.uint64)]))
+    begins = np.cumsum([0, *map(len, texts)])
+    starts = [np.arange(low, high - 1, 4) for low, high in zip(begins, begins[1:])]
+    found = index.candidates(np.concatenate(texts), np.concatenate(starts), np.repeat(np.arange(300), [len(each) for each in starts]))
+    assert {(number, number) for number in range(300)} <= {(text, number) for text, number, _ in found.tolist()}
+
+
 def test_edits_of_items_equal_a_plain_comparison():
     rng = np.random.default_rng(5)
     items = [(number, rng.integers(1, 5, size).astype(np.uint64)) for number, size in enumerate((1, 4, 9, 30, 200))]
