@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 from downpour.llm.arrow import slices, utf8
 from downpour.llm.lexicon import Lexicon, compile_lexicon
+from downpour.llm.storage import stored
 from downpour.session import fresh_location
 
 # Most frequent words of the corpus that the automaton holds.
@@ -169,11 +170,27 @@ class WordPieces:
         return " ".join(self.tokens[np.frombuffer(ids, "<u4")].tolist())
 
 
+def frequent_words(docs: DataFrame, size: int) -> DataFrame:
+    """The most frequent words of all texts, at most ``size`` of them.
+
+    Words are taken by steps of about one percent in frequency. The first step that would exceed
+    the size, and all rarer words, are left out, so that no more than ``size`` words are ever sent.
+    """
+    words = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
+    counts = docs.select(words).where("word != ''").groupBy("word").count()
+    steps = stored(counts.select("word", F.floor(F.log2("count") * 64).alias("step")), "word-steps")
+    total, least = 0, None
+    for step, more in sorted(steps.groupBy("step").count().collect(), reverse=True):
+        total += more
+        if total > size:
+            break
+        least = step
+    return steps.where(F.col("step") >= least if least is not None else F.lit(False)).select("word")
+
+
 def _lexicon_file(docs: DataFrame, tokenizer_json: str, size: int) -> str:
     """Compile the corpus's most frequent words and hand the file to all workers; its name."""
-    words = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
-    frequent = docs.select(words).where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    found = sorted(row.word.encode() for row in frequent.collect())
+    found = sorted(row.word.encode() for row in frequent_words(docs, size).collect())
     automaton = compile_lexicon(found, WordPieces(tokenizer_json).merge(found))
     location = fresh_location(docs.sparkSession, "lexicon")
     files, path = pyarrow.fs.FileSystem.from_uri(location)

@@ -13,7 +13,7 @@ from downpour.llm.jobs import tokenizer_file
 from downpour.llm.lexicon import Lexicon, compile_lexicon
 from downpour.llm.licenses import HEADERS, full_texts, scan_licenses
 from downpour.llm.quality import classify_quality
-from downpour.llm.word_pieces import WordPieces, decode_ids, encode_texts
+from downpour.llm.word_pieces import WordPieces, decode_ids, encode_texts, frequent_words
 
 SCHEMA = "doc_id long, text string, source string, lang string, path string, id string, ids int, label int"
 
@@ -156,3 +156,12 @@ def test_lexicon_and_merges_agree():
 @pytest.mark.parametrize("operator", [scan_licenses, lambda docs: encode_texts(docs, tokenizer_file())])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_frequent_words_stay_within_their_number(spark):
+    """Made-up texts: word w<i> occurs 2**i times."""
+    names = "abcdefgh"
+    texts = [(" ".join("w" + name for i, name in enumerate(names) for _ in range(2**i)),), ("wx wy wz",), (None,)]
+    docs = spark.createDataFrame(texts, "text string")
+    for size, expected in [(0, ""), (3, "hgf"), (7, "hgfedcb"), (9, "hgfedcb"), (11, "hgfedcbaxyz"), (50, "hgfedcbaxyz")]:
+        assert {row.word for row in frequent_words(docs, size).collect()} == {"w" + name for name in expected}
