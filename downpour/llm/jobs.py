@@ -8,8 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from downpour.llm.decontamination import benchmark_overlaps
+from downpour.llm.divergence import source_divergence
 from downpour.llm.exact_duplicates import exact_duplicates, one_spaced
 from downpour.llm.licenses import scan_licenses
+from downpour.llm.line_quality import judge_lines
 from downpour.llm.near_duplicates import near_duplicates
 from downpour.llm.quality import classify_quality
 from downpour.llm.repeated_passages import remove_repeated_passages
@@ -102,3 +104,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence, where a source is a directory with one below it per language."""
     docs = _table(spark, data_dir, "documents")
     return scan_licenses(docs.withColumn("path", F.concat_ws("/", "source", "lang", "doc_id")))
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of each document's words and lines, its common lines, and whether it stays."""
+    return judge_lines(_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms by which each stands out."""
+    return source_divergence(_table(spark, data_dir, "documents"))
