@@ -14,12 +14,12 @@ import argparse
 import json
 import sys
 
-from downpour.jobs import analyses, documents, sources
+from downpour.jobs import analyses, documents, forecasts, sources
 from downpour.plans.documents import DOCUMENT_FIELDS
 from downpour.session import submitted_session
 from downpour.sources import result_store
 
-JOB_MODULES = (analyses, documents, sources)
+JOB_MODULES = (analyses, documents, forecasts, sources)
 
 
 def _job(name: str):

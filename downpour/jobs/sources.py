@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from downpour.operators.dedupe import drop_copies, upsert
 from downpour.session import fresh_location
 from downpour.sources import archives, delimited, landing, tables
+from downpour.sources.versioned_table import read_state, replace_state
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +40,19 @@ def delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["type", "severity", "start_time_utc", "end_time_utc", "city", "state"]
     table = fresh_location(spark, "traffic-table")
     base = drop_copies(tables.traffic_events(spark, data_dir).select("event_id", *columns))
-    base.write.parquet(table)
+    replace_state(base, table)
     return merge_deliveries(spark, table, delimited.scan(tables.traffic_deliveries(spark, data_dir)), columns)
 
 
 def merge_deliveries(spark: SparkSession, table: str, delivered: DataFrame, columns) -> DataFrame:
-    """Upsert ``delivered`` into the Parquet table at ``table`` and replace it.
+    """Upsert ``delivered`` into the table at ``table`` (see ``versioned_table``) and read it back.
 
-    The merged rows are checkpointed (eagerly, to the shared checkpoint folder) before the
-    table is overwritten, because Spark cannot overwrite a table it is still reading.
-    Merging the same delivery again gives the same table.
+    A stop at any point leaves the old or the merged table. Merging the same delivery again gives
+    the same table.
     """
-    current = spark.read.parquet(table)
-    merged = upsert(current.drop("source") if "source" in current.columns else current,
-                    delivered, key="event_id", columns=columns, order=["file_name", "line_no"])
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    merged = upsert(read_state(spark, table).drop("source"), delivered, key="event_id", columns=columns, order=["file_name", "line_no"])
+    replace_state(merged, table)
+    return read_state(spark, table)
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

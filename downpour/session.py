@@ -67,24 +67,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, not yet existing location under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/downpour/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def write_completed(spark: SparkSession, path: str) -> bool:
-    """True when Spark has finished a write to ``path``: its marker file is written last."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
-def path_has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one visible file (not ``_`` or ``.``)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    files = fs.listFiles(hadoop_path, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False

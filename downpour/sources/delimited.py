@@ -1,4 +1,4 @@
-"""Delivered CSV files held as lines (file, line number, text), parsed inside Spark.
+"""CSV files as lines (file, line number, text), parsed inside Spark.
 
 Each file's line 1 is its header; later non-blank lines are records. Fields are matched to
 columns by header name, never by position, so files may order their columns differently
@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downpour.defaults import TRAFFIC_FEED_COLUMNS
+from downpour.session import checkpoint_dir, fresh_location
 
 # One CSV field: quoted (doubled quotes inside), unquoted (not starting with a quote), or empty.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
@@ -73,29 +74,29 @@ def headers_and_records(lines: DataFrame, file_cols: Sequence[str], line_no: str
     return records.join(headers, file_cols, "left")
 
 
-def parse_records(lines: DataFrame, file_cols: Sequence[str] = ("file_name",)) -> DataFrame:
-    """Every non-blank record line with its typed traffic columns and ``reason``.
+def parse_events(lines: DataFrame, file_cols: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Every non-blank record line of traffic or weather files with its event columns and ``reason``.
 
-    ``reason`` is null for a valid record, else the first failed check: 'field_count'
-    (malformed, e.g. an unterminated quote, or a field count other than the header's),
-    'bad_time' (a start or end that is not a real YYYY-MM-DD HH:MM:SS time) or
-    'bad_severity' (a severity that is not a whole number).
+    ``kind`` is 'traffic' when the file's header has a Description column, else 'weather'.
+    ``severity`` is the text as written. ``reason`` is null for a valid record, else the first failed
+    check: 'field_count' (malformed, e.g. an unterminated quote, or a field count other than the
+    header's), 'bad_time' (a start or end that is not a real YYYY-MM-DD HH:MM:SS time) or
+    'bad_severity' (a traffic severity that is not a whole number).
     """
-    j = headers_and_records(lines, file_cols)
-    fields = split_fields(F.col("line"))
-    j = j.withColumn("_fields", fields)
+    j = headers_and_records(lines, file_cols).withColumn("_fields", split_fields(F.col("line")))
     text = {out: field(F.col("_fields"), F.col("header"), name) for name, out in RECORD_COLUMNS}
+    kind = F.when(F.array_contains("header", F.lit("Description")), F.lit("traffic")).otherwise(F.lit("weather"))
     well_formed = F.col("header").isNotNull() & F.col("line").rlike(WELL_FORMED) & (F.size("_fields") == F.size("header"))
     reason = (
         F.when(~well_formed, F.lit("field_count"))
         .when(~(valid_time_text(text["start_time_utc"]) & valid_time_text(text["end_time_utc"])), F.lit("bad_time"))
-        .when(~valid_whole_number(text["severity"]), F.lit("bad_severity"))
+        .when((kind == "traffic") & ~valid_whole_number(text["severity"]), F.lit("bad_severity"))
     )
     return j.select(
-        *file_cols, "line_no", "line",
+        *file_cols, "line_no", "line", kind.alias("kind"),
         text["event_id"].alias("event_id"),
         text["type"].alias("type"),
-        text["severity"].try_cast("int").alias("severity"),
+        text["severity"].alias("severity"),
         text["start_time_utc"].try_cast("timestamp_ntz").alias("start_time_utc"),
         text["end_time_utc"].try_cast("timestamp_ntz").alias("end_time_utc"),
         text["city"].alias("city"),
@@ -104,6 +105,43 @@ def parse_records(lines: DataFrame, file_cols: Sequence[str] = ("file_name",)) -
     )
 
 
+def parse_records(lines: DataFrame, file_cols: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Every non-blank record line of traffic files with its typed columns and ``reason``.
+
+    As :func:`parse_events`, but all files hold traffic, whose severity is a whole number.
+    """
+    parsed = parse_events(lines, file_cols)
+    reason = F.coalesce("reason", F.when(~valid_whole_number(F.col("severity")), F.lit("bad_severity")))
+    return parsed.withColumns({"reason": reason, "severity": F.col("severity").try_cast("int")}).drop("kind")
+
+
+def _plain_path(path: Column) -> Column:
+    """A file's path as it is named; Spark gives it URL-encoded, but for the plus sign."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The physical lines of text files, with the numbers they have in their file from 1.
+
+    Large files are read in blocks by many tasks. The lines are stored once in the shared folder
+    with their place in the block; the lines of the blocks before it then give the number.
+    """
+    target = fresh_location(spark, "lines")
+    read = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(list(paths))
+    read.select(
+        F.regexp_replace("value", "\r$", "").alias("line"), _plain_path(F.col("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+    ).write.parquet(target)
+    placed = spark.read.parquet(target)
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        placed.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+        .select("file_name", "block", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    )
+    number = (F.col("place") - F.col("first") + F.col("before") + 1).cast("int")
+    return placed.join(blocks, ["file_name", "block"]).select("file_name", number.alias("line_no"), "line")
+
+
 def scan(lines: DataFrame) -> DataFrame:
     """Valid delivered records as typed rows (repeated event ids included)."""
     parsed = parse_records(lines)
@@ -125,8 +163,6 @@ def scan_with_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
     checkpoint folder), the quarantine is written from them, and the valid rows are read
     from them too.
     """
-    from downpour.session import checkpoint_dir
-
     checkpoint_dir(lines.sparkSession)
     parsed = parse_records(lines).checkpoint(eager=True)
     parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(

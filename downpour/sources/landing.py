@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from downpour.operators.events import TRAFFIC_COLUMNS, WEATHER_COLUMNS, project_events
-from downpour.session import write_completed
+from downpour.sources.files import holds_files, publish_folder
 
 
 def land_if_absent(spark: SparkSession, dataset: DataFrame, target: str, fmt: str = "parquet") -> bool:
-    """Write ``dataset`` to ``target`` only when ``target`` holds no complete landing yet.
+    """Write the whole ``dataset`` to ``target`` only when that holds no file yet.
 
-    A complete landing is never touched, so landing twice equals landing once. What a stopped
-    write left behind is written anew. Returns True when this call wrote the data.
+    Whatever lies at the target already, by whatever tool it came, is left as it is. The data is
+    written beside the target and appears there in one rename, so that a stopped landing leaves the
+    target free and can be repeated. Returns True when this call landed the data.
     """
-    if write_completed(spark, target):
+    target = target.rstrip("/")
+    if holds_files(spark, target):
         return False
-    dataset.write.mode("overwrite").format(fmt).save(target)
+    folder, _, name = target.rpartition("/")
+    staged = f"{folder}/_{name}-{uuid.uuid4().hex[:12]}"
+    dataset.write.format(fmt).save(staged)
+    publish_folder(spark, staged, target)
     return True
 
 

@@ -3,11 +3,13 @@ version.
 
 Storing a batch replaces, for each analysis type in the batch, every stored document of
 that type (whatever its city) and leaves other types alone. Each batch is appended as a new
-version folder per type, written as a single file, so it appears in one file rename;
-readers keep, for each type, only its newest version. A reader therefore sees either all
-old or all new documents of a type, never a mix or none. The store is never partitioned by
-city, so a batch for some cities cannot leave stale documents of others. Superseded
-versions stay on disk (readers ignore them) until a maintenance job removes them.
+version folder per type, written as a single file, so it appears in one file rename. Readers
+find the newest version of each type by the names of the folders and open only that. A reader
+therefore sees either all old or all new documents of a type, never a mix or none. The store is
+never partitioned by city, so a batch for some cities cannot leave stale documents of others.
+
+Replaced versions stay on disk until :func:`remove_replaced` deletes those that were written in
+the same run. One writer at a time may store documents.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 
 from downpour.defaults import COLLECTIONS
 from downpour.plans.documents import STORED_FIELDS, union_documents
-from downpour.session import path_has_data
+from downpour.sources.files import folders, remove_own_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,9 @@ _FILE_SCHEMA = T.StructType([
     *STORE_SCHEMA.fields, T.StructField("emptied", T.BooleanType()), T.StructField("version", T.LongType()),
 ])
 
+# Version folders that this process has written.
+_WRITTEN: set[str] = set()
+
 
 def route(documents: DataFrame, collections=COLLECTIONS) -> DataFrame:
     """Add each document's ``collection``; empty results and unknown types are dropped."""
@@ -48,9 +53,8 @@ def store(documents: DataFrame, root: str, collections=COLLECTIONS, replaces: Se
     batch = union_documents(documents, schema=STORED_FIELDS).withColumn("emptied", F.lit(False))
     empty = spark.createDataFrame([(name,) for name in replaces], "analysis_type string").withColumn("emptied", F.lit(True))
     routed = route(batch.unionByName(empty, allowMissingColumns=True), collections)
-    version = 1
-    if path_has_data(spark, root):
-        version += spark.read.schema(_FILE_SCHEMA).parquet(root).agg(F.max("version")).first()[0]
+    versions = _versions(spark, root)
+    version = 1 + max((newest for _, newest in versions), default=0)
     (
         routed.select(*[f.name for f in STORE_SCHEMA.fields], "emptied")
         .withColumn("version", F.lit(version).cast("long"))
@@ -59,17 +63,56 @@ def store(documents: DataFrame, root: str, collections=COLLECTIONS, replaces: Se
         .partitionBy("collection", "analysis_type", "version")
         .parquet(root)
     )
+    _WRITTEN.update(path for (_, stored), path in _versions(spark, root).items() if stored == version)
+
+
+def _versions(spark: SparkSession, root: str) -> dict[tuple[str, int], str]:
+    """The folder of each analysis type and version that holds documents."""
+    found = {}
+    for path in folders(spark, f"{root.rstrip('/')}/collection=*/analysis_type=*/version=*"):
+        names = dict(part.split("=", 1) for part in path.split("/")[-3:])
+        found[names["analysis_type"], int(names["version"])] = path
+    return found
+
+
+def _newest(versions: dict[tuple[str, int], str]) -> dict[str, int]:
+    return {name: max(version for one, version in versions if one == name) for name, _ in versions}
+
+
+def _documents(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    stored = spark.read.schema(_FILE_SCHEMA).option("basePath", root).parquet(*paths)
+    return stored.where(~F.col("emptied")).select(*[f.name for f in STORE_SCHEMA.fields])
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """All current documents: the newest version of each analysis type (empty when nothing
     was stored yet)."""
-    if not path_has_data(spark, root):
-        return spark.createDataFrame([], STORE_SCHEMA)
-    df = spark.read.schema(_FILE_SCHEMA).parquet(root)
-    newest = F.max("version").over(Window.partitionBy("collection", "analysis_type"))
-    current = df.withColumn("_newest", newest).where((F.col("version") == F.col("_newest")) & ~F.col("emptied"))
-    return current.select(*[f.name for f in STORE_SCHEMA.fields])
+    versions = _versions(spark, root)
+    return _documents(spark, root, [versions[current] for current in _newest(versions).items()])
+
+
+def held_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that the store's files hold, replaced ones included."""
+    return _documents(spark, root, list(_versions(spark, root).values()))
+
+
+def remove_replaced(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
+    """Delete the replaced versions that this process has stored itself.
+
+    Returns the folders that were deleted, and those of replaced versions that other runs have
+    written, which are left to whoever looks after the store. Current versions are never touched,
+    so that a stop at any point loses none; a later call goes on where it stopped.
+    """
+    versions = _versions(spark, root)
+    newest = _newest(versions)
+    replaced = [path for (name, version), path in versions.items() if version < newest[name]]
+    own = [path for path in replaced if path in _WRITTEN]
+    for path in own:
+        remove_own_folder(spark, path)
+        _WRITTEN.discard(path)
+    return own, [path for path in replaced if path not in own]
 
 
 def collection_names(spark: SparkSession, root: str) -> list[str]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import random
 import tarfile
 
 from downpour.sources import archives
@@ -66,3 +68,35 @@ def test_manifest_matches_tarfile_on_the_tables(spark, sf001):
             expected[r.path] = (False, None, None)
     got = {r.path: (r.readable, r.member_count, r.file_count) for r in archives.manifest(df).collect()}
     assert got == expected
+
+
+def _damaged(good: bytes) -> dict[str, bytes]:
+    """Deliberately damaged copies of an archive, made up for the test."""
+    rng = random.Random(5)
+    tar = gzip.decompress(good)
+    damaged = {"headless.tar.gz": gzip.compress(tar[:512] + b"x" * 512 + tar[1024:]), "text.tar.gz": b"not an archive", "nothing.tar.gz": b""}
+    for number in range(25):
+        place = rng.randrange(20, len(good))
+        flipped = bytearray(good)
+        flipped[place] ^= 1 << rng.randrange(8)
+        damaged[f"flipped-{number}.tar.gz"] = bytes(flipped)
+        damaged[f"cut-{number}.tar.gz"] = good[: place]
+        damaged[f"block-{number}.tar.gz"] = good[:place] + rng.randbytes(40) + good[place + 40 :]
+    return damaged
+
+
+def test_damaged_archives_are_reported_and_add_no_rows(spark, tmp_path):
+    header = b"EventId,Type,Severity,Description,StartTime(UTC),EndTime(UTC),City,State\n"
+    lines = b"".join(b"T-%d,Accident,2,note %d,2020-01-01 10:00:00,,Houston,TX\n" % (i, i * i) for i in range(3000))
+    good = _archive([("exp", None), ("exp/a.csv", header + lines), ("exp/b.csv", header + lines[:4000])])
+    archived = _damaged(good) | {"good+1 .tar.gz": good}
+    for name, content in archived.items():
+        (tmp_path / name).write_bytes(content)
+    by_path = archives.list_archives(spark, [str(tmp_path)])
+    for frame in (_frame(spark, archived.items()), by_path):
+        manifest = {row.path.rsplit("/", 1)[-1]: (row.readable, row.member_count, row.file_count) for row in archives.manifest(frame).collect()}
+        assert manifest == {name: (True, 3, 2) if name.startswith("good") else (False, None, None) for name in archived}
+        records, unreadable = archives.ingest(frame)
+        assert unreadable.count() == len(archived) - 1
+        assert {row.path.rsplit("/", 1)[-1] for row in records.select("path").distinct().collect()} == {"good+1 .tar.gz"}
+        assert records.where("member = 'exp/a.csv'").count() == 3000

@@ -89,15 +89,77 @@ def test_land_if_absent_never_touches_an_existing_landing(spark):
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [("f", 1, "a"), ("f", 2, " b "), ("f", 3, "")]
 
 
-@pytest.mark.parametrize("left", ["part-00000.parquet", "_temporary/0/part-00000.parquet"])
-def test_a_stopped_landing_is_written_again(spark, tmp_path, left):
-    target = tmp_path / "lines"
-    lines = spark.range(100)
-    lines.where("id < 25").coalesce(1).write.parquet(str(tmp_path / "part"))
-    (target / left).parent.mkdir(parents=True)
-    (target / left).write_bytes(next((tmp_path / "part").glob("part-*")).read_bytes())
-    assert landing.land_if_absent(spark, lines, str(target)) is True
-    assert sorted(row.id for row in spark.read.parquet(str(target)).collect()) == list(range(100))
+@pytest.mark.parametrize("name", ["part-00000.parquet", "note.txt", "_SUCCESS", "deep/er/.hidden"])
+def test_files_of_any_origin_are_left_alone(spark, tmp_path, name):
+    there = tmp_path / "lines" / name
+    there.parent.mkdir(parents=True)
+    there.write_bytes(b"made by another tool")
+    assert landing.land_if_absent(spark, spark.range(100), str(tmp_path / "lines")) is False
+    assert [p for p in (tmp_path / "lines").rglob("*") if p.is_file()] == [there]
+    assert there.read_bytes() == b"made by another tool"
+
+
+def test_a_stopped_landing_is_repeated(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    target = str(tmp_path / "new" / "lines")
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(landing, "publish_folder", stop)
+        landing.land_if_absent(spark, spark.range(100), target)
+    assert not (tmp_path / "new" / "lines").exists()
+    (tmp_path / "new" / "lines").mkdir()  # an empty folder is no landing
+    assert landing.land_if_absent(spark, spark.range(100), target) is True
+    assert spark.read.parquet(target).count() == 100
+
+
+def test_a_landing_that_comes_second_changes_nothing(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "lines")
+    landing.land_if_absent(spark, spark.range(3), target)
+    monkeypatch.setattr(landing, "holds_files", lambda *_: False)  # the other landing came in between
+    with pytest.raises(Exception, match="non empty"):
+        landing.land_if_absent(spark, spark.range(100), target)
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_replaced_documents_are_deleted_and_current_ones_stay(spark, batch, tmp_path, monkeypatch):
+    root = str(tmp_path / "r")
+    result_store.store(docs.union_documents(*batch), root)
+    result_store.store(docs.union_documents(batch[2].where(F.col("city") == "Miami")), root)
+    result_store.store(docs.union_documents(batch[0]), root)
+    current = _content(spark, root)
+    read = result_store.read_store(spark, root)
+    assert result_store.held_documents(spark, root).count() == 14 + 1 + 1
+
+    # A stop after the first deletion loses no current document, and the next call goes on.
+    remove = result_store.remove_own_folder
+    removed = []
+
+    def stops(session, path):
+        if removed:
+            raise KeyboardInterrupt
+        remove(session, path)
+        removed.append(path)
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(result_store, "remove_own_folder", stops)
+        result_store.remove_replaced(spark, root)
+    assert len(removed) == 1 and _content(spark, root) == current
+    own, others = result_store.remove_replaced(spark, root)
+    assert len(own) == 1 and others == []
+    assert result_store.remove_replaced(spark, root) == ([], [])
+    assert result_store.held_documents(spark, root).count() == len(current) == read.count()
+    assert _content(spark, root) == current
+
+
+def test_replaced_documents_of_other_runs_are_only_named(spark, batch, tmp_path, monkeypatch):
+    root = str(tmp_path / "r")
+    result_store.store(docs.union_documents(batch[0]), root)
+    monkeypatch.setattr(result_store, "_WRITTEN", set())  # as in a new process
+    result_store.store(docs.union_documents(batch[0]), root)
+    own, others = result_store.remove_replaced(spark, root)
+    assert own == [] and len(others) == 1 and others[0].endswith("version=1")
+    assert result_store.held_documents(spark, root).count() == 2
 
 
 def test_documents_by_weather_keep_their_content(spark, tmp_path):
