@@ -10,7 +10,28 @@ from downpour.llm.storage import stored
 
 # Bounds of the estimated share of variance between groups; the prior of a group weighs
 # 1 / share - 1 observations.
-_LEAST_SHARE, _MOST_SHARE = 0.001, 0.9
+LEAST_SHARE, MOST_SHARE = 0.001, 0.9
+
+
+def likeness(groups: DataFrame, unknown: float) -> tuple[float, float]:
+    """The mean of all observations, and the share of their variance that lies between groups.
+
+    ``groups`` has the sum and the number n of observations of each group. With one group, one
+    observation in each, or equal observations throughout, the share is ``unknown``.
+    """
+    total = groups.agg(
+        F.sum("sum").alias("sum"), F.sum("n").alias("n"), F.count("*").alias("groups"),
+        F.sum(F.col("sum") * F.col("sum") / F.col("n")).alias("squares"),
+        F.sum(F.col("n") * F.col("n")).alias("sizes"),
+    ).first()
+    if not total["n"]:
+        return 0.5, MOST_SHARE
+    mean = total["sum"] / total["n"]
+    spread = (total["squares"] - total["n"] * mean * mean) / max(mean * (1 - mean), 1e-9)
+    free = total["n"] - total["sizes"] / total["n"] - (total["groups"] - 1)
+    varied = free > 0 and 1e-9 < mean < 1 - 1e-9
+    share = (spread - (total["groups"] - 1)) / free if varied else unknown
+    return mean, min(max(share, LEAST_SHARE), MOST_SHARE)
 
 
 def shrunk_rates(rows: DataFrame, levels: Sequence[str], good: str = "good") -> list[DataFrame]:
@@ -30,18 +51,8 @@ def shrunk_rates(rows: DataFrame, levels: Sequence[str], good: str = "good") ->
     results: list[DataFrame] = []
     for depth, level in enumerate(levels, 1):
         groups = counts.groupBy(*levels[:depth]).agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"))
-        total = groups.agg(
-            F.sum("sum").alias("sum"), F.sum("n").alias("n"), F.count("*").alias("groups"),
-            F.sum(F.col("sum") * F.col("sum") / F.col("n")).alias("squares"),
-            F.sum(F.col("n") * F.col("n")).alias("sizes"),
-        ).first()
-        share = _MOST_SHARE
-        mean = total["sum"] / total["n"] if total["n"] else 0.5
-        if total["n"]:
-            spread = (total["squares"] - total["n"] * mean * mean) / max(mean * (1 - mean), 1e-9)
-            free = total["n"] - total["sizes"] / total["n"] - (total["groups"] - 1)
-            share = (spread - (total["groups"] - 1)) / free if free > 0 else _LEAST_SHARE
-        strength = 1 / min(max(share, _LEAST_SHARE), _MOST_SHARE) - 1
+        mean, share = likeness(groups, LEAST_SHARE)
+        strength = 1 / share - 1
         if not results:
             groups = groups.withColumn("around", F.lit(mean))
         else:

@@ -52,6 +52,21 @@ def test_the_longest_rule_or_else_the_host_decides(spark):
     }
 
 
+@pytest.mark.parametrize("others", [0, 40])
+def test_one_bad_host_does_not_decide_for_others(spark, others):
+    outcomes = [("http://bad.co.uk/1", False)] * 80 + [("http://10.0.0.7:80/", False)] * 30 + [(f"http://h{i}.net/", True) for i in range(others)]
+    hosts = ["bad.co.uk", "www.bad.co.uk", "unrelated.co.uk", "fine.uk", "new.org", "10.0.0.7:80", "10.0.0.8"]
+    found = judge_urls(_pages(spark, [(i, f"http://{host}/x", None) for i, host in enumerate(hosts)]), [], spark.createDataFrame(outcomes, "url string, good boolean"))
+    assert {row.host for row in found.collect() if row.verdict == "block"} == {"bad.co.uk", "10.0.0.7:80"}
+
+
+def test_many_bad_hosts_decide_for_a_new_one(spark):
+    outcomes = [(f"http://farm{i}.spam.com/{page}", False) for i in range(60) for page in range(5)] + [(f"http://h{i}.fine.org/{page}", page != 0) for i in range(60) for page in range(5)]
+    pages = _pages(spark, [(1, "http://new.spam.com/", None), (2, "http://new.fine.org/", None), (3, "http://other.com", None)])
+    found = {row.page_id: row.verdict for row in judge_urls(pages, [], spark.createDataFrame(outcomes, "url string, good boolean")).collect()}
+    assert found == {1: "block", 2: "allow", 3: "allow"}
+
+
 def test_documents_are_counted_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(1)
     expected = {}
