@@ -2,8 +2,9 @@
 
 An SPDX identifier says it outright. Otherwise a text is compared with licences by the cosine of
 their sparse TF-IDF vectors: first the whole text and its blocks and paragraphs with full licence
-texts and the usual file headers, then each line with short notices. A licence file, so named or made up mostly of a notice, also speaks for its
-directory and for those below that have none of their own.
+texts and the usual file headers, then each line with short notices. A file that is named as a
+licence file, or is made up mostly of a full licence text, also speaks for its directory and for
+those below that have none of their own.
 """
 
 from __future__ import annotations
@@ -58,14 +59,22 @@ HEADERS = [
     ("LGPL-2.1", _FREE.format("library", "GNU Lesser", "2.1")), ("LGPL-3.0", _FREE.format("library", "GNU Lesser", "3")),
     ("AGPL-3.0", _FREE.format("program", "GNU Affero", "3")),
 ]
-_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)")
+# Other SPDX identifiers that are accepted, besides those of the templates.
+MORE_IDENTIFIERS = (
+    "0BSD", "AFL-3.0", "AGPL-1.0", "Apache-1.1", "Artistic-1.0", "Artistic-2.0", "BSD-4-Clause", "BSL-1.0", "CC-BY-3.0", "CC-BY-SA-3.0",
+    "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0", "CDDL-1.0", "CDDL-1.1", "CECILL-2.1", "ECL-2.0", "EPL-1.0", "EPL-2.0",
+    "EUPL-1.1", "EUPL-1.2", "MIT-0", "MS-PL", "MS-RL", "NCSA", "OFL-1.1", "OSL-3.0", "PostgreSQL", "PSF-2.0", "Python-2.0", "Ruby",
+    "Unlicense", "UPL-1.0", "Vim", "W3C", "WTFPL", "X11", "Zlib", "ZPL-2.1",
+)
+# The identifier begins its line, but for comment marks.
+_SPDX = re.compile(r"(?m)^[^\w\n]*SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)")
 # Every full text and header has one of these words.
 _CUE = re.compile(r"licen[cs]e|permission|redistribut", re.IGNORECASE)
 # Blocks end at empty lines, paragraphs also at lines that hold only comment marks.
 _BREAKS = (re.compile(r"\n[ \t\r]*\n"), re.compile(r"\n[^\w\n]*\n"))
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|copyright|unlicense)([-._].*)?$"
 LEAST_COSINE = 0.7
-# Share of a text's words that its notice has in a licence file.
+# Share of a text's words that the full licence text in it has in a licence file.
 NOTICE_SHARE = 0.5
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -97,7 +106,7 @@ def term_counts(docs: DataFrame, terms: list[str]) -> dict[str, int]:
 class Notices:
     """Finds the template that a part of a text is most like."""
 
-    def __init__(self, templates: Iterable[tuple[str, str]], counts: Mapping[str, int], documents: int):
+    def __init__(self, templates: Iterable[tuple[tuple[str, bool], str]], counts: Mapping[str, int], documents: int):
         templates = list(templates)
         self.weight = {term: float(np.log((1 + documents) / (1 + counts.get(term, 0)))) + 1 for _, text in templates for term in _terms(text)}
         self.unknown = float(np.log(1 + documents)) + 1
@@ -108,7 +117,7 @@ class Notices:
         length = sum(value * value for value in vector.values()) ** 0.5
         return {term: value / length for term, value in vector.items()}
 
-    def best(self, parts: Iterable[str]) -> tuple[float, str | None, int]:
+    def best(self, parts: Iterable[str]) -> tuple[float, tuple[str, bool] | None, int]:
         """The highest cosine of any part, its template, and how many words the part has."""
         best = (0.0, None, 0)
         for part in parts:
@@ -126,11 +135,18 @@ class Notices:
         return best
 
 
-def _notice(text: str, texts: Notices, lines: Notices) -> tuple[float, str | None, int]:
-    """What a text says of its licence: the widest part that is like a template decides."""
-    if stated := _SPDX.search(text):
+def _stated(text: str, known: frozenset[str]) -> str | None:
+    """The licence that an SPDX identifier names, if all its parts are known."""
+    for stated in _SPDX.finditer(text):
         name = re.sub(r"(GPL-\d\.\d)(?:-only|-or-later|\+)", r"\1", stated[1])
-        return 1.0, name, len(_terms(stated[0]))
+        licences = re.sub(r"\s+WITH\s+\S+", "", name).replace("(", "").replace(")", "")
+        if all(part in known for part in re.split(r"\s+(?:AND|OR)\s+", licences)):
+            return name
+    return None
+
+
+def _notice(text: str, texts: Notices, lines: Notices) -> tuple[float, tuple[str, bool] | None, int]:
+    """What a text is like: the widest part that is like a template decides."""
     if _CUE.search(text):
         for parts in ([text], *(filter(_CUE.search, breaks.split(text)) for breaks in _BREAKS)):
             found = texts.best(parts)
@@ -140,29 +156,33 @@ def _notice(text: str, texts: Notices, lines: Notices) -> tuple[float, str | Non
 
 
 def _declared(docs: DataFrame, templates: Mapping[str, str]) -> DataFrame:
-    """Each document's own licence, its cosine, and the share of its words in the notice."""
+    """Each document's own licence, its cosine, and whether most of it is a full licence text."""
     short = [*templates.items(), *(MORE_NOTICES if templates is TEMPLATES else ())]
     long = [*full_texts(), *HEADERS] if templates is TEMPLATES else []
     counts, documents = term_counts(docs, sorted({term for _, text in short + long for term in _terms(text)})), docs.count()
-    texts, lines = Notices(long, counts, documents), Notices(short, counts, documents)
+    full = len(long) - len(HEADERS)
+    texts = Notices([((name, place < full), text) for place, (name, text) in enumerate(long)], counts, documents)
+    lines = Notices([((name, False), text) for name, text in short], counts, documents)
+    known = frozenset([name for name, _ in short + [*full_texts(), *HEADERS]]).union(MORE_IDENTIFIERS) - {"proprietary"}
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1024):
-            licenses, cosines, shares = [], [], []
+            licenses, cosines, whole = [], [], []
             for text in batch.column("text"):
                 text = text.as_py() or ""
-                cosine, name, words = _notice(text, texts, lines)
-                found = cosine >= LEAST_COSINE
-                licenses.append(name if found else None)
-                cosines.append(cosine if found else None)
-                shares.append(words / len(_terms(text)) if found else 0.0)
+                stated = _stated(text, known)
+                cosine, found, words = (0.0, None, 0) if stated else _notice(text, texts, lines)
+                name, full = found if cosine >= LEAST_COSINE else (stated, False)
+                licenses.append(name)
+                cosines.append(cosine if name and not stated else None)
+                whole.append(full and words >= NOTICE_SHARE * len(_terms(text)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("path"), pa.array(licenses, pa.string()), pa.array(cosines, pa.float64()), pa.array(shares, pa.float64())],
-                ["id", "path", "license", "cosine", "share"],
+                [batch.column("id"), batch.column("path"), pa.array(licenses, pa.string()), pa.array(cosines, pa.float64()), pa.array(whole, pa.bool_())],
+                ["id", "path", "license", "cosine", "whole"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(rows, f"id {kind}, path string, license string, cosine double, share double")
+    return docs.mapInArrow(rows, f"id {kind}, path string, license string, cosine double, whole boolean")
 
 
 def _directory(path: Column) -> Column:
@@ -182,7 +202,8 @@ def scan_licenses(
     notice that it or a part of it is most like, from ``LEAST_COSINE`` on. ``templates`` other than
     the default are short notices that replace all of these but the identifiers. Otherwise it has that of the nearest directory above it with a licence
     file, which license_directory then names; of several such files the closest notice counts,
-    then the last name in the alphabet. Without either, the licence is null. Null and empty texts
+    then the last name in the alphabet. An identifier counts only if it is known; the cosine is
+    null then. Without either, the licence is null. Null and empty texts
     have no notice, and a null path lies in no directory. Repeated rows stay; an empty table gives
     an empty result. Other columns are neither read nor returned.
     """
@@ -190,8 +211,8 @@ def scan_licenses(
     files = stored(_declared(docs, templates), "notices").withColumn("directory", _directory(F.col("path")))
     named = F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILES)
     speaking = (
-        files.where("license is not null and directory is not null").where(named | (F.col("share") >= NOTICE_SHARE))
-        .groupBy(F.col("directory").alias("above")).agg(F.max(F.struct("cosine", "license")).alias("best"))
+        files.where("license is not null and directory is not null").where(named | F.col("whole"))
+        .groupBy(F.col("directory").alias("above")).agg(F.max(F.struct(F.coalesce("cosine", F.lit(1.0)).alias("order"), "license", "cosine")).alias("best"))
     )
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda depth: F.array_join(F.slice(parts, 1, depth), "/"))
@@ -205,6 +226,6 @@ def scan_licenses(
     return files.join(inherited, "directory", "left").select(
         F.col("id").alias(id_column), F.col("path").alias(path_column),
         F.coalesce("license", "nearest.best.license").alias("license"),
-        F.coalesce("cosine", "nearest.best.cosine").alias("cosine"),
+        F.when(own, F.col("cosine")).otherwise(F.col("nearest.best.cosine")).alias("cosine"),
         F.when(~own, F.col("nearest.above")).alias("license_directory"),
     )

@@ -113,6 +113,21 @@ def test_licences_are_own_or_of_the_nearest_directory(spark):
     }
 
 
+def test_only_licence_files_speak_for_others_and_only_known_identifiers_count(spark):
+    mit = dict(full_texts())["MIT"]
+    rows = [
+        (1, "All rights reserved.", None, None, "a/y"), (2, "plain", None, None, "a/z"), (3, "plain", None, None, "a/b/w"),
+        (4, "e.g. SPDX-License-Identifier: EXAMPLE", None, None, "c/x"), (5, "// SPDX-License-Identifier: EXAMPLE", None, None, "c/y"),
+        (6, "# SPDX-License-Identifier: (MIT OR Zlib) WITH some-exception", None, None, "c/z"), (7, "we write SPDX-License-Identifier: MIT", None, None, "c/v"),
+        (8, mit, None, None, "d/notes"), (9, "plain", None, None, "d/e/f"), (10, "SPDX-License-Identifier: Zlib", None, None, "g/LICENSE"), (11, "", None, None, "g/h"),
+    ]
+    found = {row.doc_id: (row.license, row.cosine is None) for row in scan_licenses(_frame(spark, rows)).collect()}
+    assert found == {
+        1: ("proprietary", False), 2: (None, True), 3: (None, True), 4: (None, True), 5: (None, True), 6: ("(MIT OR Zlib) WITH some-exception", True),
+        7: (None, True), 8: ("MIT", False), 9: ("MIT", False), 10: ("Zlib", True), 11: ("Zlib", True),
+    }
+
+
 def test_full_texts_headers_and_identifiers_name_their_licence(spark):
     """Invented copyright lines and code around real licence texts."""
     code = "\n\nimport os\n\ndef main():\n    return os.name\n" * 9
