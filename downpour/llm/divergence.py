@@ -66,7 +66,8 @@ def _term_counts(docs: DataFrame) -> DataFrame:
 
     texts = docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
     counts = texts.mapInArrow(rows, "lang string, source string, term string, n long, documents long")
-    return counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    # The tasks have added up what they could; one shuffle by term serves this sum and those over sources.
+    return counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -199,13 +200,14 @@ def source_divergence(
     """
     names = {"lang": lang_column, "source": source_column, "text": text_column}
     docs = docs.select(*(F.coalesce(F.col(column).cast("string"), F.lit("")).alias(name) for name, column in names.items()))
-    counts = stored(_term_counts(docs), "term-counts")
-    kept = (
-        counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("having"))
-        .where(F.col("having") >= least_documents).drop("having")
+    whole = Window.partitionBy("lang", "term")
+    cells = stored(
+        _term_counts(docs)
+        .select("lang", "source", "term", "n", F.sum("n").over(whole).alias("lang_n"), F.sum("documents").over(whole).alias("having"))
+        .where(F.col("having") >= least_documents).drop("having"),
+        "kept-terms",
     )
-    cells = stored(counts.select("lang", "source", "term", "n").join(kept, ["lang", "term"]), "kept-terms")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    langs = cells.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     by_size = Window.partitionBy("lang").orderBy(F.desc("total"), "source")
     groups = stored(
