@@ -11,7 +11,7 @@ and the running maximum is a distributed prefix scan:
    buckets.
 2. A small summary (one row per key and bucket) gives, through windows over bucket
    numbers, the latest end of all earlier buckets (the carry) and the last real opening
-   of earlier buckets. It is joined back (broadcast after a size check; it has one row per
+   of earlier buckets. It is joined back (Spark broadcasts it if it is small; it has one row per
    key and non-empty bucket).
 3. A row's spell starts at the last real opening at or before it; rows are aggregated by
    (key, spell start), with partial aggregation map-side.

@@ -6,8 +6,8 @@ or carry extra ones. Parsing is JVM-side: a regular expression checks that a lin
 well-formed CSV (quoted fields may hold commas and doubled quotes) and splits it into
 fields; values are then picked by the position of their name in the file's header.
 
-The headers (one row per file) are joined to the records; they are broadcast when a size
-check allows, else both sides are shuffled by file, and AQE splits a file that is too
+The headers (one row per file) are joined to the records; Spark
+broadcasts them if they are small, else both sides are shuffled by file, and AQE splits a file that is too
 large for one task.
 """
 
