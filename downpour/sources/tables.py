@@ -27,6 +27,11 @@ SCHEMAS = {
         "time_zone STRING, location_lat DOUBLE, location_lng DOUBLE, elevation_m INT"
     ),
     "traffic_deliveries": "file_name STRING, line_no INT, line STRING",
+    "traffic_feed": (
+        "message_id BIGINT, received_time_utc TIMESTAMP_NTZ, event_id STRING, revision INT, type STRING, severity INT, "
+        "start_time_utc TIMESTAMP_NTZ, end_time_utc TIMESTAMP_NTZ, location_lat DOUBLE, location_lng DOUBLE, "
+        "street STRING, city STRING, state STRING"
+    ),
     "event_archives": "path STRING, modification_time TIMESTAMP_NTZ, length BIGINT, content BINARY",
 }
 
@@ -61,6 +66,11 @@ def traffic_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "traffic_deliveries")
 
 
+def traffic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the live feed; an event has one for each of its revisions, some sent again."""
+    return read_table(spark, data_dir, "traffic_feed")
+
+
 def event_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compressed tar exports as a binary file listing (path, modification_time, length, content)."""
     return read_table(spark, data_dir, "event_archives")

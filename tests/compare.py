@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("traffic_events", "weather_events", "weather_stations", "traffic_deliveries", "event_archives")
+TABLES = ("traffic_events", "weather_events", "weather_stations", "traffic_deliveries", "traffic_feed", "event_archives")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

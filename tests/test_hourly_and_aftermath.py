@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from downpour.jobs import forecasts
 from downpour.operators.nearby import followers
-from downpour.plans import aftermath, hourly
+from downpour.plans import aftermath, history, hourly, unusual
+from downpour.sources.tables import SCHEMAS
 from tests.compare import assert_same, duck
 
 SETS = ("sf0.01", "odd")
@@ -22,6 +23,8 @@ SETS = ("sf0.01", "odd")
     (forecasts.accident_aftermath, aftermath.ACCIDENT_AFTERMATH_SQL),
     (forecasts.city_hour_panel, hourly.CITY_HOUR_PANEL_SQL),
     (forecasts.rain_effect_adjusted, hourly.RAIN_EFFECT_ADJUSTED_SQL),
+    (forecasts.unusual_days, unusual.UNUSUAL_DAYS_SQL),
+    (forecasts.event_history, history.EVENT_HISTORY_SQL),
 ])
 def test_jobs_equal_their_sql(spark, data_root, name, job, sql):
     assert_same(job(spark, f"{data_root}/{name}"), duck(f"{data_root}/{name}"), sql, places=6)
@@ -59,3 +62,17 @@ def test_followers_equal_a_comparison_of_all_pairs(spark, busy):
         if dt.timedelta(0) < b[1] - a[1] <= dt.timedelta(hours=1) and _miles(a[2:], b[2:]) <= 2
     }
     assert set(found) == expected and len(found) == len(expected) > 1000
+
+
+def test_events_are_read_as_they_were_known_then(spark):
+    """Made-up messages: one overtaken, one sent again, one that changes nothing."""
+    at = lambda hour: dt.datetime(2021, 1, 1, hour)
+    messages = [(1, at(1), 1, 2), (2, at(2), 3, 4), (3, at(3), 2, 1), (4, at(4), 3, 4), (5, at(5), 4, 4), (6, at(6), 5, None)]
+    feed = spark.createDataFrame(
+        [(number, time, "T-1", revision, "Accident", severity) + (None,) * 7 for number, time, revision, severity in messages], SCHEMAS["traffic_feed"]
+    )
+    versions = history.event_versions(feed)
+    found = sorted((row.revision, row.severity, row.valid_from, row.valid_to) for row in versions.collect())
+    assert found == [(1, 2, at(1), at(2)), (3, 4, at(2), at(6)), (5, None, at(6), None)]
+    known = {hour: [row.revision for row in history.known_at(versions, at(hour)).collect()] for hour in (0, 1, 2, 5, 6, 9)}
+    assert known == {0: [], 1: [1], 2: [3], 5: [3], 6: [5], 9: [5]}
