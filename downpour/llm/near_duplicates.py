@@ -13,6 +13,10 @@ the smallest. What a lead joins into one component needs no further comparison.
 are still apart are then compared pair by pair: those of small buckets as rows, and those of
 families in blocks, where one matrix product counts the common shingles of all pairs of two
 blocks. So no pair that shares a key stays unchecked, unless links already join it.
+
+Large families are split before that, without losing a pair. With a set's shingles in an order
+that puts the template's last, two similar sets share one of their first few. So only members that
+share such a shingle are compared, and the work does not grow with the square of a template's pages.
 """
 
 from __future__ import annotations
@@ -35,8 +39,13 @@ BANDS = 12
 _ROWS = 4096
 # Members up to which a bucket's pairs are compared as rows; larger buckets make families.
 SMALL_BUCKET = 16
-# About how many members of a family are compared at once with as many others.
+# About how many members of a family are compared at once with as many others; larger families
+# are split by their rare shingles.
 BLOCK = 512
+# About how many members of a family tell which shingles are common in it: those of a quarter of them.
+# This sets only the order in which shingles are looked at, of which the most common count.
+_SAMPLE = 256
+_ORDERED = 1 << 14
 
 
 def minhashes(shingles: np.ndarray, count: int) -> np.ndarray:
@@ -253,6 +262,72 @@ def _family_links(members: DataFrame, texts: DataFrame, shingle_words: int, perc
     )
 
 
+def _common_shingles(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Rows (key, common): the shingles that many members of a family have, most common last."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), shingle_words).view(np.int64) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
+
+    parts = members.groupBy("key").agg(F.ceil(F.count("*") / _SAMPLE).alias("parts"))
+    sample = members.join(parts, "key").where(F.pmod(F.xxhash64("id"), "parts") == 0).select("key", "id")
+    shingles = sample.join(texts, "id").select("key", "text").mapInArrow(rows, "key long, shingles array<long>")
+    counts = shingles.select("key", F.explode("shingles").alias("shingle")).groupBy("key", "shingle").count()
+    ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    common = counts.where(F.col("count") >= _SAMPLE // 4).groupBy("key").agg(ordered.alias("common"))
+    return common.select("key", F.slice("common.shingle", -F.least(F.size("common"), F.lit(_ORDERED)), F.lit(_ORDERED)).alias("common"))
+
+
+def _first_shingles(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The members with ``shingles``: the first of their sets, the common ones of the family last.
+
+    Two sets that are similar enough have one of these in common.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = []
+            for text, common in zip(batch.column("text"), batch.column("common")):
+                own = shingle_set(text.as_py(), shingle_words).view(np.int64)
+                last = np.array([] if common.values is None else common.values, np.int64)
+                ordered = np.concatenate([own[~np.isin(own, last)], last[np.isin(last, own)]])
+                firsts.append(ordered[: len(own) * (100 - percent) // 100 + 1])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in names), pa.array(firsts, pa.list_(pa.int64()))], [*names, "shingles"]
+            )
+
+    names = ("key", "id", "n", "component")
+    kind = members.schema["id"].dataType.simpleString()
+    common = _common_shingles(members, texts, shingle_words)
+    return (
+        members.select(*names).join(common, "key", "left").join(texts, "id").select(*names, "common", "text")
+        .mapInArrow(rows, f"key long, id {kind}, n long, component {kind}, shingles array<long>")
+    )
+
+
+def _split(families: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Smaller groups of the members of families, in which all similar pairs of them meet.
+
+    The first shingle that two similar sets share leaves enough places behind it in both for all
+    that they must have in common. Where it can't for any partner, a member is left out.
+    """
+    sizes = families.groupBy("key").count()
+    small = families.join(sizes.where(F.col("count") <= BLOCK).select("key"), "key", "left_semi")
+    large = families.join(sizes.where(F.col("count") > BLOCK).select("key"), "key", "left_semi")
+    firsts = stored(_first_shingles(stored(large, "families"), texts, shingle_words, percent), "first-shingles")
+    places = firsts.select("key", "id", "n", "component", F.posexplode("shingles").alias("place", "shingle"))
+    met = places.groupBy("key", "shingle").agg(
+        F.min("n").alias("least"), F.min("component").alias("a"), F.max("component").alias("b")
+    ).where("a < b")
+    enough = (100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + F.col("least"))
+    rows = places.join(met, ["key", "shingle"]).where(enough).select(F.xxhash64("key", "shingle").alias("key"), "id", "n")
+    rows = stored(rows, "shared-shingles")
+    several = rows.groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("first")).where("members > 1")
+    buckets = stored(rows.join(several, "key").withColumn("central", F.col("members")), "buckets")
+    return _groups(buckets).unionByName(small.select("key", "id", "n", "central", "family"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -280,9 +355,15 @@ def near_duplicates(
     groups = stored(_groups(buckets), "groups")
     links = tested = labels = None
     row = F.struct("id", "n", "component")
-    for lead in (F.max_by(row, F.struct("central", "id")), F.min_by(row, F.struct("n", "id")), None):
+    leads = {"most central": F.max_by(row, F.struct("central", "id")), "smallest": F.min_by(row, F.struct("n", "id"))}
+    for step in (*leads, "small buckets", "split families"):
+        if step == "split families":
+            families = stored(_labelled(groups.where("family"), labels), "families")
+            if families.groupBy("key").count().where(F.col("count") > BLOCK).isEmpty():
+                break
+            groups = stored(_split(families, texts, shingle_words, similarity_percent), "groups")
         members = _labelled(groups, labels)
-        pairs = _across(members, similarity_percent) if lead is None else _with_lead(members, lead, similarity_percent)
+        pairs = _with_lead(members, leads[step], similarity_percent) if step in leads else _across(members, similarity_percent)
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["low", "high"], "left_anti")

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from downpour.llm import near_duplicates as near_copies
 from downpour.llm.exact_duplicates import exact_duplicates
 from downpour.llm.near_duplicates import near_duplicates
 from downpour.llm.repeated_passages import remove_repeated_passages
@@ -95,6 +96,38 @@ def test_near_duplicates_among_many_pages_of_one_template(spark, monkeypatch):
     assert {number: row.component_id for number, row in found.items()} == group
 
 
+def test_splitting_a_large_family_loses_no_similar_pair(spark):
+    """Invented pages of one template with own parts of any length, some of them taken from other pages."""
+    rng = random.Random(3)
+    template = [f"t{i}" for i in range(120)]
+    pages = []
+    for number in range(160):
+        own = [f"o{number}.{i}" for i in range(rng.randint(10, 60))]
+        if number % 3:
+            other = rng.choice(pages)[120:]
+            own[: len(other)] = other[: rng.randint(0, len(other))]
+        pages.append(template + own)
+    texts = {number: " ".join(words) for number, words in enumerate(pages)}
+    sets = {number: _shingles(text) for number, text in texts.items()}
+    similar = {
+        (a, b) for a, b in itertools.combinations(sets, 2)
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    }
+    # As if the smallest page had been compared with all, which is what comes before the split.
+    smallest = min(sets, key=lambda number: len(sets[number]))
+    joined = {b if a == smallest else a for a, b in similar if smallest in (a, b)} | {smallest}
+    rows = [(1, number, len(sets[number]), 0, True, -1 if number in joined else number) for number in sets]
+    families = spark.createDataFrame(rows, "key long, id long, n long, central long, family boolean, component long")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(near_copies, "BLOCK", 50)
+        groups = near_copies._split(families, spark.createDataFrame(list(texts.items()), "id long, text string"), 5, 75)
+        met = collections.defaultdict(set)
+        for row in groups.collect():
+            met[row.id].add(row.key)
+    apart = {(a, b) for a, b in similar if not (a in joined and b in joined)}
+    assert apart and all(met[a] & met[b] for a, b in apart)
+
+
 def test_every_word_of_a_repeated_window_goes(docs):
     words = {number: (text or "").encode().split() for number, text in _texts()}
     times = collections.Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
