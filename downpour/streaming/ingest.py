@@ -6,6 +6,9 @@ named by the batch id, replacing that folder. The file source records in its che
 which files make up each batch, so a batch that is replayed after a stop reads the same
 files and rewrites the same folder: nothing is repeated or skipped across restarts. A CSV
 file is read whole (one row per file), so it is processed whole or not at all.
+
+A micro-batch takes files up to a total size, not a number of them: each batch has a fixed cost, which
+many small files share, while large files don't add up to more than the executors can hold.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from downpour.sources import archives, delimited
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Size of the files of one micro-batch; a larger file makes a batch of its own.
+BATCH_BYTES = 128 << 20
 
 
 def _relative(path_col, landing: str):
@@ -32,24 +37,23 @@ def _relative(path_col, landing: str):
 def file_lines(files: DataFrame, landing: str) -> DataFrame:
     """(file_name, line_no, line) from whole-file text rows (``value`` and ``_metadata``)."""
     named = files.select(_relative(F.col("_metadata.file_path"), landing).alias("file_name"), "value")
-    split = named.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-                         F.size(F.split(F.col("value"), "\n")).alias("n"))
-    # A final line break does not start another line.
-    kept = split.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
-    return kept.select(
+    # A final line break does not start another line. It goes before the split, so that no line carries its whole file.
+    whole = F.when(F.col("value").endswith("\n"), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    split = named.where("value != ''").select("file_name", F.posexplode(F.split(whole, "\n")).alias("pos", "line"))
+    return split.select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace(F.col("line"), "\r$", "").alias("line"),
     )
 
 
 def start_csv_ingest(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int = 100
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_bytes_per_trigger: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Start ingesting CSV files from ``landing``: typed rows under ``output/typed`` and
     rejected lines under ``output/quarantine``. Runs until the available files are done."""
     files = (
         spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger).load(landing)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger).load(landing)
         .select("value", "_metadata")
     )
 
@@ -77,13 +81,13 @@ def read_csv_ingest(spark: SparkSession, output: str) -> tuple[DataFrame, DataFr
 
 
 def start_archive_ingest(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int = 10
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_bytes_per_trigger: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Start ingesting ``.tar.gz`` files from ``landing``: typed rows under ``output/records``
     and the paths of unreadable archives under ``output/unreadable``."""
     files = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.tar.gz")
-        .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files_per_trigger).load(landing)
+        .option("recursiveFileLookup", "true").option("maxBytesPerTrigger", max_bytes_per_trigger).load(landing)
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
