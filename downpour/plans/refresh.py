@@ -47,23 +47,27 @@ def _written(frame: DataFrame, target: str) -> DataFrame:
 def read_records(
     spark: SparkSession, logs: Sequence[str], deliveries: Sequence[str], archived: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Every record line of all files with ``reason`` (null when it counts) and the ``source`` that
-    ranks it, and the archives that cannot be read."""
+    """Every record of all files with ``reason`` (null when it counts) and the ``source`` that ranks it,
+    and the archives that cannot be read. Only records that don't count keep their ``line``."""
     parts = []
     for source, paths in ((_LOG, logs), (_DELIVERY, deliveries)):
         if paths:
-            parsed = delimited.parse_events(delimited.read_lines(spark, paths))
+            lines = delimited.read_lines(spark, paths)
+            headers = _written(delimited.file_headers(lines), fresh_location(spark, "headers"))
+            parsed = delimited.parse_events(lines, headers=headers)
             parts.append(parsed.withColumns({"member": F.lit(None).cast("string"), "source": F.lit(source)}))
     unreadable = spark.createDataFrame([], "path string")
     if archived:
         lines, unreadable = archives.csv_lines(archives.list_archives(spark, archived))
-        parsed = delimited.parse_events(lines, ["path", "member"])
+        headers = _written(delimited.file_headers(lines, ["path", "member"]), fresh_location(spark, "headers"))
+        parsed = delimited.parse_events(lines, ["path", "member"], headers)
         parts.append(parsed.withColumnRenamed("path", "file_name").withColumn("source", F.lit(_ARCHIVE)))
     records = parts[0]
     for part in parts[1:]:
         records = records.unionByName(part)
     unnamed = F.when(F.col("event_id").isNull(), F.lit("no_event_id"))
-    return records.withColumn("reason", F.coalesce("reason", unnamed)), unreadable
+    records = records.withColumn("reason", F.coalesce("reason", unnamed))
+    return records.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), unreadable
 
 
 def merge_events(records: DataFrame, kind: str) -> DataFrame:

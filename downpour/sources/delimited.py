@@ -66,15 +66,19 @@ def valid_whole_number(value: Column) -> Column:
     return value.isNull() | (value.rlike(WHOLE_NUMBER) & value.try_cast("int").isNotNull())
 
 
-def headers_and_records(lines: DataFrame, file_cols: Sequence[str], line_no: str = "line_no", line: str = "line") -> DataFrame:
+def file_headers(lines: DataFrame, file_cols: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The header names of each file."""
+    return lines.where(F.col("line_no") == 1).select(*file_cols, F.split(F.col("line"), ",").alias("header"))
+
+
+def headers_and_records(lines: DataFrame, file_cols: Sequence[str], headers: DataFrame | None = None) -> DataFrame:
     """Non-blank record lines (line number above 1), each with its file's header names."""
     file_cols = list(file_cols)
-    headers = lines.where(F.col(line_no) == 1).select(*file_cols, F.split(F.col(line), ",").alias("header"))
-    records = lines.where((F.col(line_no) > 1) & ~is_blank(F.col(line)))
-    return records.join(headers, file_cols, "left")
+    records = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
+    return records.join(file_headers(lines, file_cols) if headers is None else headers, file_cols, "left")
 
 
-def parse_events(lines: DataFrame, file_cols: Sequence[str] = ("file_name",)) -> DataFrame:
+def parse_events(lines: DataFrame, file_cols: Sequence[str] = ("file_name",), headers: DataFrame | None = None) -> DataFrame:
     """Every non-blank record line of traffic or weather files with its event columns and ``reason``.
 
     ``kind`` is 'traffic' when the file's header has a Description column, else 'weather'.
@@ -82,8 +86,11 @@ def parse_events(lines: DataFrame, file_cols: Sequence[str] = ("file_name",)) ->
     check: 'field_count' (malformed, e.g. an unterminated quote, or a field count other than the
     header's), 'bad_time' (a start or end that is not a real YYYY-MM-DD HH:MM:SS time) or
     'bad_severity' (a traffic severity that is not a whole number).
+
+    ``headers`` are those of :func:`file_headers` where they are stored already: Spark then knows how
+    small they are, and need not shuffle the lines to join them.
     """
-    j = headers_and_records(lines, file_cols).withColumn("_fields", split_fields(F.col("line")))
+    j = headers_and_records(lines, file_cols, headers).withColumn("_fields", split_fields(F.col("line")))
     text = {out: field(F.col("_fields"), F.col("header"), name) for name, out in RECORD_COLUMNS}
     kind = F.when(F.array_contains("header", F.lit("Description")), F.lit("traffic")).otherwise(F.lit("weather"))
     well_formed = F.col("header").isNotNull() & F.col("line").rlike(WELL_FORMED) & (F.size("_fields") == F.size("header"))
@@ -124,7 +131,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The physical lines of text files, with the numbers they have in their file from 1.
 
     Large files are read in blocks by many tasks. The lines are stored once in the shared folder
-    with their place in the block; the lines of the blocks before it then give the number.
+    with their place in the block; the lines of the blocks before it then give the number. The blocks
+    are stored too, so that Spark knows how small they are and need not shuffle the lines to join them.
     """
     target = fresh_location(spark, "lines")
     read = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(list(paths))
@@ -138,6 +146,9 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         placed.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
         .select("file_name", "block", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
     )
+    counted = fresh_location(spark, "blocks")
+    blocks.write.parquet(counted)
+    blocks = spark.read.schema(blocks.schema).parquet(counted)
     number = (F.col("place") - F.col("first") + F.col("before") + 1).cast("int")
     return placed.join(blocks, ["file_name", "block"]).select("file_name", number.alias("line_no"), "line")
 

@@ -95,3 +95,19 @@ def test_a_run_after_a_stop_leaves_the_same_documents(spark, files, tmp_path, mo
             refresh.refresh(spark, root, **files)
     other_order = {name: paths[::-1] for name, paths in reversed(files.items())}
     assert shown(refresh.refresh(spark, root, **other_order)) == first
+
+
+def test_lines_are_joined_to_their_headers_without_a_shuffle(spark, tmp_path):
+    lines = [f"T-{i * 7919 % 1_000_003},Accident,{i % 5},text {i * i},2020-06-01 10:30:00,,Houston,TX" for i in range(20_000)]
+    _write(tmp_path / "log" / "traffic.csv", TRAFFIC, *lines, "short,line")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    try:
+        records, _ = refresh.read_records(spark, [str(tmp_path / "log")], [], [])
+        plan = records._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan
+    assert records.count() == 20_001
+    # Records that count are not kept twice, as fields and as text.
+    assert [row.line for row in records.where("line is not null").collect()] == ["short,line"]
