@@ -24,6 +24,17 @@ def _hang_smaller(links: DataFrame) -> DataFrame:
     return moved.unionByName(lowest.select("high", F.col("least").alias("low")))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either the smallest of its component or has one link, to that node."""
+    ends = F.array(
+        F.struct(F.col("high").alias("node"), F.lit(1).alias("hangs")), F.struct(F.col("low").alias("node"), F.lit(0).alias("hangs"))
+    )
+    nodes = links.select(F.explode(ends).alias("end")).groupBy("end.node").agg(
+        F.sum("end.hangs").alias("hangs"), F.min("end.hangs").alias("least")
+    )
+    return nodes.where("hangs > 1 or hangs > least").agg(F.count("*")).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: columns id and component.
 
@@ -31,12 +42,7 @@ def components(links: DataFrame) -> DataFrame:
     component is a star around its smallest node; the number of passes grows with the logarithm
     of the longest path. Nodes of one component are never gathered in one task.
     """
-    state = None
-    while True:
+    while not _are_stars(links):
         links = stored(_hang_smaller(_hang_larger(links)).distinct(), "components")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     nodes = links.select(F.col("high").alias("id"), F.col("low").alias("component"))
     return nodes.unionByName(links.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct())

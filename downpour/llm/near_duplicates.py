@@ -7,10 +7,11 @@ threshold of 0.75 share no key with a chance of 2 * (1 - 0.75**2)**bands: 1 in 1
 bands, and far less above the threshold.
 
 Documents that share a key are candidates. Buckets of many members, as pages of one template
-have, overlap almost wholly, so those that share members are taken as one family. Families and
-small buckets are first compared with two leads each: the document that shares the most keys, and
-the smallest. What a lead joins into one component needs no further comparison. All members that
-are still apart are then compared pair by pair: those of small buckets as rows, and those of
+have, overlap almost wholly, so those that share members are taken as one family, in which each
+member is one row, however many keys it shares. Families and small buckets are first compared with
+two leads each: the document that shares the most keys, and the smallest. What leads join into one
+component needs no further comparison. All members that are still apart are then compared pair by
+pair, with the components found once more at the end: those of small buckets as rows, and those of
 families in blocks, where one matrix product counts the common shingles of all pairs of two
 blocks. So no pair that shares a key stays unchecked, unless links already join it.
 
@@ -119,17 +120,21 @@ def _groups(buckets: DataFrame) -> DataFrame:
 
     Small buckets that lie within one family are left out.
     """
-    chained = buckets.where((F.col("members") > SMALL_BUCKET) & (F.col("id") != F.col("first")))
-    families = components(stored(chained.select(F.col("first").alias("low"), F.col("id").alias("high")).distinct(), "chained"))
-    placed = buckets.join(families.withColumnRenamed("component", "root"), "id", "left")
+    # A member is under many keys of its family, so it becomes one row before anything is joined.
+    members = stored(buckets.where(F.col("members") > SMALL_BUCKET).groupBy("id").agg(
+        F.first("n").alias("n"), F.first("central").alias("central"), F.collect_set("first").alias("firsts")
+    ), "members")
+    chained = members.select(F.array_min("firsts").alias("low"), F.explode(F.array_union("firsts", F.array("id"))).alias("high"))
+    families = components(stored(chained.where("low < high").distinct(), "chained"))
+    families = stored(families.withColumnRenamed("component", "root"), "families")
+    placed = buckets.where(F.col("members") <= SMALL_BUCKET).join(families, "id", "left")
     across = (
-        placed.where(F.col("members") <= SMALL_BUCKET).groupBy("key")
+        placed.groupBy("key")
         .agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("root").alias("rooted"), F.count("*").alias("all"))
         .where("rooted < all or a < b").select("key")
     )
     small = placed.join(across, "key").select("key", "id", "n", "central", F.lit(False).alias("family"))
-    large = placed.where("root is not null").groupBy("id", "root").agg(F.first("n").alias("n"), F.first("central").alias("central"))
-    return small.unionByName(large.select(F.xxhash64("root", F.lit("family")).alias("key"), "id", "n", "central", F.lit(True).alias("family")))
+    return small.unionByName(members.join(families, "id").select(F.xxhash64("root", F.lit("family")).alias("key"), "id", "n", "central", F.lit(True).alias("family")))
 
 
 def _alike(percent: int) -> Column:
@@ -353,29 +358,26 @@ def near_duplicates(
     texts = stored(docs.join(buckets.select("id").distinct(), "id", "left_semi"), "candidates")
 
     groups = stored(_groups(buckets), "groups")
-    links = tested = labels = None
+    members = _labelled(groups, None)
     row = F.struct("id", "n", "component")
-    leads = {"most central": F.max_by(row, F.struct("central", "id")), "smallest": F.min_by(row, F.struct("n", "id"))}
-    for step in (*leads, "small buckets", "split families"):
-        if step == "split families":
-            families = stored(_labelled(groups.where("family"), labels), "families")
-            if families.groupBy("key").count().where(F.col("count") > BLOCK).isEmpty():
-                break
-            groups = stored(_split(families, texts, shingle_words, similarity_percent), "groups")
-        members = _labelled(groups, labels)
-        pairs = _with_lead(members, leads[step], similarity_percent) if step in leads else _across(members, similarity_percent)
-        pairs = pairs.distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["low", "high"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = stored(_confirmed(pairs, texts, shingle_words, similarity_percent), "links")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            labels = stored(components(links), "labels")
-    found = stored(_family_links(_labelled(groups, labels), texts, shingle_words, similarity_percent), "links")
-    if not found.isEmpty():
-        labels = stored(components(links.unionByName(found)), "labels")
+    leads = F.max_by(row, F.struct("central", "id")), F.min_by(row, F.struct("n", "id"))
+    led = [_with_lead(members, lead, similarity_percent) for lead in leads]
+    tested = stored(led[0].unionByName(led[1]).distinct(), "pairs")
+    links = stored(_confirmed(tested, texts, shingle_words, similarity_percent), "links")
+    labels = stored(components(links), "labels")
+
+    apart = stored(_labelled(groups, labels), "apart")
+    pairs, families = _across(apart, similarity_percent), apart.where("family")
+    largest = families.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    if largest > BLOCK:
+        parts = stored(_split(families, texts, shingle_words, similarity_percent), "parts")
+        families = stored(_labelled(parts, labels), "apart")
+        pairs = pairs.unionByName(_across(families, similarity_percent))
+    pairs = stored(pairs.distinct().join(tested, ["low", "high"], "left_anti"), "pairs")
+    links = links.unionByName(stored(_confirmed(pairs, texts, shingle_words, similarity_percent), "links"))
+    if largest:
+        links = links.unionByName(stored(_family_links(families, texts, shingle_words, similarity_percent), "links"))
+    labels = stored(components(links), "labels")
 
     sets = sketches.where("n > 0").groupBy("set_sum", "set_check", "n").agg(
         F.min("id").alias("first"), F.count("*").alias("copies")

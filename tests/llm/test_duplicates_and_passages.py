@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from downpour.llm import components as linked
 from downpour.llm import near_duplicates as near_copies
 from downpour.llm.exact_duplicates import exact_duplicates
 from downpour.llm.near_duplicates import near_duplicates
@@ -128,6 +129,19 @@ def test_splitting_a_large_family_loses_no_similar_pair(spark):
     assert apart and all(met[a] & met[b] for a, b in apart)
 
 
+def test_components_of_stars_need_no_pass_and_those_of_paths_are_found(spark, monkeypatch):
+    passes = []
+    stored = linked.stored
+    monkeypatch.setattr(linked, "stored", lambda frame, name: passes.append(name) or stored(frame, name))
+    find = lambda links: sorted(map(tuple, linked.components(spark.createDataFrame(links, "low long, high long")).collect()))
+    assert find([(1, 5), (1, 7), (2, 3)]) == [(1, 1), (2, 2), (3, 2), (5, 1), (7, 1)]
+    assert find([]) == [] and not passes
+    path = [8, 3, 9, 1, 12, 4, 10, 2]
+    assert find([tuple(sorted(pair)) for pair in zip(path, path[1:])] + [(5, 6), (5, 6)]) == sorted(
+        [(node, 1) for node in path] + [(5, 5), (6, 5)]
+    )
+
+
 def test_every_word_of_a_repeated_window_goes(docs):
     words = {number: (text or "").encode().split() for number, text in _texts()}
     times = collections.Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
